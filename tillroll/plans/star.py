@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar as cal
-from tillroll.functions.arith import conform, top
+from tillroll.functions.arith import conform, ordered, top
+from tillroll.operators.channels import CHANNELS, sales, stack_channels
 from tillroll.operators.star import dated
 from tillroll.sources.tables import Tables, tables
 
@@ -117,3 +118,253 @@ GROUP BY i_brand_id, i_brand
 ORDER BY ext_price DESC NULLS FIRST, brand_id NULLS FIRST, brand NULLS FIRST
 LIMIT 100
 """
+
+
+def out_of_zip_brand_sales(spark: SparkSession, source: str | Tables, manager_id: int = 8, year: int = 1998, month: int = 11) -> DataFrame:
+    """One month's store sales of a manager's items per brand and manufacturer,
+    counting only lines where the buyer's home ZIP (first five characters)
+    differs from the store's."""
+    t = tables(spark, source)
+    lines = dated(t["store_sales"], t["date_dim"], "ss_sold_date_sk",
+                  (F.col("d_year") == year) & (F.col("d_moy") == month), cal.month_keys(year, month))
+    items = t["item"].filter(F.col("i_manager_id") == manager_id)
+    shoppers = t["shopper"].select("c_customer_sk", "c_current_addr_sk")
+    addrs = t["customer_address"].select("ca_address_sk", "ca_zip")
+    stores = t["store"].select("s_store_sk", "s_zip")
+    df = (
+        lines.join(items, lines.ss_item_sk == items.i_item_sk)
+        .join(shoppers, F.col("ss_customer_sk") == shoppers.c_customer_sk)
+        .join(addrs, F.col("c_current_addr_sk") == addrs.ca_address_sk)
+        .join(stores, F.col("ss_store_sk") == stores.s_store_sk)
+        .filter(F.substring("ca_zip", 1, 5) != F.substring("s_zip", 1, 5))
+        .groupBy(F.col("i_brand_id").alias("brand_id"), F.col("i_brand").alias("brand"), "i_manufact_id", "i_manufact")
+        .agg(F.sum("ss_ext_sales_price").alias("ext_price"))
+    )
+    df = conform(df, "brand_id int, brand string, i_manufact_id int, i_manufact string, ext_price decimal(17,2)")
+    return top(df, ["ext_price desc", "brand", "brand_id", "i_manufact_id", "i_manufact"])
+
+
+OUT_OF_ZIP_BRAND_SALES_SQL = """
+SELECT i_brand_id AS brand_id, i_brand AS brand, i_manufact_id, i_manufact, sum(ss_ext_sales_price) AS ext_price
+FROM store_sales
+JOIN date_dim ON ss_sold_date_sk = d_date_sk
+JOIN item ON ss_item_sk = i_item_sk
+JOIN shopper ON ss_customer_sk = c_customer_sk
+JOIN customer_address ON c_current_addr_sk = ca_address_sk
+JOIN store ON ss_store_sk = s_store_sk
+WHERE i_manager_id = 8 AND d_moy = 11 AND d_year = 1998
+  AND substr(ca_zip, 1, 5) <> substr(s_zip, 1, 5)
+GROUP BY i_brand_id, i_brand, i_manufact_id, i_manufact
+ORDER BY ext_price DESC NULLS FIRST, brand NULLS FIRST, brand_id NULLS FIRST,
+         i_manufact_id NULLS FIRST, i_manufact NULLS FIRST
+LIMIT 100
+"""
+
+# Default ZIP prefixes listed by the ZIP reports.
+ZIP_PREFIXES = ("85669", "86197", "88274", "83405", "86475", "85392", "85460", "80348", "81792")
+
+
+def catalog_sales_by_zip(
+    spark: SparkSession, source: str | Tables, year: int = 2001, quarter: int = 2,
+    zips: tuple[str, ...] = ZIP_PREFIXES, states: tuple[str, ...] = ("CA", "WA", "GA"), price: float = 500,
+) -> DataFrame:
+    """A quarter's catalog sale prices per buyer ZIP, for listed ZIP prefixes,
+    listed states or lines priced above a threshold."""
+    t = tables(spark, source)
+    lines = dated(t["catalog_sales"], t["date_dim"], "cs_sold_date_sk",
+                  (F.col("d_year") == year) & (F.col("d_qoy") == quarter), cal.quarter_keys(year, quarter))
+    shoppers = t["shopper"].select("c_customer_sk", "c_current_addr_sk")
+    addrs = t["customer_address"].select("ca_address_sk", "ca_zip", "ca_state")
+    df = (
+        lines.join(shoppers, lines.cs_bill_customer_sk == shoppers.c_customer_sk)
+        .join(addrs, F.col("c_current_addr_sk") == addrs.ca_address_sk)
+        .filter(F.substring("ca_zip", 1, 5).isin(*zips) | F.col("ca_state").isin(*states)
+                | (F.col("cs_sales_price") > F.lit(price)))
+        .groupBy("ca_zip").agg(F.sum("cs_sales_price").alias("sales"))
+    )
+    return top(conform(df, "ca_zip string, sales decimal(17,2)"), ["ca_zip"])
+
+
+CATALOG_SALES_BY_ZIP_SQL = """
+SELECT ca_zip, sum(cs_sales_price) AS sales
+FROM catalog_sales
+JOIN shopper ON cs_bill_customer_sk = c_customer_sk
+JOIN customer_address ON c_current_addr_sk = ca_address_sk
+JOIN date_dim ON cs_sold_date_sk = d_date_sk
+WHERE (substr(ca_zip, 1, 5) IN ('85669', '86197', '88274', '83405', '86475', '85392', '85460', '80348', '81792')
+       OR ca_state IN ('CA', 'WA', 'GA') OR cs_sales_price > 500)
+  AND d_qoy = 2 AND d_year = 2001
+GROUP BY ca_zip
+ORDER BY ca_zip NULLS FIRST, sales NULLS FIRST
+LIMIT 100
+"""
+
+# Default item keys whose business ids qualify a web line.
+LISTED_ITEM_KEYS = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29)
+
+
+def web_sales_by_zip_or_item(
+    spark: SparkSession, source: str | Tables, year: int = 2001, quarter: int = 2,
+    zips: tuple[str, ...] = ZIP_PREFIXES, item_keys: tuple[int, ...] = LISTED_ITEM_KEYS,
+) -> DataFrame:
+    """A quarter's web sale prices per buyer ZIP and city, for listed ZIP
+    prefixes or for items sharing a business id with listed item keys."""
+    t = tables(spark, source)
+    lines = dated(t["web_sales"], t["date_dim"], "ws_sold_date_sk",
+                  (F.col("d_year") == year) & (F.col("d_qoy") == quarter), cal.quarter_keys(year, quarter))
+    # Business ids of the listed keys: at most one per listed key, so broadcasting is bounded.
+    listed = F.broadcast(
+        t["item"].filter(F.col("i_item_sk").isin(*item_keys)).select(F.col("i_item_id").alias("listed_id")).distinct()
+    )
+    items = t["item"].select("i_item_sk", "i_item_id")
+    shoppers = t["shopper"].select("c_customer_sk", "c_current_addr_sk")
+    addrs = t["customer_address"].select("ca_address_sk", "ca_zip", "ca_city")
+    df = (
+        lines.join(shoppers, lines.ws_bill_customer_sk == shoppers.c_customer_sk)
+        .join(addrs, F.col("c_current_addr_sk") == addrs.ca_address_sk)
+        .join(items, F.col("ws_item_sk") == items.i_item_sk)
+        .join(listed, F.col("i_item_id") == listed.listed_id, "left")
+        .filter(F.substring("ca_zip", 1, 5).isin(*zips) | F.col("listed_id").isNotNull())
+        .groupBy("ca_zip", "ca_city").agg(F.sum("ws_sales_price").alias("sales"))
+    )
+    return top(conform(df, "ca_zip string, ca_city string, sales decimal(17,2)"), ["ca_zip", "ca_city"])
+
+
+WEB_SALES_BY_ZIP_OR_ITEM_SQL = """
+SELECT ca_zip, ca_city, sum(ws_sales_price) AS sales
+FROM web_sales
+JOIN shopper ON ws_bill_customer_sk = c_customer_sk
+JOIN customer_address ON c_current_addr_sk = ca_address_sk
+JOIN item ON ws_item_sk = i_item_sk
+JOIN date_dim ON ws_sold_date_sk = d_date_sk
+WHERE (substr(ca_zip, 1, 5) IN ('85669', '86197', '88274', '83405', '86475', '85392', '85460', '80348', '81792')
+       OR i_item_id IN (SELECT i_item_id FROM item WHERE i_item_sk IN (2, 3, 5, 7, 11, 13, 17, 19, 23, 29)))
+  AND d_qoy = 2 AND d_year = 2001
+GROUP BY ca_zip, ca_city
+ORDER BY ca_zip NULLS FIRST, ca_city NULLS FIRST, sales NULLS FIRST
+LIMIT 100
+"""
+
+
+def mealtime_brand_sales(
+    spark: SparkSession, source: str | Tables, manager_id: int = 1, year: int = 1999, month: int = 11,
+    hours: tuple[int, ...] = (6, 7, 8, 17, 18, 19),
+) -> DataFrame:
+    """One month's sales of a manager's items over all three channels at
+    breakfast (06-08) or dinner (17-19) hours, per brand, hour and minute.
+
+    Time keys are seconds of the day, so hour and minute come from the key."""
+    t = tables(spark, source)
+    frames = {}
+    for ch in CHANNELS:
+        lines = sales(t, ch, ["sold_date_sk", "sold_time_sk", "item_sk", "ext_sales_price"])
+        frames[ch] = dated(lines, t["date_dim"], "sold_date_sk",
+                           (F.col("d_year") == year) & (F.col("d_moy") == month), cal.month_keys(year, month))
+    stacked = stack_channels(frames)
+    items = t["item"].filter(F.col("i_manager_id") == manager_id).select("i_item_sk", "i_brand_id", "i_brand")
+    hour = (F.col("sold_time_sk") / 3600).cast("bigint")
+    df = (
+        stacked.filter(F.col("sold_time_sk").isNotNull())
+        .withColumn("t_hour", hour)
+        .withColumn("t_minute", ((F.col("sold_time_sk") % 3600) / 60).cast("bigint"))
+        .filter(F.col("t_hour").isin(*hours))
+        .join(items, F.col("item_sk") == items.i_item_sk)
+        .groupBy(F.col("i_brand_id").alias("brand_id"), F.col("i_brand").alias("brand"), "t_hour", "t_minute")
+        .agg(F.sum("ext_sales_price").alias("ext_price"))
+    )
+    df = conform(df, "brand_id int, brand string, t_hour int, t_minute int, ext_price decimal(17,2)")
+    return ordered(df, ["ext_price desc", "brand_id"])
+
+
+MEALTIME_BRAND_SALES_SQL = """
+WITH lines AS (
+  SELECT ws_ext_sales_price AS price, ws_sold_date_sk AS sold_date_sk, ws_item_sk AS item_sk, ws_sold_time_sk AS time_sk FROM web_sales
+  UNION ALL
+  SELECT cs_ext_sales_price, cs_sold_date_sk, cs_item_sk, cs_sold_time_sk FROM catalog_sales
+  UNION ALL
+  SELECT ss_ext_sales_price, ss_sold_date_sk, ss_item_sk, ss_sold_time_sk FROM store_sales
+)
+SELECT i_brand_id AS brand_id, i_brand AS brand, time_sk // 3600 AS t_hour, (time_sk % 3600) // 60 AS t_minute,
+       sum(price) AS ext_price
+FROM lines JOIN date_dim ON sold_date_sk = d_date_sk JOIN item ON item_sk = i_item_sk
+WHERE i_manager_id = 1 AND d_moy = 11 AND d_year = 1999 AND time_sk // 3600 IN (6, 7, 8, 17, 18, 19)
+GROUP BY 1, 2, 3, 4
+ORDER BY ext_price DESC NULLS FIRST, brand_id NULLS FIRST, brand NULLS FIRST, t_hour NULLS FIRST, t_minute NULLS FIRST
+"""
+
+
+def null_key_sales(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Count and value of lines missing a store (store channel), a ship-to
+    customer (web) or a ship-to address (catalog), per year, quarter and category.
+
+    ``col_name`` carries the missing key itself, so it is always NULL."""
+    t = tables(spark, source)
+    picks = [
+        ("store", "store_sales", "ss", "ss_store_sk"),
+        ("web", "web_sales", "ws", "ws_ship_customer_sk"),
+        ("catalog", "catalog_sales", "cs", "cs_ship_addr_sk"),
+    ]
+    frames = []
+    for channel, table, p, key in picks:
+        frames.append(
+            t[table].filter(F.col(key).isNull()).select(
+                F.lit(channel).alias("channel"), F.col(key).alias("col_name"),
+                F.col(f"{p}_sold_date_sk").alias("date_sk"), F.col(f"{p}_item_sk").alias("item_sk"),
+                F.col(f"{p}_ext_sales_price").alias("ext_sales_price"),
+            )
+        )
+    lines = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    d = F.broadcast(t["date_dim"].select("d_date_sk", "d_year", "d_qoy"))
+    items = t["item"].select("i_item_sk", "i_category")
+    df = (
+        lines.join(d, lines.date_sk == d.d_date_sk)
+        .join(items, F.col("item_sk") == items.i_item_sk)
+        .groupBy("channel", "col_name", "d_year", "d_qoy", "i_category")
+        .agg(F.count(F.lit(1)).alias("sales_cnt"), F.sum("ext_sales_price").alias("sales_amt"))
+    )
+    df = conform(df, "channel string, col_name bigint, d_year int, d_qoy int, i_category string, "
+                     "sales_cnt bigint, sales_amt decimal(17,2)")
+    return top(df, ["channel", "col_name", "d_year", "d_qoy", "i_category"])
+
+
+NULL_KEY_SALES_SQL = """
+WITH lines AS (
+  SELECT 'store' AS channel, ss_store_sk AS col_name, d_year, d_qoy, i_category, ss_ext_sales_price AS price
+  FROM store_sales JOIN item ON ss_item_sk = i_item_sk JOIN date_dim ON ss_sold_date_sk = d_date_sk
+  WHERE ss_store_sk IS NULL
+  UNION ALL
+  SELECT 'web', ws_ship_customer_sk, d_year, d_qoy, i_category, ws_ext_sales_price
+  FROM web_sales JOIN item ON ws_item_sk = i_item_sk JOIN date_dim ON ws_sold_date_sk = d_date_sk
+  WHERE ws_ship_customer_sk IS NULL
+  UNION ALL
+  SELECT 'catalog', cs_ship_addr_sk, d_year, d_qoy, i_category, cs_ext_sales_price
+  FROM catalog_sales JOIN item ON cs_item_sk = i_item_sk JOIN date_dim ON cs_sold_date_sk = d_date_sk
+  WHERE cs_ship_addr_sk IS NULL
+)
+SELECT channel, col_name, d_year, d_qoy, i_category, count(*) AS sales_cnt, sum(price) AS sales_amt
+FROM lines GROUP BY 1, 2, 3, 4, 5
+ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST, 6 NULLS FIRST, 7 NULLS FIRST
+LIMIT 100
+"""
+
+
+def store_sales_key_profile(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Row count, non-NULL sold dates and the largest value of each of the nine
+    dimension keys of the store sales fact, in one aggregate pass."""
+    t = tables(spark, source)
+    keys = ["ss_sold_date_sk", "ss_sold_time_sk", "ss_item_sk", "ss_customer_sk", "ss_cdemo_sk",
+            "ss_hdemo_sk", "ss_addr_sk", "ss_store_sk", "ss_promo_sk"]
+    df = t["store_sales"].agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count("ss_sold_date_sk").alias("not_null_total"),
+        *[F.max(k).cast("bigint").alias(f"max_{k}") for k in keys],
+    )
+    return df
+
+
+STORE_SALES_KEY_PROFILE_SQL = """
+SELECT count(*) AS total, count(ss_sold_date_sk) AS not_null_total,
+       max(ss_sold_date_sk), max(ss_sold_time_sk), max(ss_item_sk), max(ss_customer_sk), max(ss_cdemo_sk),
+       max(ss_hdemo_sk), max(ss_addr_sk), max(ss_store_sk), max(ss_promo_sk)
+FROM store_sales
+"""
