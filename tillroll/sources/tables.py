@@ -23,8 +23,8 @@ def table_paths(root: str, name: str) -> list[str]:
     return [f"{base}/{name}.parquet", f"{base}/{name}"]
 
 
-def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed scan of one table's Snappy Parquet under ``root``.
+def locate(spark: SparkSession, root: str, name: str) -> tuple[str, DataFrame]:
+    """Location and typed scan of one table's Snappy Parquet under ``root``.
 
     Uses the declared schema when the table is one of the retail tables, so no
     footer is read to infer types; other tables are read with their stored schema.
@@ -35,12 +35,17 @@ def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
         if name in _schema.DDL:
             reader = reader.schema(_schema.schema(name))
         try:
-            return reader.parquet(path)
+            return path, reader.parquet(path)
         except AnalysisException as exc:  # path does not exist; try the next form
             last = exc
     raise FileNotFoundError(f"table {name!r} not found under {root!r}") from last
 
 
+def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Typed scan of one table under ``root`` (see ``locate``)."""
+    return locate(spark, root, name)[1]
+
+
 class Tables:
     """Name → DataFrame mapping over Parquet files or catalog tables.
 
