@@ -65,3 +65,11 @@ def star_report(
     if where is not None:
         out = out.filter(where)
     return out.groupBy(*by).agg(*measures)
+
+
+def restrict(facts: DataFrame, dim: DataFrame | None, fact_key: str, dim_key: str) -> DataFrame:
+    """Keep fact rows whose key is in ``dim`` (a left semi join), or all rows when
+    the dimension is not available."""
+    if dim is None:
+        return facts
+    return facts.join(dim, facts[fact_key] == dim[dim_key], "left_semi")
