@@ -1,27 +1,49 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB
-connection with every table of a folder registered as a view."""
+"""Shared fixtures: one local Spark session, the test-data folders and DuckDB
+connections with every table of a folder registered as a view."""
 
 from __future__ import annotations
 
 import os
 import sys
+import tempfile
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tillroll.session import local_session
+from tillroll.session import REPORT_OPTIONS
 
 
-def data_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+def data_dir(name: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session(cores="4", shuffle_partitions=4)
+def scratch() -> str:
+    """A fresh scratch folder for this test run (warehouse and shared work folder)."""
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch):
+    builder = (
+        SparkSession.builder.master("local[4]").appName("tillroll-tests")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+        .config("spark.driver.memory", "6g")
+    )
+    for key, value in REPORT_OPTIONS.items():
+        builder = builder.config(key, value)
+    session = builder.getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
