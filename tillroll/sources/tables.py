@@ -51,19 +51,24 @@ class Tables:
 
     ``Tables(spark, root)`` reads files under a root folder.
     ``Tables(spark, database=db)`` reads catalog tables ``db.name``.
+    ``Tables(spark, frames={...})`` serves DataFrames already at hand.
     Each table is resolved once per object and reused by every report given it.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
-        if (root is None) == (database is None):
-            raise ValueError("give exactly one of root or database")
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
+        if sum(x is not None for x in (root, database, frames)) != 1:
+            raise ValueError("give exactly one of root, database or frames")
         self.spark = spark
         self.root = root
         self.database = database
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._fixed = frames is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
+            if self._fixed:
+                raise FileNotFoundError(f"table {name!r} not given")
             if self.root is not None:
                 self._frames[name] = scan(self.spark, self.root, name)
             else:
