@@ -89,16 +89,21 @@ HOURLY_RATES = {"loaded": 12.0, "files": 0.0}
 SCAN_RATES = {"loaded": 0.0, "files": 5.0}
 
 
+def _rate(rates: Mapping[str, float]):
+    """The caller's rate for each row's target (0 for targets without a rate)."""
+    expr = F.lit(0.0)
+    for target, value in rates.items():
+        expr = F.when(F.col("target") == target, F.lit(float(value))).otherwise(expr)
+    return expr
+
+
 def cost_rollup(spark: SparkSession, log: DataFrame, hourly: Mapping[str, float] = HOURLY_RATES,
                 per_gib: Mapping[str, float] = SCAN_RATES) -> DataFrame:
     """Compute and scan cost per (run, label), with a subtotal per run and a grand
-    total (``level`` 0, 1, 2). Rates are caller-supplied, one row per target."""
-    targets = sorted(set(hourly) | set(per_gib))
-    rates = spark.createDataFrame([(k, float(hourly.get(k, 0.0)), float(per_gib.get(k, 0.0))) for k in targets],
-                                  "target string, hourly_rate double, gib_rate double")
-    priced = (log.join(F.broadcast(rates), "target", "left")
-              .withColumn("compute_cost", F.col("elapsed_ms") / 3_600_000.0 * F.coalesce("hourly_rate", F.lit(0.0)))
-              .withColumn("scan_cost", F.col("bytes") / float(2 ** 30) * F.coalesce("gib_rate", F.lit(0.0))))
+    total (``level`` 0, 1, 2). Rates are caller-supplied per target and become a
+    column expression, so pricing needs no join."""
+    priced = (log.withColumn("compute_cost", F.col("elapsed_ms") / 3_600_000.0 * _rate(hourly))
+              .withColumn("scan_cost", F.col("bytes") / float(2 ** 30) * _rate(per_gib)))
     df = (priced.rollup("run", "label")
           .agg((F.grouping("run") + F.grouping("label")).cast("int").alias("level"),
                F.count(F.lit(1)).alias("samples"), F.sum("compute_cost").alias("compute_cost"),
