@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar as cal
@@ -168,47 +168,65 @@ FROM ssci FULL OUTER JOIN csci ON ssci.customer_sk = csci.customer_sk AND ssci.i
 """
 
 
-def _cross_items(t: Tables, first_year: int, last_year: int) -> DataFrame:
-    """Item keys whose (brand, class, category) ids, all non-NULL, are sold in every
-    channel over the years."""
-    keys = cal.year_keys(first_year, last_year)
-    ids = ["i_brand_id", "i_class_id", "i_category_id"]
-    items = t["item"].select("i_item_sk", *ids).filter(
-        F.col("i_brand_id").isNotNull() & F.col("i_class_id").isNotNull() & F.col("i_category_id").isNotNull())
-    frames = {}
-    for ch in CHANNELS:
-        lines = dated(sales(t, ch, ["sold_date_sk", "item_sk"]), t["date_dim"], "sold_date_sk",
-                      F.col("d_year").between(first_year, last_year), keys)
-        frames[ch] = lines.join(items, lines.item_sk == items.i_item_sk).select(*ids)
-    m = membership(frames, ids)
-    common = m.filter((F.col("in_store") == 1) & (F.col("in_catalog") == 1) & (F.col("in_web") == 1)).select(*ids)
-    return items.join(common, ids, "left_semi").select("i_item_sk")
+_IDS = ["i_brand_id", "i_class_id", "i_category_id"]
 
 
-def _average_line_value(t: Tables, first_year: int, last_year: int) -> DataFrame:
-    """One row: mean quantity x list price over all channels' lines of the years."""
-    keys = cal.year_keys(first_year, last_year)
-    frames = {}
-    for ch in CHANNELS:
-        frames[ch] = dated(sales(t, ch, ["sold_date_sk", "quantity", "list_price"]), t["date_dim"], "sold_date_sk",
-                           F.col("d_year").between(first_year, last_year), keys)
-    stacked = stack_channels(frames)
-    return stacked.agg(F.avg(F.col("quantity") * F.col("list_price")).alias("average_sales"))
-
+def _channel_item_groups(t: Tables, first_year: int, last_year: int, periods: dict[str, tuple[Column, tuple[int, int]]],
+                         calendar: DataFrame | None = None) -> DataFrame:
+    """One pass over the three channels: per (channel, brand, class, category ids)
+    the lines and the quantity x list price totals within the years, plus line count
+    and sales of each named period.
 
-def _cross_group_sales(t: Tables, channel: str, cross: DataFrame, threshold: DataFrame, days: DataFrame, keys) -> DataFrame:
-    """Per (brand, class, category) of cross items: sales and line count of one
-    channel on ``days`` (calendar rows), kept above the threshold."""
-    ids = ["i_brand_id", "i_class_id", "i_category_id"]
-    lines = dated(sales(t, channel, ["sold_date_sk", "item_sk", "quantity", "list_price"]), days, "sold_date_sk",
-                  None, keys)
-    lines = lines.join(cross, lines.item_sk == cross.i_item_sk, "left_semi")
-    items = t["item"].select("i_item_sk", *ids)
-    grouped = (lines.join(items, lines.item_sk == items.i_item_sk)
-               .groupBy(*ids).agg(F.sum(F.col("quantity") * F.col("list_price")).alias("sales"),
-                                  F.count(F.lit(1)).alias("number_sales")))
-    return (grouped.crossJoin(F.broadcast(threshold)).filter(F.col("sales") > F.col("average_sales"))
-            .drop("average_sales").withColumn("channel", F.lit(channel)))
+    Every statistic the cross-channel reports need is a conditional sum of this one
+    aggregation, so each fact is scanned once and only per-group rows are shuffled.
+    Lines whose item is unknown form a group with NULL ids (they still count in the
+    years' line value)."""
+    year_keys = cal.year_keys(first_year, last_year)
+    keys = cal.cover(year_keys, *[k for _, k in periods.values()])
+    dd = calendar if calendar is not None else t["date_dim"]
+    flags = [F.col("d_year").between(first_year, last_year).alias("in_years"),
+             *[cond.alias(f"in_{name}") for name, (cond, _) in periods.items()]]
+    days = F.broadcast(dd.filter(F.col("d_date_sk").between(*keys)).select("d_date_sk", *flags))
+    items = t["item"].select("i_item_sk", *_IDS)
+    parts = []
+    for ch in CHANNELS:
+        lines = sales(t, ch, ["sold_date_sk", "item_sk", "quantity", "list_price"]).filter(
+            cal.in_keys("sold_date_sk", keys))
+        lines = lines.join(days, lines.sold_date_sk == days.d_date_sk).join(
+            items, F.col("item_sk") == items.i_item_sk, "left")
+        parts.append(lines.select(F.lit(ch).alias("channel"), *_IDS, "in_years",
+                                  *[f"in_{name}" for name in periods],
+                                  (F.col("quantity") * F.col("list_price")).alias("value")))
+    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    aggs = [F.count(F.when(F.col("in_years"), 1)).alias("n_years"),
+            F.sum(F.when(F.col("in_years"), F.col("value"))).alias("value_sum"),
+            F.count(F.when(F.col("in_years"), F.col("value"))).alias("value_cnt")]
+    for name in periods:
+        aggs += [F.sum(F.when(F.col(f"in_{name}"), F.col("value"))).alias(f"sales_{name}"),
+                 F.count(F.when(F.col(f"in_{name}"), 1)).alias(f"number_{name}")]
+    return stacked.groupBy("channel", *_IDS).agg(*aggs)
+
+
+def _cross_sales(groups: DataFrame, periods: list[str]) -> DataFrame:
+    """Per (channel, ids) of brand/class/category groups sold in every channel over
+    the years: each period's sales and line count, with the mean line value of the
+    years. Windows over the per-group rows (one row per channel and ids) attach the
+    channel count per ids and the overall mean without re-reading the groups."""
+    present = F.when((F.col("n_years") > 0) & F.col("i_brand_id").isNotNull() & F.col("i_class_id").isNotNull()
+                     & F.col("i_category_id").isNotNull(), 1)
+    everything = Window.partitionBy()
+    out = (groups.withColumn("_channels", F.count(present).over(Window.partitionBy(*_IDS)))
+           .withColumn("average_sales", F.sum("value_sum").over(everything) / F.sum("value_cnt").over(everything))
+           .filter(F.col("_channels") == len(CHANNELS)))
+    return out.select("channel", *_IDS, "average_sales",
+                      *[c for p in periods for c in (F.col(f"sales_{p}"), F.col(f"number_{p}"))])
+
+
+def _kept(cross: DataFrame, period: str) -> DataFrame:
+    """Groups with lines in the period whose sales exceed the mean line value."""
+    return (cross.filter((F.col(f"number_{period}") > 0) & (F.col(f"sales_{period}") > F.col("average_sales")))
+            .select("channel", *_IDS, F.col(f"sales_{period}").alias("sales"),
+                    F.col(f"number_{period}").alias("number_sales")))
 
 
 def cross_channel_item_rollup(spark: SparkSession, source: str | Tables, first_year: int = 1999, last_year: int = 2001,
@@ -216,12 +234,10 @@ def cross_channel_item_rollup(spark: SparkSession, source: str | Tables, first_y
     """One month's sales of brand/class/category groups sold in all channels, kept
     above the period's mean line value, rolled up over channel and ids."""
     t = tables(spark, source)
-    cross = F.broadcast(_cross_items(t, first_year, last_year))
-    threshold = _average_line_value(t, first_year, last_year)
-    days = t["date_dim"].filter((F.col("d_year") == year) & (F.col("d_moy") == month))
-    parts = [_cross_group_sales(t, ch, cross, threshold, days, cal.month_keys(year, month)) for ch in CHANNELS]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    df = (union.rollup("channel", "i_brand_id", "i_class_id", "i_category_id")
+    month_where = (F.col("d_year") == year) & (F.col("d_moy") == month)
+    groups = _channel_item_groups(t, first_year, last_year, {"month": (month_where, cal.month_keys(year, month))})
+    picked = _kept(_cross_sales(groups, ["month"]), "month")
+    df = (picked.rollup("channel", *_IDS)
           .agg(F.sum("sales").alias("sum_sales"), F.sum("number_sales").alias("number_sales")))
     df = conform(df, "channel string, i_brand_id int, i_class_id int, i_category_id int, sum_sales decimal(38,2), "
                      "number_sales bigint")
@@ -295,20 +311,27 @@ def cross_channel_item_yoy(spark: SparkSession, source: str | Tables, first_year
     """Store sales of cross-channel brand/class/category groups in one week beside
     the same week a year earlier, both kept above the period's mean line value."""
     t = tables(spark, source)
-    cross = F.broadcast(_cross_items(t, first_year, last_year))
-    threshold = _average_line_value(t, first_year, last_year)
-    ids = ["i_brand_id", "i_class_id", "i_category_id"]
-
-    def week(day: str, prefix: str) -> DataFrame:
-        seq = t["date_dim"].filter(F.col("d_date") == F.lit(day).cast("date")).select(F.col("d_week_seq").alias("_wk"))
-        days = t["date_dim"].join(F.broadcast(seq), F.col("d_week_seq") == F.col("_wk"), "left_semi")
-        g = _cross_group_sales(t, "store", cross, threshold, days, cal.week_keys(day))
-        return g.select(*[F.col(c).alias(f"{prefix}_{c.replace('i_', '')}") for c in ids],
-                        F.col("channel").alias(f"{prefix}_channel"), F.col("sales").alias(f"{prefix}_sales"),
-                        F.col("number_sales").alias(f"{prefix}_number_sales"))
-
-    ty, ly = week(this_week_of, "ty"), week(last_week_of, "ly")
-    df = ty.join(ly, [ty[f"ty_{c.replace('i_', '')}"] == ly[f"ly_{c.replace('i_', '')}"] for c in ids])
+    dd = t["date_dim"]
+
+    def week_of(day: str, name: str) -> DataFrame:
+        return dd.filter(F.col("d_date") == F.lit(day).cast("date")).select(F.col("d_week_seq").alias(name))
+
+    # The calendar carries the week numbers of both dates (one-row frames), so each
+    # day knows whether it falls in either week.
+    calendar = dd.crossJoin(F.broadcast(week_of(this_week_of, "_ty"))).crossJoin(F.broadcast(week_of(last_week_of, "_ly")))
+    periods = {"ty": (F.col("d_week_seq") == F.col("_ty"), cal.week_keys(this_week_of)),
+               "ly": (F.col("d_week_seq") == F.col("_ly"), cal.week_keys(last_week_of))}
+    groups = _channel_item_groups(t, first_year, last_year, periods, calendar)
+    cross = _cross_sales(groups, ["ty", "ly"]).filter(F.col("channel") == "store")
+
+    def side(period: str, prefix: str) -> DataFrame:
+        g = _kept(cross, period)
+        return g.select(F.col("channel").alias(f"{prefix}_channel"),
+                        *[F.col(c).alias(f"{prefix}_{c.replace('i_', '')}") for c in _IDS],
+                        F.col("sales").alias(f"{prefix}_sales"), F.col("number_sales").alias(f"{prefix}_number_sales"))
+
+    ty, ly = side("ty", "ty"), side("ly", "ly")
+    df = ty.join(ly, [ty[f"ty_{c.replace('i_', '')}"] == ly[f"ly_{c.replace('i_', '')}"] for c in _IDS])
     df = conform(df, "ty_channel string, ty_brand_id int, ty_class_id int, ty_category_id int, ty_sales decimal(17,2), "
                      "ty_number_sales bigint, ly_channel string, ly_brand_id int, ly_class_id int, ly_category_id int, "
                      "ly_sales decimal(17,2), ly_number_sales bigint")
