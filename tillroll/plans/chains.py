@@ -359,26 +359,29 @@ def _best_customer_lines(t: Tables, first_year: int, last_year: int, year: int,
     frequent = (days.join(items, days.ss_item_sk == items.i_item_sk)
                 .groupBy("itemdesc", "i_item_sk", "d_date").agg(F.count(F.lit(1)).alias("cnt"))
                 .filter(F.col("cnt") > min_lines).select("i_item_sk").distinct())
+    # Best customers: one pass over all store lines gives each customer's all-time
+    # spend and spend within the years (calendar rows flag the years).
     shoppers = t["shopper"].select("c_customer_sk")
+    in_years = F.broadcast(dd.filter(F.col("d_year").between(first_year, last_year)).select(
+        F.col("d_date_sk").alias("year_day"), F.lit(True).alias("in_years")))
     spend = F.col("ss_quantity") * F.col("ss_sales_price")
-    recent = (dated(ss, dd, "ss_sold_date_sk", F.col("d_year").between(first_year, last_year), keys)
-              .join(shoppers, F.col("ss_customer_sk") == shoppers.c_customer_sk)
-              .groupBy("ss_customer_sk").agg(F.sum(spend).alias("csales")))
-    top_spend = recent.agg(F.max("csales").alias("tpcmax"))
-    best = (ss.join(shoppers, ss.ss_customer_sk == shoppers.c_customer_sk)
-            .groupBy("ss_customer_sk").agg(F.sum(spend).alias("ssales"))
-            .crossJoin(F.broadcast(top_spend))
+    per_customer = (ss.join(shoppers, ss.ss_customer_sk == shoppers.c_customer_sk, "left_semi")
+                    .join(in_years, F.col("ss_sold_date_sk") == F.col("year_day"), "left")
+                    .groupBy("ss_customer_sk")
+                    .agg(F.sum(spend).alias("ssales"), F.sum(F.when(F.col("in_years"), spend)).alias("csales")))
+    top_spend = per_customer.agg(F.max("csales").alias("tpcmax"))
+    best = (per_customer.crossJoin(F.broadcast(top_spend))
             .filter(F.col("ssales") > exact(fraction) * F.col("tpcmax"))
             .select(F.col("ss_customer_sk").alias("best_sk")))
     mkeys = cal.month_keys(year, month)
     frames = {}
     for ch in ("catalog", "web"):
-        lines = dated(sales(t, ch, ["sold_date_sk", "item_sk", "customer_sk", "quantity", "list_price"]), dd,
-                      "sold_date_sk", (F.col("d_year") == year) & (F.col("d_moy") == month), mkeys)
-        frames[ch] = (lines.join(frequent, lines.item_sk == frequent.i_item_sk, "left_semi")
-                      .join(best, F.col("customer_sk") == best.best_sk, "left_semi")
-                      .withColumn("sales", F.col("quantity") * F.col("list_price")))
-    return stack_channels(frames)
+        frames[ch] = dated(sales(t, ch, ["sold_date_sk", "item_sk", "customer_sk", "quantity", "list_price"]), dd,
+                           "sold_date_sk", (F.col("d_year") == year) & (F.col("d_moy") == month), mkeys)
+    lines = stack_channels(frames)
+    return (lines.join(frequent, lines.item_sk == frequent.i_item_sk, "left_semi")
+            .join(best, F.col("customer_sk") == best.best_sk, "left_semi")
+            .withColumn("sales", F.col("quantity") * F.col("list_price")))
 
 
 def best_customer_frequent_sales(spark: SparkSession, source: str | Tables, first_year: int = 2000, last_year: int = 2003,

@@ -266,28 +266,30 @@ STOCKED_ITEMS_STORE_SQL = _STOCKED_TEMPLATE.format(fact="store_sales", lo=62, hi
 
 
 def _volatility(t: Tables, year: int, months: tuple[int, int], first_cov: float | None) -> DataFrame:
-    """Warehouse-item-month stock groups with coefficient of variation > 1, the first
-    month paired with the second."""
+    """Warehouse-item pairs whose stock coefficient of variation exceeds 1 in both
+    months. Both months' statistics come from one conditional aggregation per
+    (warehouse, item), so the months pair up without a self-join."""
     keys = cal.month_keys(year, months[0], months[1] - months[0] + 1)
     inv = dated(t["inventory"], t["date_dim"], "inv_date_sk",
                 (F.col("d_year") == year) & F.col("d_moy").isin(*months), keys, ["d_moy"])
     items = t["item"].select("i_item_sk")
     inv = inv.join(items, inv.inv_item_sk == items.i_item_sk, "left_semi")
     q = F.col("inv_quantity_on_hand").cast("bigint")
-    groups = (inv.groupBy("inv_warehouse_sk", "inv_item_sk", "d_moy")
-              .agg(int_div(F.sum(q), F.count(q)).alias("mean"), F.stddev_samp(q).alias("stdev"))
-              .withColumn("cov", F.when(F.col("mean") != 0, F.col("stdev") / F.col("mean")))
-              .filter(F.col("cov") > 1))
-
-    def side(month: int, n: int) -> DataFrame:
-        g = groups.filter(F.col("d_moy") == month)
-        return g.select(F.col("inv_warehouse_sk").alias(f"w_warehouse_sk{n}"), F.col("inv_item_sk").alias(f"i_item_sk{n}"),
-                        F.col("d_moy").alias(f"d_moy{n}"), F.col("mean").alias(f"mean{n}"), F.col("cov").alias(f"cov{n}"))
-
-    a, b = side(months[0], 1), side(months[1], 2)
+    aggs = []
+    for n, m in ((1, months[0]), (2, months[1])):
+        qm = F.when(F.col("d_moy") == m, q)
+        aggs += [F.count(F.when(F.col("d_moy") == m, 1)).alias(f"rows{n}"),
+                 int_div(F.sum(qm), F.count(qm)).alias(f"mean{n}"), F.stddev_samp(qm).alias(f"stdev{n}")]
+    per = inv.groupBy("inv_warehouse_sk", "inv_item_sk").agg(*aggs)
+    for n in (1, 2):
+        per = per.withColumn(f"cov{n}", F.when(F.col(f"mean{n}") != 0, F.col(f"stdev{n}") / F.col(f"mean{n}")))
+    kept = per.filter((F.col("rows1") > 0) & (F.col("rows2") > 0) & (F.col("cov1") > 1) & (F.col("cov2") > 1))
     if first_cov is not None:
-        a = a.filter(F.col("cov1") > first_cov)
-    df = a.join(b, (a.w_warehouse_sk1 == b.w_warehouse_sk2) & (a.i_item_sk1 == b.i_item_sk2))
+        kept = kept.filter(F.col("cov1") > first_cov)
+    df = kept.select(F.col("inv_warehouse_sk").alias("w_warehouse_sk1"), F.col("inv_item_sk").alias("i_item_sk1"),
+                     F.lit(months[0]).alias("d_moy1"), "mean1", "cov1",
+                     F.col("inv_warehouse_sk").alias("w_warehouse_sk2"), F.col("inv_item_sk").alias("i_item_sk2"),
+                     F.lit(months[1]).alias("d_moy2"), "mean2", "cov2")
     df = conform(df, "w_warehouse_sk1 bigint, i_item_sk1 bigint, d_moy1 int, mean1 bigint, cov1 double, "
                      "w_warehouse_sk2 bigint, i_item_sk2 bigint, d_moy2 int, mean2 bigint, cov2 double")
     return ordered(df, ["w_warehouse_sk1", "i_item_sk1", "d_moy1", "mean1", "cov1", "d_moy2", "mean2", "cov2"])

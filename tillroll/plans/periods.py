@@ -400,18 +400,22 @@ def declining_net_sales(spark: SparkSession, source: str | Tables, category: str
                                (F.col(f"{p}_quantity") - F.coalesce(F.col(r_qty), F.lit(0))).alias("sales_cnt"),
                                (F.col(f"{p}_ext_sales_price") - F.coalesce(F.col(r_amt), F.lit(0))).alias("sales_amt"))
         details = detail if details is None else details.unionByName(detail)
-    totals = (details.distinct().groupBy("d_year", *ids)
-              .agg(F.sum("sales_cnt").alias("sales_cnt"), F.sum("sales_amt").alias("sales_amt")))
-    cur = totals.filter(F.col("d_year") == year).select(*ids, F.col("d_year").alias("year"),
-                                                       F.col("sales_cnt").alias("curr_yr_cnt"),
-                                                       F.col("sales_amt").alias("curr_amt"))
-    old = totals.filter(F.col("d_year") == prev).select(*ids, F.col("d_year").alias("prev_year"),
-                                                       F.col("sales_cnt").alias("prev_yr_cnt"),
-                                                       F.col("sales_amt").alias("prev_amt"))
-    pairs = cur.join(old, ids)
+    # Both years' totals come from one conditional aggregation per id group, so the
+    # years pair up without a self-join.
+    distinct = details.distinct()
+    cur, old = F.col("d_year") == year, F.col("d_year") == prev
+    totals = distinct.groupBy(*ids).agg(
+        F.count(F.when(cur, 1)).alias("n_curr"), F.count(F.when(old, 1)).alias("n_prev"),
+        F.sum(F.when(cur, F.col("sales_cnt"))).alias("curr_yr_cnt"),
+        F.sum(F.when(old, F.col("sales_cnt"))).alias("prev_yr_cnt"),
+        F.sum(F.when(cur, F.col("sales_amt"))).alias("curr_amt"),
+        F.sum(F.when(old, F.col("sales_amt"))).alias("prev_amt"))
+    pairs = totals.filter((F.col("n_curr") > 0) & (F.col("n_prev") > 0))
+    for c in ids:
+        pairs = pairs.filter(F.col(c).isNotNull())
     q = F.try_divide(F.col("curr_yr_cnt").cast("decimal(17,2)"), F.col("prev_yr_cnt").cast("decimal(17,2)"))
     df = pairs.filter(q < F.lit(ratio).cast("decimal(17,2)")).select(
-        "prev_year", "year", *ids, "prev_yr_cnt", "curr_yr_cnt",
+        F.lit(prev).alias("prev_year"), F.lit(year).alias("year"), *ids, "prev_yr_cnt", "curr_yr_cnt",
         (F.col("curr_yr_cnt") - F.col("prev_yr_cnt")).alias("sales_cnt_diff"),
         (F.col("curr_amt") - F.col("prev_amt")).alias("sales_amt_diff"))
     df = conform(df, "prev_year int, year int, i_brand_id int, i_class_id int, i_category_id int, i_manufact_id int, "
