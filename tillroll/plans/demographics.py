@@ -267,7 +267,7 @@ def store_only_demographics(spark: SparkSession, source: str | Tables, year: int
 
 
 def income_band_returners(spark: SparkSession, source: str | Tables, city: str | None = None,
-                          income: tuple[int, int] = (38128, 88128)) -> DataFrame:
+                          income: tuple[int, int] = (38128, 88128), keep: int = 100) -> DataFrame:
     """Customers of one city (default all) within an income band, listed once per
     store return that carries their demographic key."""
     t = tables(spark, source)
@@ -283,12 +283,18 @@ def income_band_returners(spark: SparkSession, source: str | Tables, city: str |
         homes = hd.join(bands, hd.hd_income_band_sk == bands.ib_income_band_sk, "left_semi").select("hd_demo_sk")
         people = restrict(people, homes, "c_current_hdemo_sk", "hd_demo_sk")
     people = restrict(people, _demographic_keys(t, F.lit(True)), "c_current_cdemo_sk", "cd_demo_sk")
-    rets = t["store_returns"].select("sr_cdemo_sk")
-    df = people.join(rets, people.c_current_cdemo_sk == rets.sr_cdemo_sk).select(
+    # Returns per demographic key, then one output row per matching return. Rows of
+    # one customer are identical, and at most ``keep`` rows are kept in total, so no
+    # customer needs more than ``keep`` copies: the expansion is exact and bounded.
+    rets = t["store_returns"].filter(F.col("sr_cdemo_sk").isNotNull()).groupBy("sr_cdemo_sk").agg(
+        F.count(F.lit(1)).alias("n_returns"))
+    matched = people.join(rets, people.c_current_cdemo_sk == rets.sr_cdemo_sk)
+    df = matched.select(
         F.col("c_customer_id").alias("customer_id"),
         F.concat(F.coalesce("c_last_name", F.lit("")), F.lit(", "), F.coalesce("c_first_name", F.lit(""))).alias(
-            "customername"))
-    return top(df, ["customer_id"])
+            "customername"),
+        F.explode(F.sequence(F.lit(1), F.least(F.col("n_returns"), F.lit(keep)))).alias("_copy")).drop("_copy")
+    return top(df, ["customer_id"], keep)
 
 
 REASON_SEGMENTS = (("M", "Advanced Degree", (100, 150)), ("S", "College", (50, 100)), ("W", "2 yr Degree", (150, 200)))
