@@ -46,7 +46,10 @@ _PROP = "tillroll.layout"
 def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str, buckets: int) -> None:
     distribution, hash_key, sort_key = LAYOUT[name]
     if distribution == "hash":
-        df = staged.repartition(buckets, hash_key)
+        # Rebalancing on the bucket key groups each bucket's rows, while adaptive
+        # execution splits a bucket that holds a hot key over several writers
+        # (several files in that bucket) instead of one straggling task.
+        df = staged.hint("rebalance", hash_key)
         writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, hash_key)
         if sort_key:
             writer = writer.sortBy(sort_key)
