@@ -19,7 +19,7 @@ def calendar(spark, sf001):
 
 def _with(spark, t, **frames):
     for name, (rows, ddl) in frames.items():
-        t._frames[name] = spark.createDataFrame(rows, ddl)
+        t.put(name, spark.createDataFrame(rows, ddl))
     return t
 
 

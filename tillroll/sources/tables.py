@@ -64,6 +64,7 @@ class Tables:
         self.database = database
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._fixed = frames is not None
+        self._missing: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -76,12 +77,22 @@ class Tables:
         return self._frames[name]
 
     def __contains__(self, name: str) -> bool:
+        if name in self._missing:
+            return False
         try:
             self[name]
         except (FileNotFoundError, AnalysisException):
+            self._missing.add(name)
             return False
         return True
 
+    def put(self, name: str, df: DataFrame) -> "Tables":
+        """Serve ``df`` as table ``name`` from now on (for example a filtered or
+        cached copy, or a dimension kept elsewhere)."""
+        self._frames[name] = df
+        self._missing.discard(name)
+        return self
+
     def get(self, name: str) -> DataFrame | None:
         """The table, or None when this source does not hold it."""
         return self[name] if name in self else None
