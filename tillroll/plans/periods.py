@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import calendar as cal
 from tillroll.functions.arith import conform, ordered, top
 from tillroll.operators.channels import RETURNS_TABLE, SALES_TABLE, sales
+from tillroll.operators.periods import growth, period_sums, period_totals, present_in_all
 from tillroll.operators.star import dated
 from tillroll.plans.scans import DAY_NAMES
 from tillroll.sources.tables import Tables, tables
@@ -177,11 +178,8 @@ def _yearly_totals(t: Tables, channels: dict[str, Column], years: tuple[int, int
     per_key = stacked.groupBy("customer_sk", "channel", "d_year").agg(F.sum("value").alias("value"))
     shoppers = t["shopper"].select("c_customer_sk", *_CUSTOMER_NAME)
     named = per_key.join(shoppers, per_key.customer_sk == shoppers.c_customer_sk)
-    aggs = []
-    for ch in channels:
-        for y in years:
-            aggs.append(F.sum(F.when((F.col("channel") == ch) & (F.col("d_year") == y), F.col("value"))).alias(f"{ch}_{y}"))
-    return named.groupBy(*_CUSTOMER_NAME).agg(*aggs)
+    periods = {f"{ch}_{y}": (F.col("channel") == ch) & (F.col("d_year") == y) for ch in channels for y in years}
+    return period_totals(named, _CUSTOMER_NAME, periods, "value", counts=False)
 
 
 def _grows_faster(a_new: str, a_old: str, b_new: str, b_old: str) -> Column:
@@ -316,20 +314,12 @@ def county_quarter_growth(spark: SparkSession, source: str | Tables, year: int =
         parts.append(lines.join(addrs, lines.addr_sk == addrs.ca_address_sk)
                      .select("ca_county", "d_qoy", F.lit(ch).alias("channel"), "ext_sales_price"))
     stacked = parts[0].unionByName(parts[1])
-    aggs = []
-    for ch in ("store", "web"):
-        for q in (1, 2, 3):
-            pick = (F.col("channel") == ch) & (F.col("d_qoy") == q)
-            aggs += [F.sum(F.when(pick, F.col("ext_sales_price"))).alias(f"{ch}{q}"),
-                     F.count(F.when(pick, 1)).alias(f"n_{ch}{q}")]
-    per = stacked.groupBy("ca_county").agg(*aggs)
-    for ch in ("store", "web"):
-        for q in (1, 2, 3):
-            per = per.filter(F.col(f"n_{ch}{q}") > 0)
+    periods = {f"{ch}{q}": (F.col("channel") == ch) & (F.col("d_qoy") == q) for ch in ("store", "web") for q in (1, 2, 3)}
+    per = period_totals(stacked, ["ca_county"], periods, "ext_sales_price").filter(present_in_all(list(periods)))
 
     def grow(ch: str, a: int, b: int) -> Column:
         """Quarter-over-quarter growth; NULL unless the earlier total is > 0."""
-        return F.when(F.col(f"{ch}{a}") > 0, F.col(f"{ch}{b}") / F.col(f"{ch}{a}"))
+        return growth(f"{ch}{b}", f"{ch}{a}")
 
     kept = per.filter((grow("web", 1, 2) > grow("store", 1, 2)) & (grow("web", 2, 3) > grow("store", 2, 3)))
     df = kept.select("ca_county", F.lit(year).alias("d_year"),
@@ -404,13 +394,9 @@ def declining_net_sales(spark: SparkSession, source: str | Tables, category: str
     # years pair up without a self-join.
     distinct = details.distinct()
     cur, old = F.col("d_year") == year, F.col("d_year") == prev
-    totals = distinct.groupBy(*ids).agg(
-        F.count(F.when(cur, 1)).alias("n_curr"), F.count(F.when(old, 1)).alias("n_prev"),
-        F.sum(F.when(cur, F.col("sales_cnt"))).alias("curr_yr_cnt"),
-        F.sum(F.when(old, F.col("sales_cnt"))).alias("prev_yr_cnt"),
-        F.sum(F.when(cur, F.col("sales_amt"))).alias("curr_amt"),
-        F.sum(F.when(old, F.col("sales_amt"))).alias("prev_amt"))
-    pairs = totals.filter((F.col("n_curr") > 0) & (F.col("n_prev") > 0))
+    totals = distinct.groupBy(*ids).agg(*period_sums({"curr_yr_cnt": cur, "prev_yr_cnt": old}, "sales_cnt"),
+                                        *period_sums({"curr_amt": cur, "prev_amt": old}, "sales_amt", counts=False))
+    pairs = totals.filter(present_in_all(["curr_yr_cnt", "prev_yr_cnt"]))
     for c in ids:
         pairs = pairs.filter(F.col(c).isNotNull())
     q = F.try_divide(F.col("curr_yr_cnt").cast("decimal(17,2)"), F.col("prev_yr_cnt").cast("decimal(17,2)"))
