@@ -3,13 +3,17 @@ channel mixes per item; customer value segments; ranked extremes; running totals
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar as cal
 from tillroll.functions.arith import conform, int_div, ordered, top
 from tillroll.operators.channels import CHANNELS, returns, sales, stack_channels
+from tillroll.operators.extremes import rank_extremes, ranked
+from tillroll.operators.mix import channel_mix
 from tillroll.operators.peers import exact
+from tillroll.operators.running import cumulative_crossover
+from tillroll.operators.segments import top_spenders, value_segments
 from tillroll.operators.star import dated
 from tillroll.sources.tables import Tables, tables
 
@@ -200,14 +204,8 @@ def balanced_channel_items(spark: SparkSession, source: str | Tables, week_of: s
     stacked = stack_channels(frames)
     items = t["item"].select("i_item_sk", "i_item_id")
     joined = stacked.join(items, stacked.item_sk == items.i_item_sk)
-    short = {"store": "ss", "catalog": "cs", "web": "ws"}
-    aggs = []
-    for ch, p in short.items():
-        pick = F.col("channel") == ch
-        aggs += [F.sum(F.when(pick, F.col("ext_sales_price"))).alias(f"{p}_item_rev"),
-                 F.count(F.when(pick, 1)).alias(f"n_{p}")]
-    per = joined.groupBy(F.col("i_item_id").alias("item_id")).agg(*aggs)
-    per = per.filter((F.col("n_ss") > 0) & (F.col("n_cs") > 0) & (F.col("n_ws") > 0))
+    per = channel_mix(joined, F.col("i_item_id").alias("item_id"), "ext_sales_price",
+                      {"store": "ss_item_rev", "catalog": "cs_item_rev", "web": "ws_item_rev"})
     lo, hi = exact(band[0]), exact(band[1])
     cond = None
     for a in ("ss", "cs", "ws"):
@@ -269,14 +267,9 @@ def return_mix_by_channel(spark: SparkSession, source: str | Tables,
     stacked = stack_channels(frames)
     items = t["item"].select("i_item_sk", "i_item_id")
     joined = stacked.join(items, stacked.item_sk == items.i_item_sk)
-    short = {"store": "sr", "catalog": "cr", "web": "wr"}
-    aggs = []
-    for ch, p in short.items():
-        pick = F.col("channel") == ch
-        aggs += [F.sum(F.when(pick, F.col("return_quantity").cast("bigint"))).alias(f"{p}_item_qty"),
-                 F.count(F.when(pick, 1)).alias(f"n_{p}")]
-    per = joined.groupBy(F.col("i_item_id").alias("item_id")).agg(*aggs)
-    per = per.filter((F.col("n_sr") > 0) & (F.col("n_cr") > 0) & (F.col("n_wr") > 0))
+    joined = joined.withColumn("return_quantity", F.col("return_quantity").cast("bigint"))
+    per = channel_mix(joined, F.col("i_item_id").alias("item_id"), "return_quantity",
+                      {"store": "sr_item_qty", "catalog": "cr_item_qty", "web": "wr_item_qty"})
     total = F.col("sr_item_qty") + F.col("cr_item_qty") + F.col("wr_item_qty")
     df = per.select("item_id", *[x for p in ("sr", "cr", "wr") for x in (
         F.col(f"{p}_item_qty"), (int_div(F.col(f"{p}_item_qty"), total).cast("double") / 3.0 * 100).alias(f"{p}_dev"))],
@@ -392,15 +385,10 @@ def _best_customer_lines(t: Tables, first_year: int, last_year: int, year: int,
     shoppers = t["shopper"].select("c_customer_sk")
     in_years = F.broadcast(dd.filter(F.col("d_year").between(first_year, last_year)).select(
         F.col("d_date_sk").alias("year_day"), F.lit(True).alias("in_years")))
-    spend = F.col("ss_quantity") * F.col("ss_sales_price")
-    per_customer = (ss.join(shoppers, ss.ss_customer_sk == shoppers.c_customer_sk, "left_semi")
-                    .join(in_years, F.col("ss_sold_date_sk") == F.col("year_day"), "left")
-                    .groupBy("ss_customer_sk")
-                    .agg(F.sum(spend).alias("ssales"), F.sum(F.when(F.col("in_years"), spend)).alias("csales")))
-    top_spend = per_customer.agg(F.max("csales").alias("tpcmax"))
-    best = (per_customer.crossJoin(F.broadcast(top_spend))
-            .filter(F.col("ssales") > exact(fraction) * F.col("tpcmax"))
-            .select(F.col("ss_customer_sk").alias("best_sk")))
+    known = (ss.join(shoppers, ss.ss_customer_sk == shoppers.c_customer_sk, "left_semi")
+             .join(in_years, F.col("ss_sold_date_sk") == F.col("year_day"), "left"))
+    best = top_spenders(known, "ss_customer_sk", F.col("ss_quantity") * F.col("ss_sales_price"),
+                        F.col("in_years").isNotNull(), fraction).select(F.col("ss_customer_sk").alias("best_sk"))
     mkeys = cal.month_keys(year, month)
     frames = {}
     for ch in ("catalog", "web"):
@@ -514,9 +502,7 @@ def revenue_segments(spark: SparkSession, source: str | Tables, category: str =
                .select("c_customer_sk", "n_stores"))
     revenue = (later.join(located, later.ss_customer_sk == located.c_customer_sk)
                .groupBy("c_customer_sk").agg(F.sum(F.col("ss_ext_sales_price") * F.col("n_stores")).alias("revenue")))
-    segments = revenue.select((F.col("revenue") / width).cast("int").alias("segment"))
-    df = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("num_customers")).withColumn(
-        "segment_base", F.col("segment") * width)
+    df = value_segments(revenue, "revenue", width)
     return top(conform(df, "segment int, num_customers bigint, segment_base int"), ["segment", "num_customers"])
 
 
@@ -557,15 +543,12 @@ def best_worst_items(spark: SparkSession, source: str | Tables, store_sk: int =
     baseline = lines.filter(F.col("ss_addr_sk").isNull()).agg(F.avg("ss_net_profit").alias("baseline"))
     means = (lines.groupBy("ss_item_sk").agg(F.avg("ss_net_profit").alias("rank_col"))
              .crossJoin(F.broadcast(baseline)).filter(F.col("rank_col") > exact(factor) * F.col("baseline")))
-    # Global ranks over per-item means; the rank filter lets Spark keep only the
-    # leading rows of each task before the single-partition window.
-    asc = means.withColumn("rnk", F.rank().over(Window.orderBy(F.col("rank_col").asc()))).filter(F.col("rnk") <= keep)
-    desc = means.withColumn("rnk", F.rank().over(Window.orderBy(F.col("rank_col").desc()))).filter(F.col("rnk") <= keep)
+    pairs = rank_extremes(means, "ss_item_sk", "rank_col", keep)
     items = t["item"].select("i_item_sk", "i_product_name")
-    a = asc.join(items, asc.ss_item_sk == items.i_item_sk).select("rnk", F.col("i_product_name").alias("best_performing"))
-    d = desc.join(items, desc.ss_item_sk == items.i_item_sk).select(
-        F.col("rnk").alias("rnk_d"), F.col("i_product_name").alias("worst_performing"))
-    df = a.join(d, a.rnk == d.rnk_d).select("rnk", "best_performing", "worst_performing")
+    low = items.select(F.col("i_item_sk").alias("low_sk"), F.col("i_product_name").alias("best_performing"))
+    high = items.select(F.col("i_item_sk").alias("high_sk"), F.col("i_product_name").alias("worst_performing"))
+    df = (pairs.join(low, pairs.low_ss_item_sk == low.low_sk).join(high, F.col("high_ss_item_sk") == high.high_sk)
+          .select("rnk", "best_performing", "worst_performing"))
     return top(conform(df, "rnk int, best_performing string, worst_performing string"), ["rnk"])
 
 
@@ -593,7 +576,7 @@ def return_ratio_ranks(spark: SparkSession, source: str | Tables, year: int = 20
     quantity ratio or returned money ratio, over profitable lines with large returns."""
     t = tables(spark, source)
     keys = cal.month_keys(year, month)
-    ranked = {}
+    by_channel = {}
     for ch in ("web", "catalog", "store"):
         lines = dated(sales(t, ch, ["sold_date_sk", "item_sk", "order_number", "quantity", "net_paid", "net_profit"]),
                       t["date_dim"], "sold_date_sk", (F.col("d_year") == year) & (F.col("d_moy") == month), keys)
@@ -606,15 +589,15 @@ def return_ratio_ranks(spark: SparkSession, source: str | Tables, year: int = 20
              / F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("decimal(15,4)")).alias("return_ratio"),
             (F.sum(F.coalesce(F.col("return_amt"), F.lit(0))).cast("decimal(15,4)")
              / F.sum(F.coalesce(F.col("net_paid"), F.lit(0))).cast("decimal(15,4)")).alias("currency_ratio"))
-        per = (per.withColumn("return_rank", F.rank().over(Window.orderBy("return_ratio")))
-               .withColumn("currency_rank", F.rank().over(Window.orderBy("currency_ratio")))
+        per = (ranked(ranked(per, "return_rank", F.col("return_ratio").asc()), "currency_rank",
+                      F.col("currency_ratio").asc())
                .filter((F.col("return_rank") <= keep) | (F.col("currency_rank") <= keep))
                .select(F.lit(ch).alias("channel"), F.col("item_sk").alias("item"),
                        F.col("return_ratio").cast("double").alias("return_ratio"), "return_rank", "currency_rank"))
         if ch == "web":
             per = ordered(per, ["return_rank", "currency_rank", "item"]).limit(100)
-        ranked[ch] = per
-    df = ranked["web"].unionByName(ranked["catalog"]).unionByName(ranked["store"]).distinct()
+        by_channel[ch] = per
+    df = by_channel["web"].unionByName(by_channel["catalog"]).unionByName(by_channel["store"]).distinct()
     df = conform(df, "channel string, item bigint, return_ratio double, return_rank int, currency_rank int")
     return ordered(df, ["channel", "return_rank", "currency_rank", "item"])
 
@@ -655,19 +638,15 @@ def cumulative_web_over_store(spark: SparkSession, source: str | Tables, first_s
     t = tables(spark, source)
     keys = cal.month_seq_keys(first_seq, last_seq)
 
-    def cume(ch: str, name: str) -> DataFrame:
+    def daily(ch: str) -> DataFrame:
         lines = dated(sales(t, ch, ["sold_date_sk", "item_sk", "sales_price"]).filter(F.col("item_sk").isNotNull()),
                       t["date_dim"], "sold_date_sk", F.col("d_month_seq").between(first_seq, last_seq), keys, ["d_date"])
-        daily = lines.groupBy("item_sk", "d_date").agg(F.sum("sales_price").alias("daily"))
-        w = Window.partitionBy("item_sk").orderBy("d_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return daily.select("item_sk", "d_date", F.sum("daily").over(w).alias(name))
-
-    web, store = cume("web", "web_sales"), cume("store", "store_sales")
-    both = web.join(store, ["item_sk", "d_date"], "full")
-    w = Window.partitionBy("item_sk").orderBy("d_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = (both.withColumn("web_cumulative", F.max("web_sales").over(w))
-          .withColumn("store_cumulative", F.max("store_sales").over(w))
-          .filter(F.col("web_cumulative") > F.col("store_cumulative")))
+        return lines.select("item_sk", "d_date", "sales_price")
+
+    df = (cumulative_crossover(daily("web"), daily("store"), "item_sk", "d_date", "sales_price", "web_sales",
+                               "store_sales")
+          .withColumnRenamed("web_sales_cumulative", "web_cumulative")
+          .withColumnRenamed("store_sales_cumulative", "store_cumulative"))
     df = conform(df, "item_sk bigint, d_date date, web_sales decimal(17,2), store_sales decimal(17,2), "
                      "web_cumulative decimal(17,2), store_cumulative decimal(17,2)")
     return top(df, ["item_sk", "d_date"])
