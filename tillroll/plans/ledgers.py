@@ -7,23 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import calendar as cal
 from tillroll.functions.arith import conform, int_div, ordered, top
+from tillroll.operators.pnl import outlet_ledger, pnl_rollup
 from tillroll.operators.star import dated
 from tillroll.sources.tables import Tables, tables
 
 _LEDGER_DDL = "channel string, id string, sales decimal(17,2), returns decimal(17,2), profit decimal(17,2)"
 
 
-def _outlet_ledger(sales_rows: DataFrame, return_rows: DataFrame, outlet: str) -> DataFrame:
-    """Sales and returns of one channel stacked with zero-filled measures and summed
-    per outlet (sales, returns, profit - loss)."""
-    z = F.lit(0).cast("decimal(7,2)")
-    s = sales_rows.select(outlet, F.col("sales_price"), F.col("profit"), z.alias("return_amt"), z.alias("net_loss"))
-    r = return_rows.select(outlet, z.alias("sales_price"), z.alias("profit"), F.col("return_amt"), F.col("net_loss"))
-    return (s.unionByName(r).groupBy(outlet)
-            .agg(F.sum("sales_price").alias("sales"), F.sum("return_amt").alias("returns"),
-                 (F.sum("profit") - F.sum("net_loss")).alias("profit")))
-
-
 def channel_pnl_ledger(spark: SparkSession, source: str | Tables, start: str = "2000-08-23", days: int = 14) -> DataFrame:
     """Sales, returns and profit net of return losses per store, catalog page and web
     site over ``days + 1`` days, with channel subtotals and a total.
@@ -47,12 +37,12 @@ def channel_pnl_ledger(spark: SparkSession, source: str | Tables, start: str = "
                            F.col(f"{p}_net_loss").alias("net_loss"))
 
     stores = t["store"].select("s_store_sk", "s_store_id")
-    store = _outlet_ledger(sold("store_sales", "ss", "ss_store_sk"),
+    store = outlet_ledger(sold("store_sales", "ss", "ss_store_sk"),
                            returned(t["store_returns"], "sr", "sr_store_sk", "sr_return_amt"), "outlet")
     store = store.join(stores, store.outlet == stores.s_store_sk).select(
         F.lit("store channel").alias("channel"), F.concat(F.lit("store"), F.col("s_store_id")).alias("id"),
         "sales", "returns", "profit")
-    catalog = _outlet_ledger(sold("catalog_sales", "cs", "cs_catalog_page_sk"),
+    catalog = outlet_ledger(sold("catalog_sales", "cs", "cs_catalog_page_sk"),
                              returned(t["catalog_returns"], "cr", "cr_catalog_page_sk", "cr_return_amount"), "outlet")
     catalog = catalog.filter(F.col("outlet").isNotNull()).select(
         F.lit("catalog channel").alias("channel"),
@@ -65,14 +55,12 @@ def channel_pnl_ledger(spark: SparkSession, source: str | Tables, start: str = "
                                    & (web_returns.wr_item_sk == web_sales_sites.ws_item_sk))
     web_returns = web_returns.select(F.col("ws_web_site_sk").alias("outlet"), F.col("wr_return_amt").alias("return_amt"),
                                      F.col("wr_net_loss").alias("net_loss"))
-    web = _outlet_ledger(sold("web_sales", "ws", "ws_web_site_sk"), web_returns, "outlet")
+    web = outlet_ledger(sold("web_sales", "ws", "ws_web_site_sk"), web_returns, "outlet")
     web = web.filter(F.col("outlet").isNotNull()).select(
         F.lit("web channel").alias("channel"),
         F.concat(F.lit("web_site"), F.col("outlet").cast("string")).alias("id"), "sales", "returns", "profit")
     outlets = store.unionByName(catalog).unionByName(web)
-    df = outlets.rollup("channel", "id").agg(F.sum("sales").alias("sales"), F.sum("returns").alias("returns"),
-                                              F.sum("profit").alias("profit"))
-    return top(conform(df, _LEDGER_DDL), ["channel", "id"])
+    return top(conform(pnl_rollup(outlets), _LEDGER_DDL), ["channel", "id"])
 
 
 CHANNEL_PNL_LEDGER_SQL = """
@@ -162,9 +150,7 @@ def channel_pnl_summary(spark: SparkSession, source: str | Tables, start: str =
         F.lit("web channel").alias("channel"), "id", "sales", F.coalesce("returns", z).alias("returns"),
         (F.col("profit") - F.coalesce("loss", z)).alias("profit"))
     outlets = store.unionByName(catalog).unionByName(web)
-    df = outlets.rollup("channel", "id").agg(F.sum("sales").alias("sales"), F.sum("returns").alias("returns"),
-                                              F.sum("profit").alias("profit"))
-    df = conform(df, "channel string, id bigint, sales decimal(17,2), returns decimal(17,2), profit decimal(17,2)")
+    df = conform(pnl_rollup(outlets), "channel string, id bigint, sales decimal(17,2), returns decimal(17,2), profit decimal(17,2)")
     return top(df, ["channel", "id"])
 
 
