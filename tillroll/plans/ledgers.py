@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar as cal
-from tillroll.functions.arith import conform, int_div, ordered, top
+from tillroll.functions.arith import conform, ordered, top
 from tillroll.operators.pnl import outlet_ledger, pnl_rollup
+from tillroll.operators.stock import in_stock, stock_volatility
 from tillroll.operators.star import dated
 from tillroll.sources.tables import Tables, tables
 
@@ -210,10 +211,9 @@ def _stocked_items(t: Tables, fact: str, item_col: str, price: tuple[float, floa
     keys = cal.day_keys(start, days)
     items = t["item"].filter(F.col("i_current_price").between(*price) & F.col("i_manufact_id").isin(*makers)).select(
         "i_item_sk", "i_item_id", "i_item_desc", "i_current_price")
-    inv = dated(t["inventory"].filter(F.col("inv_quantity_on_hand").between(*stock)), t["date_dim"], "inv_date_sk",
-                F.col("d_date_sk").between(*keys), keys)
+    readings = dated(t["inventory"], t["date_dim"], "inv_date_sk", F.col("d_date_sk").between(*keys), keys)
     sold = t[fact].select(item_col)
-    df = (items.join(inv, items.i_item_sk == inv.inv_item_sk, "left_semi")
+    df = (in_stock(items, readings, quantity=stock)
           .join(sold, items.i_item_sk == sold[item_col], "left_semi")
           .select("i_item_id", "i_item_desc", "i_current_price").distinct())
     return top(conform(df, "i_item_id string, i_item_desc string, i_current_price decimal(7,2)"), ["i_item_id"])
@@ -260,15 +260,7 @@ def _volatility(t: Tables, year: int, months: tuple[int, int], first_cov: float
                 (F.col("d_year") == year) & F.col("d_moy").isin(*months), keys, ["d_moy"])
     items = t["item"].select("i_item_sk")
     inv = inv.join(items, inv.inv_item_sk == items.i_item_sk, "left_semi")
-    q = F.col("inv_quantity_on_hand").cast("bigint")
-    aggs = []
-    for n, m in ((1, months[0]), (2, months[1])):
-        qm = F.when(F.col("d_moy") == m, q)
-        aggs += [F.count(F.when(F.col("d_moy") == m, 1)).alias(f"rows{n}"),
-                 int_div(F.sum(qm), F.count(qm)).alias(f"mean{n}"), F.stddev_samp(qm).alias(f"stdev{n}")]
-    per = inv.groupBy("inv_warehouse_sk", "inv_item_sk").agg(*aggs)
-    for n in (1, 2):
-        per = per.withColumn(f"cov{n}", F.when(F.col(f"mean{n}") != 0, F.col(f"stdev{n}") / F.col(f"mean{n}")))
+    per = stock_volatility(inv, ["inv_warehouse_sk", "inv_item_sk"], "d_moy", months)
     kept = per.filter((F.col("rows1") > 0) & (F.col("rows2") > 0) & (F.col("cov1") > 1) & (F.col("cov2") > 1))
     if first_cov is not None:
         kept = kept.filter(F.col("cov1") > first_cov)
