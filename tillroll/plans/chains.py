@@ -12,6 +12,7 @@ from tillroll.operators.channels import CHANNELS, returns, sales, stack_channels
 from tillroll.operators.extremes import rank_extremes, ranked
 from tillroll.operators.mix import channel_mix
 from tillroll.operators.peers import exact
+from tillroll.operators.rebuy import moment_stats, rebuy_totals, summed_moments, weighted_moments
 from tillroll.operators.running import cumulative_crossover
 from tillroll.operators.segments import top_spenders, value_segments
 from tillroll.operators.star import dated
@@ -37,11 +38,8 @@ def _rebuy_chain(t: Tables, store_days, store_keys, later_days, later_keys, cata
     cs = dated(t["catalog_sales"].select("cs_sold_date_sk", "cs_item_sk", "cs_bill_customer_sk", "cs_quantity",
                                          "cs_net_profit"),
                dd, "cs_sold_date_sk", catalog_days, catalog_keys)
-    q = F.col("cs_quantity").cast("decimal(38,0)")
-    cs_agg = (cs.filter(F.col("cs_bill_customer_sk").isNotNull())
-              .groupBy("cs_bill_customer_sk", "cs_item_sk")
-              .agg(F.count(F.lit(1)).alias("n_cs"), F.sum("cs_net_profit").alias("cs_profit"),
-                   F.count(q).alias("cs_q_cnt"), F.sum(q).alias("cs_q_sum"), F.sum(q * q).alias("cs_q_sq")))
+    cs_agg = rebuy_totals(cs, ["cs_bill_customer_sk", "cs_item_sk"], {"cs_profit": F.col("cs_net_profit")},
+                          {"catalog_sales_quantity": F.col("cs_quantity")})
     items = t["item"].select("i_item_sk", "i_item_id", "i_item_desc")
     stores = t["store"].select("s_store_sk", *store_cols)
     chain = (ss.join(sr, (ss.ss_customer_sk == sr.sr_customer_sk) & (ss.ss_item_sk == sr.sr_item_sk)
@@ -52,25 +50,6 @@ def _rebuy_chain(t: Tables, store_days, store_keys, later_days, later_keys, cata
             .join(stores, F.col("ss_store_sk") == stores.s_store_sk))
 
 
-def _weighted_stats(src: str, value, weight) -> list:
-    """Count, sum and sum of squares of ``value`` over triples (each pair weighted)."""
-    v = value.cast("decimal(38,0)")
-    w = weight.cast("decimal(38,0)")
-    return [F.sum(F.when(v.isNotNull(), w)).alias(f"{src}_n"), F.sum(v * w).alias(f"{src}_s"),
-            F.sum(v * v * w).alias(f"{src}_q")]
-
-
-def _finish_stats(df: DataFrame, src: str) -> DataFrame:
-    """Integer mean, sample deviation and variation from count, sum and sum of
-    squares (exact integers; the deviation is NULL for a single value)."""
-    n, s, q = F.col(f"{src}_n"), F.col(f"{src}_s"), F.col(f"{src}_q")
-    var = F.when(n > 1, ((n * q - s * s).cast("double") / (n.cast("double") * (n - 1).cast("double"))))
-    return (df.withColumn(f"{src}count", F.coalesce(n, F.lit(0)).cast("bigint"))
-            .withColumn(f"{src}ave", int_div(s.cast("bigint"), n.cast("bigint")))
-            .withColumn(f"{src}stdev", F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0)))))
-            .withColumn(f"{src}cov", F.when(F.col(f"{src}ave") != 0, F.col(f"{src}stdev") / F.col(f"{src}ave"))))
-
-
 def rebuy_quantity_stats(spark: SparkSession, source: str | Tables, year: int = 2001) -> DataFrame:
     """Items bought in store in the first quarter, returned and bought again by
     catalog by the third: count, integer mean, deviation and variation of the three
@@ -81,12 +60,11 @@ def rebuy_quantity_stats(spark: SparkSession, source: str | Tables, year: int =
     k1, k13 = cal.quarter_keys(year, 1), cal.quarter_keys(year, 1, 3)
     chain = _rebuy_chain(t, q1, k1, q13, k13, q13, k13, ["s_state"])
     grouped = chain.groupBy("i_item_id", "i_item_desc", "s_state").agg(
-        *_weighted_stats("store_sales_quantity", F.col("ss_quantity"), F.col("n_cs")),
-        *_weighted_stats("store_returns_quantity", F.col("sr_return_quantity"), F.col("n_cs")),
-        F.sum("cs_q_cnt").alias("catalog_sales_quantity_n"), F.sum("cs_q_sum").alias("catalog_sales_quantity_s"),
-        F.sum("cs_q_sq").alias("catalog_sales_quantity_q"))
+        *weighted_moments("store_sales_quantity", F.col("ss_quantity"), F.col("n_rebuys")),
+        *weighted_moments("store_returns_quantity", F.col("sr_return_quantity"), F.col("n_rebuys")),
+        *summed_moments("catalog_sales_quantity"))
     for src in ("store_sales_quantity", "store_returns_quantity", "catalog_sales_quantity"):
-        grouped = _finish_stats(grouped, src)
+        grouped = moment_stats(grouped, src, src)
     # The catalog deviation column reports the coefficient of variation.
     grouped = grouped.withColumn("catalog_sales_quantitystdev", F.col("catalog_sales_quantitycov"))
     cols = ["i_item_id string", "i_item_desc string", "s_state string"]
@@ -134,8 +112,8 @@ def rebuy_profit(spark: SparkSession, source: str | Tables, year: int = 2001, mo
     km, kl = cal.month_keys(year, month), cal.month_keys(year, month, last_month - month + 1)
     chain = _rebuy_chain(t, m, km, later, kl, later, kl, ["s_store_id", "s_store_name"])
     df = (chain.groupBy("i_item_id", "i_item_desc", "s_store_id", "s_store_name")
-          .agg(F.sum(F.col("ss_net_profit") * F.col("n_cs")).alias("store_sales_profit"),
-               F.sum(F.col("sr_net_loss") * F.col("n_cs")).alias("store_returns_loss"),
+          .agg(F.sum(F.col("ss_net_profit") * F.col("n_rebuys")).alias("store_sales_profit"),
+               F.sum(F.col("sr_net_loss") * F.col("n_rebuys")).alias("store_returns_loss"),
                F.sum("cs_profit").alias("catalog_sales_profit")))
     df = conform(df, "i_item_id string, i_item_desc string, s_store_id string, s_store_name string, "
                      "store_sales_profit decimal(17,2), store_returns_loss decimal(17,2), catalog_sales_profit decimal(17,2)")
@@ -165,9 +143,9 @@ def rebuy_quantities(spark: SparkSession, source: str | Tables, year: int = 1999
                          cal.month_keys(year, month, last_month - month + 1), cat_years,
                          cal.year_keys(year, year + catalog_years - 1), ["s_store_id", "s_store_name"])
     df = (chain.groupBy("i_item_id", "i_item_desc", "s_store_id", "s_store_name")
-          .agg(F.sum(F.col("ss_quantity") * F.col("n_cs")).alias("store_sales_quantity"),
-               F.sum(F.col("sr_return_quantity") * F.col("n_cs")).alias("store_returns_quantity"),
-               F.sum("cs_q_sum").alias("catalog_sales_quantity")))
+          .agg(F.sum(F.col("ss_quantity") * F.col("n_rebuys")).alias("store_sales_quantity"),
+               F.sum(F.col("sr_return_quantity") * F.col("n_rebuys")).alias("store_returns_quantity"),
+               F.sum("catalog_sales_quantity_s").cast("bigint").alias("catalog_sales_quantity")))
     df = conform(df, "i_item_id string, i_item_desc string, s_store_id string, s_store_name string, "
                      "store_sales_quantity bigint, store_returns_quantity bigint, catalog_sales_quantity bigint")
     return top(df, ["i_item_id", "i_item_desc", "s_store_id", "s_store_name"])
