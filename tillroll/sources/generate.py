@@ -68,9 +68,11 @@ def replicate(df: DataFrame, key: str, copies: int, shift: int) -> DataFrame:
 
 def generate_dataset(spark: SparkSession, source: str | Tables, out: str, scale: int = 2,
                      names: Sequence[str] | None = None, partitions: int | None = None,
-                     decimal_as_double: bool = False, date_as_string: bool = False) -> dict[str, str]:
+                     decimal_as_double: bool = False, date_as_string: bool = False,
+                     fmt: str = "parquet") -> dict[str, str]:
     """Write the chosen tables at ``scale`` times the source's fact volume, one
-    Parquet folder per table under ``out``; returns table → folder."""
+    folder per table under ``out`` in format ``fmt`` (Parquet by default); returns
+    table → folder."""
     if scale < 1:
         raise ValueError("scale must be a whole number >= 1")
     t = tables(spark, source)
@@ -91,7 +93,7 @@ def generate_dataset(spark: SparkSession, source: str | Tables, out: str, scale:
         if partitions:
             df = df.repartition(partitions)
         path = f"{out.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").format(fmt).save(path)
         written[name] = path
     return written
 

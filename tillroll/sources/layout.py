@@ -40,11 +40,22 @@ LAYOUT = {
     "customer_address": ("round_robin", None, None),
 }
 
+# Alternative profiles keep the facts as above and change the dimensions: every
+# dimension replicated and ordered by its key, or replicated without an order.
+_DIMENSION_KEYS = {"store": "s_store_sk", "date_dim": "d_date_sk", "item": "i_item_sk", "shopper": "c_customer_sk",
+                   "customer_address": "ca_address_sk"}
+PROFILES = {
+    "default": LAYOUT,
+    "replicate_ordered": {**LAYOUT, **{n: ("replicate", None, k) for n, k in _DIMENSION_KEYS.items()}},
+    "replicate_unordered": {**LAYOUT, **{n: ("replicate", None, None) for n in _DIMENSION_KEYS}},
+}
+
 _PROP = "tillroll.layout"
 
 
-def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str, buckets: int) -> None:
-    distribution, hash_key, sort_key = LAYOUT[name]
+def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str, buckets: int,
+                   layout: dict = LAYOUT) -> None:
+    distribution, hash_key, sort_key = layout[name]
     if distribution == "hash":
         # Rebalancing on the bucket key groups each bucket's rows, while adaptive
         # execution splits a bucket that holds a hot key over several writers
@@ -75,31 +86,34 @@ def layout_of(spark: SparkSession, table: str) -> tuple[str, str | None, str | N
 
 
 def load_serving_warehouse(spark: SparkSession, source: str | Tables, staging: str = "retail_staging",
-                           serving: str = "retail_serving", buckets: int | None = None, parallel: int = 4) -> DataFrame:
+                           serving: str = "retail_serving", buckets: int | None = None, parallel: int = 4,
+                           profile: str = "default") -> DataFrame:
     """Full refresh: copy every raw table unchanged into staging, then replace each
     serving table from staging with its layout. ``store_sales`` loads first; the
     other tables then load concurrently. Every table is replaced on each run, so a
-    rerun after a stop part-way ends in the same state."""
+    rerun after a stop part-way ends in the same state. ``profile`` picks the
+    dimension layouts (see ``PROFILES``)."""
     t = tables(spark, source)
+    layout = PROFILES[profile]
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {staging}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {serving}")
 
     def load(name: str) -> None:
         t[name].write.mode("overwrite").format("parquet").saveAsTable(f"{staging}.{name}")
-        _write_serving(spark, spark.table(f"{staging}.{name}"), f"{serving}.{name}", name, n)
+        _write_serving(spark, spark.table(f"{staging}.{name}"), f"{serving}.{name}", name, n, layout)
 
     names = list(_schema.TABLES)
     load("store_sales")
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         list(pool.map(load, [x for x in names if x != "store_sales"]))
-    return serving_summary(spark, serving)
+    return serving_summary(spark, serving, layout)
 
 
-def serving_summary(spark: SparkSession, serving: str = "retail_serving") -> DataFrame:
+def serving_summary(spark: SparkSession, serving: str = "retail_serving", layout: dict = LAYOUT) -> DataFrame:
     """One row per serving table: row count and its recorded layout."""
     counts = table_counts({name: spark.table(f"{serving}.{name}") for name in _schema.TABLES})
-    layouts = spark.createDataFrame([(name, *LAYOUT[name]) for name in _schema.TABLES],
+    layouts = spark.createDataFrame([(name, *layout[name]) for name in _schema.TABLES],
                                     "table_name string, distribution string, hash_key string, sort_key string")
     return counts.join(F.broadcast(layouts), "table_name").select(
         "table_name", "row_count", "distribution", "hash_key", "sort_key")
@@ -127,6 +141,22 @@ def warm_replicated_dimensions(spark: SparkSession, source: str | Tables, servin
     return counts.select("table_name", "row_count")
 
 
+def write_partitioned(df: DataFrame, out: str, key: str, drop_null_keys: bool = False) -> None:
+    """Write ``df`` under ``out`` partitioned by ``key``, one file per key value.
+    Rows with a NULL key go to the NULL partition unless dropped. ``out`` must not
+    exist yet, so nothing is overwritten."""
+    if drop_null_keys:
+        df = df.filter(F.col(key).isNotNull())
+    # Hash-partitioning on the key puts each key in one task, hence one file per key.
+    df.repartition(key).write.mode("errorifexists").partitionBy(key).parquet(out)
+
+
+def scan_partitioned(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Typed scan of a partitioned copy of ``table``; the partition column is
+    recovered from the folder names (``key=value``, NULL for the default partition)."""
+    return spark.read.schema(_schema.schema(table)).parquet(path)
+
+
 def partition_store_sales_by_date(spark: SparkSession, source: str | Tables, out: str | None = None,
                                   drop_null_keys: bool = False) -> DataFrame:
     """Write store sales partitioned by sold-date key, one file per partition value,
@@ -134,16 +164,13 @@ def partition_store_sales_by_date(spark: SparkSession, source: str | Tables, out
 
     Each run writes a new folder under ``out`` (default: the session's shared work
     folder), so earlier output is never deleted; the returned frame reads the new
-    one. Rows without a date key go to the NULL partition unless dropped."""
+    one. Rows without a date key go to the NULL partition unless dropped. Reports
+    given the partitioned copy prune partitions from their date filters."""
     t = tables(spark, source)
     root = out or work_path(spark, "store_sales_by_date")
     target = f"{root.rstrip('/')}/run={run_id()}"
-    df = t["store_sales"]
-    if drop_null_keys:
-        df = df.filter(F.col("ss_sold_date_sk").isNotNull())
-    # Hash-partitioning on the key puts each key in one task, hence one file per key.
-    df.repartition("ss_sold_date_sk").write.mode("errorifexists").partitionBy("ss_sold_date_sk").parquet(target)
-    back = spark.read.schema(_schema.schema("store_sales")).parquet(target)
+    write_partitioned(t["store_sales"], target, "ss_sold_date_sk", drop_null_keys)
+    back = scan_partitioned(spark, target, "store_sales")
     return (back.groupBy("ss_sold_date_sk")
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("ss_net_paid").alias("net_paid"))
             .select(F.col("ss_sold_date_sk").cast("bigint"), "row_count", F.col("net_paid").cast("decimal(17,2)")))

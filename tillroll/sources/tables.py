@@ -106,3 +106,8 @@ def tables(spark: SparkSession, source: str | Tables) -> Tables:
     if isinstance(source, Tables):
         return source
     return Tables(spark, root=source)
+
+
+def preview(spark: SparkSession, source: str | Tables, name: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a table, as a quick look after a load or generation."""
+    return tables(spark, source)[name].limit(n)
