@@ -4,12 +4,15 @@ cut rows before the window shuffle."""
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 
 from tillroll.plans import chains, hierarchy, star
 from tillroll.plans.suite import REPORTS
+from tillroll.sources.layout import partition_store_sales_by_date, scan_partitioned
+from tillroll.sources.tables import Tables
 
 # Reports that compare groups with one scalar (a one-row aggregate) or pair two
 # per-center aggregates; their nested-loop joins have a one-row or per-center side.
@@ -45,3 +48,17 @@ def test_calendar_range_and_columns_reach_the_fact_scan(spark, sf001):
 @pytest.mark.parametrize("report", [hierarchy.top_rollup_cells, chains.best_worst_items])
 def test_rank_filters_limit_rows_before_the_window_shuffle(spark, sf001, report):
     assert "WindowGroupLimit" in _plan(report(spark, sf001))
+
+
+def test_calendar_range_prunes_date_partitions(spark, sf001, scratch):
+    out = os.path.join(scratch, "plan_by_date")
+    partition_store_sales_by_date(spark, sf001, out).collect()
+    run_dir = os.path.join(out, [d for d in os.listdir(out) if d.startswith("run=")][0])
+    t = Tables(spark, root=sf001).put("store_sales", scan_partitioned(spark, run_dir, "store_sales"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(star.brand_month_sales(spark, t))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = [line for line in plan.splitlines() if "FileScan" in line and "ss_sold_date_sk" in line][0]
+    assert "PartitionFilters: [isnotnull(ss_sold_date_sk" in scan and "2451850" in scan
