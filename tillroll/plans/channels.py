@@ -102,15 +102,17 @@ CATEGORY_SALES_ALL_CHANNELS_SQL = _GMT_TEMPLATE.format(
 
 
 def _customer_days(t: Tables, first_seq: int, last_seq: int) -> dict[str, DataFrame]:
-    """Per channel, distinct (last name, first name, date) of buyers in a month-sequence range."""
+    """Per channel, the (last name, first name, date) of buyers' lines in a month-sequence range."""
     frames = {}
     shoppers = t["shopper"].select("c_customer_sk", "c_last_name", "c_first_name")
     for ch in CHANNELS:
         lines = dated(sales(t, ch, ["sold_date_sk", "customer_sk"]), t["date_dim"], "sold_date_sk",
                       F.col("d_month_seq").between(first_seq, last_seq), cal.month_seq_keys(first_seq, last_seq),
                       ["d_date"])
+        # No per-channel distinct: the membership aggregation removes repeats
+        # (partially, inside each task) in the same shuffle.
         frames[ch] = (lines.join(shoppers, lines.customer_sk == shoppers.c_customer_sk)
-                      .select("c_last_name", "c_first_name", "d_date").distinct())
+                      .select("c_last_name", "c_first_name", "d_date"))
     return frames
 
 
