@@ -10,7 +10,7 @@ import re
 import pytest
 
 from tillroll.plans import chains, hierarchy, star
-from tillroll.plans.suite import REPORTS
+from tillroll.plans.suite import ALL_REPORTS as REPORTS
 from tillroll.sources.layout import partition_store_sales_by_date, scan_partitioned
 from tillroll.sources.tables import Tables
 

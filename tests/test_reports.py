@@ -11,7 +11,7 @@ import pytest
 
 from compare import check
 from conftest import data_dir, duck_views
-from tillroll.plans.suite import REPORTS
+from tillroll.plans.suite import ALL_REPORTS as REPORTS
 
 
 def _sql_of(name: str):
@@ -54,8 +54,5 @@ def test_sparse_report_on_larger_tables(spark, big_duck, name):
     check(REPORTS[name](spark, data_dir("sf0.1")), big_duck, _sql_of(name), min_rows=1)
 
 
-@pytest.mark.parametrize("name", sorted(set(REPORTS) - set(WITH_SQL)))
-def test_report_without_sql_runs(spark, sf001, name):
-    df = REPORTS[name](spark, sf001)
-    assert df.columns == list(dict.fromkeys(df.columns))
-    df.collect()
+def test_every_report_has_a_statement():
+    assert set(WITH_SQL) == set(REPORTS)

@@ -368,3 +368,38 @@ SELECT count(*) AS total, count(ss_sold_date_sk) AS not_null_total,
        max(ss_hdemo_sk), max(ss_addr_sk), max(ss_store_sk), max(ss_promo_sk)
 FROM store_sales
 """
+
+
+# Date key and item key of each fact table.
+FACT_KEYS = {
+    "store_sales": ("ss_sold_date_sk", "ss_item_sk"),
+    "store_returns": ("sr_returned_date_sk", "sr_item_sk"),
+    "catalog_sales": ("cs_sold_date_sk", "cs_item_sk"),
+    "catalog_returns": ("cr_returned_date_sk", "cr_item_sk"),
+    "web_sales": ("ws_sold_date_sk", "ws_item_sk"),
+    "web_returns": ("wr_returned_date_sk", "wr_item_sk"),
+    "inventory": ("inv_date_sk", "inv_item_sk"),
+}
+
+
+def fact_key_profiles(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """The key profile of every fact table in one job: rows, rows with a date key,
+    first and last date key, and the number of distinct items."""
+    t = tables(spark, source)
+    parts = []
+    for name, (date_key, item_key) in FACT_KEYS.items():
+        parts.append(t[name].agg(
+            F.count(F.lit(1)).alias("row_count"), F.count(date_key).alias("dated_rows"),
+            F.min(date_key).alias("first_date_sk"), F.max(date_key).alias("last_date_sk"),
+            F.count_distinct(item_key).alias("items")).select(F.lit(name).alias("table_name"), "*"))
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    return conform(df, "table_name string, row_count bigint, dated_rows bigint, first_date_sk bigint, "
+                       "last_date_sk bigint, items bigint")
+
+
+FACT_KEY_PROFILES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count({d}) AS dated_rows, min({d}) AS first_date_sk, "
+    f"max({d}) AS last_date_sk, count(DISTINCT {i}) AS items FROM {name}"
+    for name, (d, i) in FACT_KEYS.items())

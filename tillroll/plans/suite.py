@@ -71,6 +71,10 @@ REPORTS: dict[str, Report] = {
     ]
 }
 
+# Further reports, outside the standard suite.
+ADDED: dict[str, Report] = {f.__name__: f for f in [star.fact_key_profiles]}
+ALL_REPORTS: dict[str, Report] = {**REPORTS, **ADDED}
+
 
 def suite_source(spark: SparkSession, source: str, target: str) -> Tables:
     """Tables for a suite run: external tables over the files, or the serving tables."""
