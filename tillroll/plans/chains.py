@@ -518,9 +518,14 @@ def best_worst_items(spark: SparkSession, source: str | Tables, store_sk: int =
     paired by rank (ties multiply or leave ranks unpaired)."""
     t = tables(spark, source)
     lines = t["store_sales"].filter(F.col("ss_store_sk") == store_sk).select("ss_item_sk", "ss_addr_sk", "ss_net_profit")
-    baseline = lines.filter(F.col("ss_addr_sk").isNull()).agg(F.avg("ss_net_profit").alias("baseline"))
-    means = (lines.groupBy("ss_item_sk").agg(F.avg("ss_net_profit").alias("rank_col"))
-             .crossJoin(F.broadcast(baseline)).filter(F.col("rank_col") > exact(factor) * F.col("baseline")))
+    # One pass: each item's mean profit, and its share of the no-address lines from
+    # which the baseline mean is summed.
+    no_addr = F.when(F.col("ss_addr_sk").isNull(), F.col("ss_net_profit"))
+    per_item = lines.groupBy("ss_item_sk").agg(F.avg("ss_net_profit").alias("rank_col"),
+                                               F.sum(no_addr).alias("_base_sum"), F.count(no_addr).alias("_base_cnt"))
+    baseline = per_item.agg((F.sum("_base_sum") / F.sum("_base_cnt")).alias("baseline"))
+    means = (per_item.crossJoin(F.broadcast(baseline))
+             .filter(F.col("rank_col") > exact(factor) * F.col("baseline")).drop("_base_sum", "_base_cnt"))
     pairs = rank_extremes(means, "ss_item_sk", "rank_col", keep)
     items = t["item"].select("i_item_sk", "i_product_name")
     low = items.select(F.col("i_item_sk").alias("low_sk"), F.col("i_product_name").alias("best_performing"))
