@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import channels, chains, star
 from tillroll.plans.suite import REPORTS, run_suite
+from tillroll.session import CO_PARTITIONED_JOINS
 from tillroll.sources import schema as _schema
 from tillroll.sources.generate import generate_retail_dataset
 from tillroll.sources.layout import load_serving_warehouse, partition_store_sales_by_date, warm_replicated_dimensions
@@ -53,11 +54,15 @@ def test_bucketed_fact_join_needs_no_shuffle_of_either_side(spark, sf001):
     load_serving_warehouse(spark, sf001)
     ss, sr = spark.table("retail_serving.store_sales"), spark.table("retail_serving.store_returns")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in CO_PARTITIONED_JOINS.items():
+        spark.conf.set(key, value)
     try:
         joined = ss.join(sr, (ss.ss_item_sk == sr.sr_item_sk) & (ss.ss_ticket_number == sr.sr_ticket_number))
         plan = joined._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for key in CO_PARTITIONED_JOINS:
+            spark.conf.unset(key)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 

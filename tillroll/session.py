@@ -17,10 +17,14 @@ REPORT_OPTIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Bucketed facts hash on item; joins on (ticket, item) may reuse that layout.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
+# Loaded facts are bucketed on the item key. Joins on (ticket or order, item) can
+# reuse that layout without a shuffle when this option is set, but then a hot item
+# is joined by the single task of its bucket, where adaptive execution cannot
+# split it. It is therefore left to the caller: enable it where no item is hot.
+CO_PARTITIONED_JOINS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the report options that the session leaves unset."""
