@@ -115,3 +115,18 @@ def test_suite_runs_every_report_and_logs_each_run(spark, sf001, scratch):
     res = run_suite(spark, sf001, "files", {**picked, "a_broken_report": broken}, log_dir).collect()
     assert [(r.label, r.success, r.row_count) for r in res][0] == ("a_broken_report", False, None)
     assert all(r.success for r in res[1:]) and isinstance(res[0].started_at, dt.datetime)
+
+
+def test_grown_dataset_is_the_same_for_any_partition_count(spark, scratch):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    bags = []
+    for n in (2, 5):
+        out = generate_retail_dataset(spark, small, scale=2, out=os.path.join(scratch, f"grown_{n}"),
+                                      names=["web_sales", "inventory"], partitions=n).collect()
+        paths = {r.table_name: r.path for r in out}
+        bags.append({name: _bag(spark.read.parquet(p)) for name, p in paths.items()})
+    assert bags[0] == bags[1]
+    inv = spark.read.parquet([r for r in out if r.table_name == "inventory"][0].path)
+    assert inv.groupBy("inv_date_sk", "inv_item_sk", "inv_warehouse_sk").count().filter("count > 1").count() == (
+        Tables(spark, root=small)["inventory"].groupBy("inv_date_sk", "inv_item_sk", "inv_warehouse_sk").count()
+        .filter("count > 1").count())
