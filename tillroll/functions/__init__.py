@@ -1,0 +1 @@
+"""Column helpers: calendar keys, integer arithmetic, output typing, ordering."""

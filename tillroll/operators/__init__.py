@@ -1,0 +1 @@
+"""Reusable DataFrame operators the reports are built from."""

@@ -1,0 +1 @@
+"""The reports, grouped by family, and the report suite."""

@@ -1,0 +1 @@
+"""Table schemas, typed access, views, serving layouts and dataset growth."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over growing run logs."""
