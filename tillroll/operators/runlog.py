@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tillroll.functions.arith import conform, dratio
 
@@ -24,11 +25,19 @@ RUN_LOG_DDL = ("run bigint, target string, user bigint, label string, started_at
 PERCENTILE_ACCURACY = 10000
 
 
+def _epoch_seconds(df: DataFrame, col: str):
+    """Seconds since 1970 of a timestamp column, independent of the session time
+    zone (wall-clock timestamps are measured from a wall-clock epoch)."""
+    if isinstance(df.schema[col].dataType, TimestampNTZType):
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{col}`)") / 1e6
+    return F.unix_micros(F.col(col)) / 1e6
+
+
 def latency_summary(log: DataFrame, total_label: str = "TOTAL") -> DataFrame:
     """Per label and overall: count, mean, median and tail percentiles, min, max,
     population deviation, error rate, throughput (samples per second of wall time
     from the first start to the last finish) and mean bytes."""
-    start_s = F.unix_micros(F.col("started_at").cast("timestamp")) / 1e6
+    start_s = _epoch_seconds(log, "started_at")
     end_s = start_s + F.col("elapsed_ms") / 1000.0
     pct = F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.95, 0.99], PERCENTILE_ACCURACY)
     rolled = log.rollup("label").agg(
