@@ -95,3 +95,15 @@ def test_buying_potential_and_dependants_per_vehicle(spark, calendar):
                                                 "hd_demo_sk bigint, hd_buy_potential string, hd_dep_count int, "
                                                 "hd_vehicle_count int"))
     assert [r.ss_ticket_number for r in baskets.large_baskets(spark, t).collect()] == [10]
+
+
+def test_buying_potential_compares_case_exactly(spark, calendar):
+    # 'Unknown' is not 'unknown': no household matches, so no ticket is kept.
+    store = [{"s_store_sk": 1, "s_store_id": "S1"}]
+    shopper = [{"c_customer_sk": 1, "c_customer_id": "C1", "c_last_name": "L"}]
+    ss = [{"ss_sold_date_sk": julian("2000-03-02"), "ss_store_sk": 1, "ss_customer_sk": 1, "ss_hdemo_sk": 1,
+           "ss_ticket_number": 10, "ss_item_sk": i} for i in range(16)]
+    t = made_tables(spark, calendar, store=store, shopper=shopper, store_sales=ss)
+    t = _with(spark, t, household_demographics=([(1, "Unknown", 5, 2)], "hd_demo_sk bigint, hd_buy_potential string, "
+                                                                         "hd_dep_count int, hd_vehicle_count int"))
+    assert baskets.large_baskets(spark, t).count() == 0

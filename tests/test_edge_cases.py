@@ -163,3 +163,13 @@ def test_rank_within_parent_ranks_subtotals_together(spark, calendar):
     got = [(r.lochierarchy, r.i_category, r.i_class, r.rank_within_parent) for r in rows]
     assert got == [(2, None, None, 1), (1, "B", None, 1), (1, "A", None, 2),
                    (0, "A", "x", 1), (0, "A", "y", 2), (0, "B", "z", 1)]
+
+
+def test_missing_store_id_keeps_the_channel_prefix(spark, calendar):
+    # A store row without a business id still labels its ledger row.
+    store = [{"s_store_sk": 1, "s_store_id": None}]
+    ss = [{"ss_sold_date_sk": julian("2000-08-25"), "ss_item_sk": 1, "ss_ticket_number": 1, "ss_store_sk": 1,
+           "ss_ext_sales_price": 5, "ss_net_profit": 1}]
+    t = made_tables(spark, calendar, store=store, store_sales=ss)
+    ids = {r.id for r in ledgers.channel_pnl_ledger(spark, t).filter("channel = 'store channel'").collect()}
+    assert ids == {"store", None}

@@ -41,13 +41,13 @@ def channel_pnl_ledger(spark: SparkSession, source: str | Tables, start: str = "
     store = outlet_ledger(sold("store_sales", "ss", "ss_store_sk"),
                            returned(t["store_returns"], "sr", "sr_store_sk", "sr_return_amt"), "outlet")
     store = store.join(stores, store.outlet == stores.s_store_sk).select(
-        F.lit("store channel").alias("channel"), F.concat(F.lit("store"), F.col("s_store_id")).alias("id"),
+        F.lit("store channel").alias("channel"), F.concat_ws("", F.lit("store"), F.col("s_store_id")).alias("id"),
         "sales", "returns", "profit")
     catalog = outlet_ledger(sold("catalog_sales", "cs", "cs_catalog_page_sk"),
                              returned(t["catalog_returns"], "cr", "cr_catalog_page_sk", "cr_return_amount"), "outlet")
     catalog = catalog.filter(F.col("outlet").isNotNull()).select(
         F.lit("catalog channel").alias("channel"),
-        F.concat(F.lit("catalog_page"), F.col("outlet").cast("string")).alias("id"), "sales", "returns", "profit")
+        F.concat_ws("", F.lit("catalog_page"), F.col("outlet").cast("string")).alias("id"), "sales", "returns", "profit")
     web_sales_sites = t["web_sales"].select("ws_order_number", "ws_item_sk", "ws_web_site_sk")
     web_returns = t["web_returns"].select("wr_returned_date_sk", "wr_order_number", "wr_item_sk", "wr_return_amt",
                                           "wr_net_loss")
@@ -59,7 +59,7 @@ def channel_pnl_ledger(spark: SparkSession, source: str | Tables, start: str = "
     web = outlet_ledger(sold("web_sales", "ws", "ws_web_site_sk"), web_returns, "outlet")
     web = web.filter(F.col("outlet").isNotNull()).select(
         F.lit("web channel").alias("channel"),
-        F.concat(F.lit("web_site"), F.col("outlet").cast("string")).alias("id"), "sales", "returns", "profit")
+        F.concat_ws("", F.lit("web_site"), F.col("outlet").cast("string")).alias("id"), "sales", "returns", "profit")
     outlets = store.unionByName(catalog).unionByName(web)
     return top(conform(pnl_rollup(outlets), _LEDGER_DDL), ["channel", "id"])
 
