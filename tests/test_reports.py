@@ -56,3 +56,11 @@ def test_sparse_report_on_larger_tables(spark, big_duck, name):
 
 def test_every_report_has_a_statement():
     assert set(WITH_SQL) == set(REPORTS)
+
+
+def test_resales_with_parameters_that_select_rows(spark, big_duck):
+    from tillroll.plans.operations import resales_sql, returned_item_resales_yoy
+
+    colors = ("pale", "slate", "antique", "chiffon", "almond", "beige", "aquamarine", "deep")
+    df = returned_item_resales_yoy(spark, data_dir("sf0.1"), year=2000, colors=colors, price=0)
+    check(df, big_duck, resales_sql(colors, 0, 2000), min_rows=1)
