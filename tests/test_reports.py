@@ -11,6 +11,8 @@ import pytest
 
 from compare import check
 from conftest import data_dir, duck_views
+from tillroll.plans import chains
+from tillroll.plans.operations import resales_sql, returned_item_resales_yoy
 from tillroll.plans.suite import ALL_REPORTS as REPORTS
 
 
@@ -59,8 +61,17 @@ def test_every_report_has_a_statement():
 
 
 def test_resales_with_parameters_that_select_rows(spark, big_duck):
-    from tillroll.plans.operations import resales_sql, returned_item_resales_yoy
-
     colors = ("pale", "slate", "antique", "chiffon", "almond", "beige", "aquamarine", "deep")
     df = returned_item_resales_yoy(spark, data_dir("sf0.1"), year=2000, colors=colors, price=0)
     check(df, big_duck, resales_sql(colors, 0, 2000), min_rows=1)
+
+
+def test_balanced_items_with_parameters_that_select_rows(spark, big_duck):
+    df = chains.balanced_channel_items(spark, data_dir("sf0.1"), week_of="1999-12-13", band=(0.1, 10.0))
+    check(df, big_duck, chains.balanced_sql("1999-12-13", (0.1, 10.0)), min_rows=10)
+
+
+def test_return_mix_with_dates_that_select_rows(spark, big_duck):
+    days = ("2000-12-04", "2001-12-03", "2001-12-17", "2000-12-18", "2001-12-10")
+    check(chains.return_mix_by_channel(spark, data_dir("sf0.1"), days=days), big_duck, chains.return_mix_sql(days),
+          min_rows=1)
