@@ -75,3 +75,13 @@ def test_return_mix_with_dates_that_select_rows(spark, big_duck):
     days = ("2000-12-04", "2001-12-03", "2001-12-17", "2000-12-18", "2001-12-10")
     check(chains.return_mix_by_channel(spark, data_dir("sf0.1"), days=days), big_duck, chains.return_mix_sql(days),
           min_rows=1)
+
+
+def test_best_customers_with_a_lower_spend_fraction(spark, big_duck):
+    df = chains.best_customer_frequent_detail(spark, data_dir("sf0.1"), fraction=0.05)
+    check(df, big_duck, chains.best_customer_sql(0.05, detail=True), min_rows=2)
+
+
+def test_revenue_segments_for_a_cohort_with_store_revenue(spark, big_duck):
+    df = chains.revenue_segments(spark, data_dir("sf0.1"), category="Music", klass="country", year=1999, month=11)
+    check(df, big_duck, chains.revenue_segments_sql("Music", "country", 1999, 11), min_rows=1)
