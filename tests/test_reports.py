@@ -41,9 +41,9 @@ def test_report_matches_sql_on_odd_rows(spark, odd_duck, name):
     check(REPORTS[name](spark, ODD), odd_duck, _sql_of(name))
 
 
-# Reports whose result is empty on the sf0.01 tables, checked on larger ones.
-SPARSE = ["catalog_growth_leaders", "web_growth_leaders_list", "web_growth_leaders_paid", "county_quarter_growth",
-          "premium_buyers_by_state", "high_returners_web", "mealtime_brand_sales"]
+# Reports whose result is empty on the sf0.01 tables must have rows on larger ones.
+SPARSE = {"catalog_growth_leaders", "web_growth_leaders_list", "web_growth_leaders_paid", "county_quarter_growth",
+          "premium_buyers_by_state", "high_returners_web", "mealtime_brand_sales"}
 
 
 @pytest.fixture(scope="module")
@@ -51,9 +51,9 @@ def big_duck():
     return duck_views(data_dir("sf0.1"))
 
 
-@pytest.mark.parametrize("name", SPARSE)
-def test_sparse_report_on_larger_tables(spark, big_duck, name):
-    check(REPORTS[name](spark, data_dir("sf0.1")), big_duck, _sql_of(name), min_rows=1)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_report_matches_sql_on_larger_tables(spark, big_duck, name):
+    check(REPORTS[name](spark, data_dir("sf0.1")), big_duck, _sql_of(name), min_rows=1 if name in SPARSE else 0)
 
 
 def test_every_report_has_a_statement():
