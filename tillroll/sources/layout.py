@@ -54,7 +54,7 @@ _PROP = "tillroll.layout"
 
 
 def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str, buckets: int,
-                   layout: dict = LAYOUT) -> None:
+                   layout: dict = LAYOUT, path: str | None = None) -> None:
     distribution, hash_key, sort_key = layout[name]
     if distribution == "hash":
         # Rebalancing on the bucket key groups each bucket's rows, while adaptive
@@ -71,6 +71,8 @@ def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str
         writer = df.write.mode("overwrite").format("parquet")
     else:
         writer = staged.repartition(buckets).write.mode("overwrite").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
     writer.saveAsTable(table)
     value = ",".join([distribution, hash_key or "", sort_key or ""])
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PROP}' = '{value}')")
@@ -98,10 +100,17 @@ def load_serving_warehouse(spark: SparkSession, source: str | Tables, staging: s
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {staging}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {serving}")
+    # Each load writes its files under a new folder of the shared work area and
+    # points the catalog tables there; replacing a table drops only its catalog
+    # entry, never files of an earlier load, and a load never collides with
+    # files left behind by a stopped one.
+    root = work_path(spark, "warehouse", f"run={run_id()}")
 
     def load(name: str) -> None:
-        t[name].write.mode("overwrite").format("parquet").saveAsTable(f"{staging}.{name}")
-        _write_serving(spark, spark.table(f"{staging}.{name}"), f"{serving}.{name}", name, n, layout)
+        (t[name].write.mode("overwrite").format("parquet").option("path", f"{root}/{staging}/{name}")
+         .saveAsTable(f"{staging}.{name}"))
+        _write_serving(spark, spark.table(f"{staging}.{name}"), f"{serving}.{name}", name, n, layout,
+                       f"{root}/{serving}/{name}")
 
     names = list(_schema.TABLES)
     load("store_sales")
