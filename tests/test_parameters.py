@@ -1,0 +1,45 @@
+"""Reports run with parameters other than their defaults answer like their
+statements with the same literals changed."""
+
+from __future__ import annotations
+
+import importlib
+
+import pytest
+
+from compare import check
+from conftest import data_dir, duck_views
+from tillroll.plans.suite import REPORTS
+
+# (report, parameters, literal replacements in its statement)
+CASES = [
+    ("brand_sales_by_year", {"manufacturer_id": 436, "month": 12}, [("i_manufact_id = 128", "i_manufact_id = 436"),
+                                                                     ("d_moy = 11", "d_moy = 12")]),
+    ("category_month_sales", {"manager_id": 7, "year": 1999}, [("i_manager_id = 1", "i_manager_id = 7"),
+                                                               ("d_year = 2000", "d_year = 1999")]),
+    ("high_returners_by_store", {"year": 1999, "state": "TX", "factor": 1.5},
+     [("d_year = 2000", "d_year = 1999"), ("s_state = 'TN'", "s_state = 'TX'"), ("* 1.2", "* 1.5")]),
+    ("slow_items_by_store", {"first_seq": 1200, "last_seq": 1211, "fraction": 0.3},
+     [("BETWEEN 1176 AND 1187", "BETWEEN 1200 AND 1211"), ("0.1 * sb.ave", "0.3 * sb.ave")]),
+    ("web_growth_leaders_paid", {"year": 2000}, [("(2001, 2002)", "(2000, 2001)"), ("= 2001", "= 2000"),
+                                                 ("= 2002", "= 2001")]),
+    ("profit_geo_hierarchy", {"first_seq": 1188, "last_seq": 1199}, [("BETWEEN 1200 AND 1211", "BETWEEN 1188 AND 1199")]),
+    ("store_weekday_sales", {"year": 1999}, [("d_year = 2000", "d_year = 1999")]),
+    ("ship_lag_buckets_web", {"first_seq": 1212, "last_seq": 1223}, [("BETWEEN 1200 AND 1211", "BETWEEN 1212 AND 1223")]),
+    ("excess_discount_catalog", {"manufacturer_id": 269}, [("i_manufact_id = 977", "i_manufact_id = 269")]),
+]
+
+
+@pytest.fixture(scope="module")
+def big_duck():
+    return duck_views(data_dir("sf0.1"))
+
+
+@pytest.mark.parametrize("name,params,swaps", CASES, ids=[c[0] for c in CASES])
+def test_report_follows_its_parameters(spark, big_duck, name, params, swaps):
+    module = importlib.import_module(REPORTS[name].__module__)
+    sql = getattr(module, name.upper() + "_SQL")
+    for old, new in swaps:
+        assert old in sql
+        sql = sql.replace(old, new)
+    check(REPORTS[name](spark, data_dir("sf0.1"), **params), big_duck, sql, min_rows=1)
