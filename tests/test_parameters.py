@@ -27,6 +27,15 @@ CASES = [
     ("store_weekday_sales", {"year": 1999}, [("d_year = 2000", "d_year = 1999")]),
     ("ship_lag_buckets_web", {"first_seq": 1212, "last_seq": 1223}, [("BETWEEN 1200 AND 1211", "BETWEEN 1212 AND 1223")]),
     ("excess_discount_catalog", {"manufacturer_id": 269}, [("i_manufact_id = 977", "i_manufact_id = 269")]),
+    ("return_lag_buckets", {"year": 2000, "month": 9}, [("d2.d_year = 2001 AND d2.d_moy = 8",
+                                                         "d2.d_year = 2000 AND d2.d_moy = 9")]),
+    ("inventory_before_after", {"pivot": "2001-03-15"}, [("DATE '2000-03-11'", "DATE '2001-03-15'")]),
+    ("class_revenue_share_web", {"start": "2000-02-22"}, [("DATE '1999-02-22'", "DATE '2000-02-22'")]),
+    ("top_rollup_cells", {"first_seq": 1212, "last_seq": 1223}, [("BETWEEN 1200 AND 1211", "BETWEEN 1212 AND 1223")]),
+    ("monthly_outliers_store", {"year": 2000},
+     [("(d_year = 1999 OR (d_year = 1998 AND d_moy = 12) OR (d_year = 2000 AND d_moy = 1))",
+       "(d_year = 2000 OR (d_year = 1999 AND d_moy = 12) OR (d_year = 2001 AND d_moy = 1))"),
+      ("WHERE d_year = 1999 AND", "WHERE d_year = 2000 AND")]),
 ]
 
 
