@@ -36,6 +36,17 @@ CASES = [
      [("(d_year = 1999 OR (d_year = 1998 AND d_moy = 12) OR (d_year = 2000 AND d_moy = 1))",
        "(d_year = 2000 OR (d_year = 1999 AND d_moy = 12) OR (d_year = 2001 AND d_moy = 1))"),
       ("WHERE d_year = 1999 AND", "WHERE d_year = 2000 AND")]),
+    ("manufacturer_sales_all_channels", {"category": "Books", "year": 2000, "month": 12},
+     [("i_category IN ('Electronics')", "i_category IN ('Books')"),
+      ("d_year = 1998 AND d_moy = 5", "d_year = 2000 AND d_moy = 12")]),
+    ("declining_net_sales", {"category": "Music", "year": 2001},
+     [("i_category = 'Books'", "i_category = 'Music'"),
+      ("curr_yr.d_year = 2002 AND prev_yr.d_year = 2001", "curr_yr.d_year = 2001 AND prev_yr.d_year = 2000")]),
+    ("store_catalog_overlap", {"first_seq": 1212, "last_seq": 1223}, [("BETWEEN 1200 AND 1211", "BETWEEN 1212 AND 1223")]),
+    ("split_orders_kept_web", {"start": "2000-02-01", "state": "TX"},
+     [("DATE '1999-02-01'", "DATE '2000-02-01'"), ("ca_state = 'IL'", "ca_state = 'TX'")]),
+    ("cumulative_web_over_store", {"first_seq": 1212, "last_seq": 1223},
+     [("BETWEEN 1200 AND 1211", "BETWEEN 1212 AND 1223")]),
 ]
 
 
