@@ -47,6 +47,12 @@ CASES = [
      [("DATE '1999-02-01'", "DATE '2000-02-01'"), ("ca_state = 'IL'", "ca_state = 'TX'")]),
     ("cumulative_web_over_store", {"first_seq": 1212, "last_seq": 1223},
      [("BETWEEN 1200 AND 1211", "BETWEEN 1212 AND 1223")]),
+    ("gross_margin_hierarchy", {"year": 2000, "state": "CA"}, [("d1.d_year = 2001", "d1.d_year = 2000"),
+                                                               ("s_state = 'TN'", "s_state = 'CA'")]),
+    ("quarterly_outliers_maker", {"first_seq": 1212, "last_seq": 1223},
+     [("BETWEEN 1200 AND 1211", "BETWEEN 1212 AND 1223")]),
+    ("catalog_sales_by_zip", {"year": 2000, "quarter": 3}, [("d_qoy = 2 AND d_year = 2001", "d_qoy = 3 AND d_year = 2000")]),
+    ("net_sales_before_after", {"pivot": "2001-06-11"}, [("DATE '2000-03-11'", "DATE '2001-06-11'")]),
 ]
 
 
