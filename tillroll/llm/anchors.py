@@ -84,6 +84,7 @@ def index_blocks(texts: DataFrame, blocks: Callable[[list[dict]], np.ndarray], m
                 held, n = [], 0
         if n:
             yield from sliced()
+        rows.release_memory()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, index = None, None

@@ -8,6 +8,8 @@ id sorts before every other id, and a missing text counts as empty.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import tempfile
 import zipfile
 from collections.abc import Iterator
@@ -91,7 +93,13 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def batched(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[list[dict]]:
+def release_memory() -> None:
+    """Give freed memory back to the system, so Python workers that wait for tasks stay small."""
+    if sys.platform == "linux":
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
+def batched(batches: Iterator[pa.RecordBatch], size: int = 1 << 19) -> Iterator[list[dict]]:
     """Rows as dictionaries, in lists that hold about ``size`` bytes of text (one row at least)."""
     held, total = [], 0
     for batch in batches:
@@ -113,8 +121,10 @@ def grouped(batches: Iterator[pa.RecordBatch], key: str, size: int) -> Iterator[
             if total >= size and row[key] != last:
                 yield held
                 held, total = [], 0
+                release_memory()
             last = row[key]
             held.append(row)
             total += len(row["payload"] or b"") + 16
     if held:
         yield held
+    release_memory()

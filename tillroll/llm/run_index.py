@@ -75,12 +75,25 @@ class RunIndex:
         jump[by_letter] = np.cumsum(sizes[by_letter]) - sizes[by_letter]
         samples = np.minimum.reduceat(order, starts)
         strings = np.cumsum(differs[starts]) - 1
-        self.starts, self.jump = starts, jump
+        self.starts, self.jump, self.next = starts, jump, np.append(starts[1:], len(text))
+        self.landing = np.empty(len(starts), np.int64)  # the run that a run's first row jumps into
+        self.landing[by_letter] = np.searchsorted(starts, jump[by_letter], "right") - 1
         self.earliest = np.minimum.reduceat(samples, np.flatnonzero(differs[starts]))[strings]
         rows = np.empty(len(text), np.int64)
         rows[order] = np.arange(len(text))
         self.last_rows, self.lengths = rows[self.ends], lengths
 
+    def _run_of(self, row: np.ndarray, run: np.ndarray) -> np.ndarray:
+        """The run of each row, from a run at or a little before it."""
+        behind = np.flatnonzero(row >= self.next[run])
+        for _ in range(8):
+            if not len(behind):
+                return run
+            run[behind] += 1
+            behind = behind[row[behind] >= self.next[run[behind]]]
+        run[behind] = np.searchsorted(self.starts, row[behind], "right") - 1
+        return run
+
     def statistics(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Stream all parts backwards through the index together.
 
@@ -93,7 +106,7 @@ class RunIndex:
             going = self.lengths[part] >= matched
             part, row, run = part[going], row[going], run[going]
             row = self.jump[run] + row - self.starts[run]  # one letter further back
-            run = np.searchsorted(self.starts, row, "right") - 1
+            run = self._run_of(row, self.landing[run])
             yield matched, part, self.earliest[run]
 
     def repeated(self) -> tuple[np.ndarray, np.ndarray]:

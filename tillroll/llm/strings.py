@@ -15,7 +15,7 @@ BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, so they have inverses m
 VALUES = [np.random.default_rng(seed).integers(1, 2**63, 256, dtype=np.uint64) for seed in (11, 12)]
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=4)
 def _powers(size: int, base: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
@@ -23,7 +23,7 @@ def _powers(size: int, base: int) -> np.ndarray:
 
 
 def powers(n: int, kind: int, inverse: bool = False) -> np.ndarray:
-    size = 1 << max(16, int(n).bit_length())
+    size = 1 << max(20, int(n).bit_length())
     return _powers(size, pow(BASES[kind], -1, 2**64) if inverse else BASES[kind])[:n]
 
 

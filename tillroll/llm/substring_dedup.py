@@ -23,7 +23,7 @@ BLANK = re.compile(rb"[ \t-\r]")
 WINDOW = np.dtype([("a", "<u8"), ("b", "<u4"), ("id", "<i8"), ("fp", "<i8"), ("at", "<i4")])
 
 #: Candidate windows a task gathers before it combines and sends them.
-GATHER = 1 << 20
+GATHER = 1 << 19
 
 
 def sections(text: bytes, overlap: int, size: int = 1 << 21) -> Iterator[tuple[int, list[bytes]]]:
@@ -84,8 +84,11 @@ def repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id",
             if n >= GATHER:
                 yield send(np.concatenate(gathered))
                 gathered, n = [], 0
+                rows.release_memory()
         if n:
             yield send(np.concatenate(gathered))
+        del gathered
+        rows.release_memory()
 
     def send(windows: np.ndarray) -> pa.RecordBatch:
         # A passage that very many documents share leaves each task once.
@@ -99,7 +102,7 @@ def repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id",
         _, later = earliest(np.frombuffer(b"".join(payloads), WINDOW))
         return anchors.marks(later["id"], later["fp"], later["at"])
 
-    return anchors.search(texts, probe, solve, 1 << 25)
+    return anchors.search(texts, probe, solve, 1 << 23)
 
 
 def earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

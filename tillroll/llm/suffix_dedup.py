@@ -25,7 +25,7 @@ SEED_WIDTH = 16
 PART = np.dtype([("id", "<i8"), ("fp", "<i8"), ("at", "<i4"), ("size", "<i4")])
 
 #: Bytes of parts a task gathers before it combines and sends them.
-GATHER = 1 << 25
+GATHER = 1 << 23
 
 
 def sections(held: list[dict], width: int, size: int = 1 << 21) -> tuple[list[tuple[dict, int, int]], bytes]:
@@ -106,14 +106,17 @@ def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id",
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, n = [], 0
-        for held in rows.batched(batches):
+        for held in rows.batched(batches, 1 << 18):
             gathered.append(candidates(held))
             n += int(gathered[-1][0]["size"].sum())
             if n >= GATHER:
                 yield send(gathered)
                 gathered, n = [], 0
+                rows.release_memory()
         if n:
             yield send(gathered)
+        del gathered
+        rows.release_memory()
 
     def send(gathered) -> pa.RecordBatch:
         # A string that very many documents share leaves each task once.
@@ -139,7 +142,7 @@ def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id",
         return anchors.marks(*(np.concatenate([inner[c], copies[c]]) for c in rows.KEY), np.concatenate([inner["at"] + offset, copies["at"]]),
                              np.concatenate([np.ones(len(inner), np.int64), copies["size"] - width + 1]))
 
-    return anchors.search(texts, probe, solve, 1 << 21)
+    return anchors.search(texts, probe, solve, 1 << 19)
 
 
 def packed(where: np.ndarray, strings: list[bytes]) -> bytes:
@@ -155,15 +158,12 @@ def unpacked(payload: bytes) -> tuple[np.ndarray, list[bytes]]:
 
 def earliest(where: np.ndarray, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Of equal strings the index of the first in order of place, the indexes of the later ones, and the distinct strings."""
-    order = np.lexsort((where["at"], where["fp"], where["id"])).tolist()
-    first: dict[bytes, int] = {}
-    later = []
-    for k in order:
-        known = first.setdefault(strings[k], k)
-        # Repeated rows hold the same string at the same place; that place isn't later than itself.
-        if known != k and where[known] != where[k]:
-            later.append(k)
-    return np.fromiter(first.values(), np.int64, len(first)), np.array(later, np.int64), list(first)
+    order = np.lexsort((where["at"], where["fp"], where["id"]))
+    known: dict[bytes, int] = {}
+    first = np.fromiter((known.setdefault(strings[k], k) for k in order.tolist()), np.int64, len(order))
+    # Repeated rows hold the same string at the same place; that place isn't later than itself.
+    later = np.any([where[c][first] != where[c][order] for c in ("id", "fp", "at")], axis=0)
+    return np.fromiter(known.values(), np.int64, len(known)), order[later], list(known)
 
 
 def without_repeats(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True, **options) -> DataFrame:
