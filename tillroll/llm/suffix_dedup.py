@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import anchors, rows
 from tillroll.llm.run_index import RunIndex
-from tillroll.llm.strings import Buffer
+from tillroll.llm.strings import Buffer, mix
 
 #: Bytes under the hash that a part is chosen by.
 SEED_WIDTH = 16
@@ -102,7 +102,8 @@ def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id",
             out[name] = np.array([r[name] for r, _, _ in parts], np.int64)[of]
         out["at"], out["size"] = begin - first[of] + np.array([x for _, x, _ in parts], np.int64)[of], end - begin
         data = buffer.data.tobytes()
-        return out, (seed[chosen[a]] >> np.uint64(64 - bits)).astype(np.int64), [data[x:y] for x, y in zip(begin.tolist(), end.tolist())]
+        # Smallest hashes are small; mixed again they spread evenly over the shards.
+        return out, (mix(seed[chosen[a]]) >> np.uint64(64 - bits)).astype(np.int64), [data[x:y] for x, y in zip(begin.tolist(), end.tolist())]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, n = [], 0
