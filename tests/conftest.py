@@ -8,19 +8,15 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path[:0] = [str(Path(__file__).resolve().parents[1]), str(Path(__file__).resolve().parent)]
 
+from data_files import data_dir, duck_views
 from tillroll.session import REPORT_OPTIONS
 
 
-def data_dir(name: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def scratch() -> str:
     """A fresh scratch folder for this test run (warehouse and shared work folder)."""
@@ -54,10 +50,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def duck(sf001):
     return duck_views(sf001)
-
-
-def duck_views(folder: str):
-    con = duckdb.connect()
-    for p in sorted(Path(folder).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    return con

@@ -21,10 +21,7 @@ def _col(c: str | Column) -> Column:
 
 def int_div(n: str | Column, d: str | Column) -> Column:
     """Integer quotient truncated toward zero; NULL when ``d`` is 0 or NULL."""
-    n, d = _col(n).cast("bigint"), _col(d).cast("bigint")
-    q = F.abs(n) - F.abs(n) % F.abs(d)
-    sign = F.signum(n) * F.signum(d)
-    return F.when(d != 0, (q / F.abs(d)).cast("bigint") * sign.cast("bigint"))
+    return F.call_function("div", _col(n).cast("bigint"), F.nullif(_col(d).cast("bigint"), F.lit(0)))
 
 
 def int_mean(c: str | Column) -> Column:

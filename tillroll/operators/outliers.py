@@ -12,10 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.peers import COUNT, exact
+
 
 def with_group_mean(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the mean of ``value`` over rows with the same ``group`` (NULL keys form a group)."""
-    return df.withColumn(name, F.avg(value).over(Window.partitionBy(*group)))
+    """Add the mean of ``value`` over rows with the same ``group`` (NULL keys form a group),
+    with the sum and count that ``deviates`` compares exactly."""
+    w = Window.partitionBy(*group)
+    return (df.withColumn(name, F.avg(value).over(w)).withColumn(f"{name}_sum", F.sum(value).over(w))
+            .withColumn(f"{name}_count", F.count(value).over(w).cast(COUNT)))
 
 
 def with_neighbours(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
@@ -30,8 +35,9 @@ def with_neighbours(df: DataFrame, group: Sequence[str], order: Sequence[str], v
             .drop("_has_prev", "_has_next"))
 
 
-def deviates(value: str, mean: str, tolerance: float = 0.1, positive_mean: bool = True) -> Column:
-    """``|value - mean| / mean > tolerance``, with the mean required > 0 (or <> 0)."""
-    v, m = F.col(value).cast("double"), F.col(mean).cast("double")
-    guard = m > 0 if positive_mean else m != 0
-    return guard & (F.abs(v - m) / m > F.lit(tolerance))
+def deviates(value: str, mean: str, tolerance: float = 0.1) -> Column:
+    """``|value - mean| / mean > tolerance`` for a ``mean`` added by ``with_group_mean``.
+
+    Never true for a mean of 0 or less. Multiplied out, so decimals compare exactly."""
+    total, count = F.col(f"{mean}_sum"), F.col(f"{mean}_count")
+    return (total > 0) & (F.abs(F.col(value) * count - total) > total * exact(tolerance))

@@ -21,13 +21,8 @@ def exact(x: float | int | Decimal) -> Column:
     return F.lit(Decimal(str(x)))
 
 
-def peer_stat(df: DataFrame, peers: Sequence[str], value: str, stat: str = "avg", name: str = "peer_value") -> DataFrame:
-    """One row per peer key with the mean (or sum) of ``value``; NULL peer keys dropped."""
-    agg = F.avg(value) if stat == "avg" else F.sum(value)
-    out = df
-    for p in peers:
-        out = out.filter(F.col(p).isNotNull())
-    return out.groupBy(*peers).agg(agg.alias(name))
+#: Counts in exact comparisons: wide enough for any group, narrow enough that products with money keep all digits.
+COUNT = "decimal(13,0)"
 
 
 def versus_peer_mean(
@@ -43,19 +38,18 @@ def versus_peer_mean(
 
     With no peer keys the mean is one scalar over all rows (a one-row cross join).
     """
+    stats = [F.avg(value).alias(name), F.sum(value).alias("_peer_sum"), F.count(value).cast(COUNT).alias("_peer_count")]
     if peers:
-        means = peer_stat(df, peers, value, "avg", name)
-        out = df.join(means, list(peers))
+        known = df
+        for p in peers:
+            known = known.filter(F.col(p).isNotNull())
+        out = df.join(known.groupBy(*peers).agg(*stats), list(peers))
     else:
-        out = df.crossJoin(F.broadcast(df.agg(F.avg(value).alias(name))))
-    bound = F.col(name) * exact(factor)
-    cond = {
-        ">": F.col(value) > bound,
-        ">=": F.col(value) >= bound,
-        "<": F.col(value) < bound,
-        "<=": F.col(value) <= bound,
-    }[side]
-    return out.filter(cond)
+        out = df.crossJoin(F.broadcast(df.agg(*stats)))
+    # A mean is rounded; value * count against factor * sum compares exactly.
+    own, bound = F.col(value) * F.col("_peer_count"), F.col("_peer_sum") * exact(factor)
+    cond = {">": own > bound, ">=": own >= bound, "<": own < bound, "<=": own <= bound}[side]
+    return out.filter(cond).drop("_peer_sum", "_peer_count")
 
 
 def share_of_group(df: DataFrame, group: Sequence[str], value: str, name: str = "share", scale: int = 100) -> DataFrame:

@@ -283,9 +283,8 @@ def income_band_returners(spark: SparkSession, source: str | Tables, city: str |
         homes = hd.join(bands, hd.hd_income_band_sk == bands.ib_income_band_sk, "left_semi").select("hd_demo_sk")
         people = restrict(people, homes, "c_current_hdemo_sk", "hd_demo_sk")
     people = restrict(people, _demographic_keys(t, F.lit(True)), "c_current_cdemo_sk", "cd_demo_sk")
-    # Returns per demographic key, then one output row per matching return. Rows of
-    # one customer are identical, and at most ``keep`` rows are kept in total, so no
-    # customer needs more than ``keep`` copies: the expansion is exact and bounded.
+    # One output row per matching return. Every customer here has at least one, so the
+    # first ``keep`` rows belong to the first ``keep`` customers: only those are expanded.
     rets = t["store_returns"].filter(F.col("sr_cdemo_sk").isNotNull()).groupBy("sr_cdemo_sk").agg(
         F.count(F.lit(1)).alias("n_returns"))
     matched = people.join(rets, people.c_current_cdemo_sk == rets.sr_cdemo_sk)
@@ -293,8 +292,9 @@ def income_band_returners(spark: SparkSession, source: str | Tables, city: str |
         F.col("c_customer_id").alias("customer_id"),
         F.concat(F.coalesce("c_last_name", F.lit("")), F.lit(", "), F.coalesce("c_first_name", F.lit(""))).alias(
             "customername"),
-        F.explode(F.sequence(F.lit(1), F.least(F.col("n_returns"), F.lit(keep)))).alias("_copy")).drop("_copy")
-    return top(df, ["customer_id"], keep)
+        "n_returns")
+    df = top(df, ["customer_id"], keep).withColumn("_copy", F.explode(F.sequence(F.lit(1), "n_returns")))
+    return top(df.drop("n_returns", "_copy"), ["customer_id"], keep)
 
 
 REASON_SEGMENTS = (("M", "Advanced Degree", (100, 150)), ("S", "College", (50, 100)), ("W", "2 yr Degree", (150, 200)))
@@ -388,145 +388,3 @@ def call_center_return_loss(spark: SparkSession, source: str | Tables, year: int
           .select("call_center", "call_center_name", "manager", "returns_loss"))
     return ordered(conform(df, "call_center string, call_center_name string, manager string, "
                                "returns_loss decimal(17,2)"), ["returns_loss desc"])
-
-
-# The statements below describe these reports on tables without the demographic,
-# household, promotion, reason and call-center tables (those filters fall away).
-_PROMO_AVERAGES = """
-SELECT i_item_id, CASE WHEN count({p}_quantity) > 0 THEN sum(CAST({p}_quantity AS BIGINT)) // count({p}_quantity) END AS agg1,
-       avg({p}_list_price) AS agg2, avg({p}_coupon_amt) AS agg3, avg({p}_sales_price) AS agg4
-FROM {fact}, date_dim, item
-WHERE {p}_sold_date_sk = d_date_sk AND {p}_item_sk = i_item_sk AND {p}_promo_sk IS NOT NULL AND d_year = 2000
-GROUP BY i_item_id
-ORDER BY i_item_id NULLS FIRST
-LIMIT 100
-"""
-PROMO_ITEM_AVERAGES_STORE_SQL = _PROMO_AVERAGES.format(p="ss", fact="store_sales")
-PROMO_ITEM_AVERAGES_CATALOG_SQL = _PROMO_AVERAGES.format(p="cs", fact="catalog_sales")
-
-SEGMENT_SALES_AVERAGES_SQL = """
-SELECT CASE WHEN count(ss_quantity) > 0 THEN sum(CAST(ss_quantity AS BIGINT)) // count(ss_quantity) END AS avg1,
-       avg(ss_ext_sales_price) AS avg2, avg(ss_ext_wholesale_cost) AS avg3, sum(ss_ext_wholesale_cost) AS sum4
-FROM store_sales, store, customer_address, date_dim
-WHERE s_store_sk = ss_store_sk AND ss_sold_date_sk = d_date_sk AND d_year = 2001 AND ss_addr_sk = ca_address_sk
-  AND (ss_sales_price BETWEEN 100.00 AND 150.00 OR ss_sales_price BETWEEN 50.00 AND 100.00
-       OR ss_sales_price BETWEEN 150.00 AND 200.00)
-  AND ca_country = 'United States'
-  AND ((ca_state IN ('TX', 'OH', 'TX') AND ss_net_profit BETWEEN 100 AND 200)
-    OR (ca_state IN ('OR', 'NM', 'KY') AND ss_net_profit BETWEEN 150 AND 300)
-    OR (ca_state IN ('VA', 'TX', 'MS') AND ss_net_profit BETWEEN 50 AND 250))
-"""
-
-SEGMENT_QUANTITY_SQL = """
-SELECT sum(ss_quantity) AS quantity
-FROM store_sales, store, customer_address, date_dim
-WHERE s_store_sk = ss_store_sk AND ss_sold_date_sk = d_date_sk AND d_year = 2000 AND ss_addr_sk = ca_address_sk
-  AND (ss_sales_price BETWEEN 100.00 AND 150.00 OR ss_sales_price BETWEEN 50.00 AND 100.00
-       OR ss_sales_price BETWEEN 150.00 AND 200.00)
-  AND ca_country = 'United States'
-  AND ((ca_state IN ('CO', 'OH', 'TX') AND ss_net_profit BETWEEN 0 AND 2000)
-    OR (ca_state IN ('OR', 'MN', 'KY') AND ss_net_profit BETWEEN 150 AND 3000)
-    OR (ca_state IN ('VA', 'CA', 'MS') AND ss_net_profit BETWEEN 50 AND 25000))
-"""
-
-CATALOG_GEO_ROLLUP_SQL = """
-SELECT i_item_id, ca_country, ca_state, ca_county,
-       avg(CAST(cs_quantity AS DECIMAL(12, 2))) AS agg1, avg(CAST(cs_list_price AS DECIMAL(12, 2))) AS agg2,
-       avg(CAST(cs_coupon_amt AS DECIMAL(12, 2))) AS agg3, avg(CAST(cs_sales_price AS DECIMAL(12, 2))) AS agg4,
-       avg(CAST(cs_net_profit AS DECIMAL(12, 2))) AS agg5, avg(CAST(c_birth_year AS DECIMAL(12, 2))) AS agg6,
-       CAST(NULL AS DOUBLE) AS agg7
-FROM catalog_sales, shopper, customer_address, date_dim, item
-WHERE cs_sold_date_sk = d_date_sk AND cs_item_sk = i_item_sk AND cs_bill_customer_sk = c_customer_sk
-  AND c_birth_month IN (1, 6, 8, 9, 12, 2) AND d_year = 1998 AND c_current_addr_sk = ca_address_sk
-  AND ca_state IN ('MS', 'IN', 'ND', 'OK', 'NM', 'VA')
-GROUP BY ROLLUP (i_item_id, ca_country, ca_state, ca_county)
-ORDER BY ca_country NULLS FIRST, ca_state NULLS FIRST, ca_county NULLS FIRST, i_item_id NULLS FIRST
-LIMIT 100
-"""
-
-ITEM_STATE_ROLLUP_SQL = """
-SELECT i_item_id, s_state, CAST(grouping(s_state) AS INTEGER) AS g_state,
-       CASE WHEN count(ss_quantity) > 0 THEN sum(CAST(ss_quantity AS BIGINT)) // count(ss_quantity) END AS agg1,
-       avg(ss_list_price) AS agg2, avg(ss_coupon_amt) AS agg3, avg(ss_sales_price) AS agg4
-FROM store_sales, date_dim, store, item
-WHERE ss_sold_date_sk = d_date_sk AND ss_item_sk = i_item_sk AND ss_store_sk = s_store_sk AND d_year = 2002
-  AND s_state IN ('TN')
-GROUP BY ROLLUP (i_item_id, s_state)
-HAVING count(*) > 0
-ORDER BY i_item_id NULLS FIRST, s_state NULLS FIRST
-LIMIT 100
-"""
-
-_COHORT = """
-WITH c AS (
-  SELECT c_customer_sk, ca_state FROM shopper, customer_address
-  WHERE c_current_addr_sk = ca_address_sk {addr}
-    AND EXISTS (SELECT 1 FROM store_sales, date_dim
-                WHERE c_customer_sk = ss_customer_sk AND ss_sold_date_sk = d_date_sk AND {days})
-    AND {mode} (EXISTS (SELECT 1 FROM web_sales, date_dim
-                        WHERE c_customer_sk = ws_bill_customer_sk AND ws_sold_date_sk = d_date_sk AND {days})
-         {link} EXISTS (SELECT 1 FROM catalog_sales, date_dim
-                        WHERE c_customer_sk = cs_ship_customer_sk AND cs_sold_date_sk = d_date_sk AND {days}))
-)
-"""
-MULTICHANNEL_DEMOGRAPHICS_COUNTY_SQL = _COHORT.format(
-    addr="", days="d_year = 2002 AND d_moy BETWEEN 1 AND 4", mode="", link="OR") + """
-SELECT NULL AS cd_gender, NULL AS cd_marital_status, NULL AS cd_education_status, count(*) AS cnt1,
-       CAST(NULL AS INTEGER) AS cd_purchase_estimate, count(*) AS cnt2, NULL AS cd_credit_rating, count(*) AS cnt3,
-       CAST(NULL AS INTEGER) AS cd_dep_count, count(*) AS cnt4, CAST(NULL AS INTEGER) AS cd_dep_employed_count,
-       count(*) AS cnt5, CAST(NULL AS INTEGER) AS cd_dep_college_count, count(*) AS cnt6
-FROM c HAVING count(*) > 0
-"""
-MULTICHANNEL_DEMOGRAPHICS_STATE_SQL = _COHORT.format(
-    addr="", days="d_year = 2002 AND d_qoy < 4", mode="", link="OR") + """
-SELECT ca_state, NULL AS cd_gender, NULL AS cd_marital_status, CAST(NULL AS INTEGER) AS cd_dep_count,
-       CAST(NULL AS INTEGER) AS cd_dep_employed_count, CAST(NULL AS INTEGER) AS cd_dep_college_count,
-       count(*) AS cnt1, CAST(NULL AS INTEGER) AS min1, CAST(NULL AS INTEGER) AS max1, CAST(NULL AS DOUBLE) AS avg1,
-       count(*) AS cnt2, CAST(NULL AS INTEGER) AS min2, CAST(NULL AS INTEGER) AS max2, CAST(NULL AS DOUBLE) AS avg2,
-       count(*) AS cnt3, CAST(NULL AS INTEGER) AS min3, CAST(NULL AS INTEGER) AS max3, CAST(NULL AS DOUBLE) AS avg3
-FROM c GROUP BY ca_state
-ORDER BY ca_state NULLS FIRST
-LIMIT 100
-"""
-STORE_ONLY_DEMOGRAPHICS_SQL = _COHORT.format(
-    addr="AND ca_state IN ('KY', 'GA', 'NM')", days="d_year = 2001 AND d_moy BETWEEN 4 AND 6", mode="NOT",
-    link="OR") + """
-SELECT NULL AS cd_gender, NULL AS cd_marital_status, NULL AS cd_education_status, count(*) AS cnt1,
-       CAST(NULL AS INTEGER) AS cd_purchase_estimate, count(*) AS cnt2, NULL AS cd_credit_rating, count(*) AS cnt3
-FROM c HAVING count(*) > 0
-"""
-
-INCOME_BAND_RETURNERS_SQL = """
-SELECT c_customer_id AS customer_id, coalesce(c_last_name, '') || ', ' || coalesce(c_first_name, '') AS customername
-FROM shopper JOIN customer_address ON ca_address_sk = c_current_addr_sk
-     JOIN store_returns ON sr_cdemo_sk = c_current_cdemo_sk
-ORDER BY customer_id NULLS FIRST, customername NULLS FIRST
-LIMIT 100
-"""
-
-WEB_RETURN_REASONS_SQL = """
-SELECT CAST(wr_reason_sk AS VARCHAR) AS reason,
-       CASE WHEN count(ws_quantity) > 0 THEN sum(CAST(ws_quantity AS BIGINT)) // count(ws_quantity) END AS avg_quantity,
-       avg(wr_refunded_cash) AS avg_refunded_cash, avg(wr_fee) AS avg_fee
-FROM web_sales, web_returns, customer_address, date_dim
-WHERE ws_item_sk = wr_item_sk AND ws_order_number = wr_order_number AND ws_sold_date_sk = d_date_sk
-  AND d_year = 2000 AND ca_address_sk = wr_refunded_addr_sk AND ca_country = 'United States'
-  AND (ws_sales_price BETWEEN 100.00 AND 150.00 OR ws_sales_price BETWEEN 50.00 AND 100.00
-       OR ws_sales_price BETWEEN 150.00 AND 200.00)
-  AND ((ca_state IN ('IN', 'OH', 'NJ') AND ws_net_profit BETWEEN 100 AND 200)
-    OR (ca_state IN ('WI', 'CT', 'KY') AND ws_net_profit BETWEEN 150 AND 300)
-    OR (ca_state IN ('LA', 'IA', 'AR') AND ws_net_profit BETWEEN 50 AND 250))
-GROUP BY wr_reason_sk
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
-LIMIT 100
-"""
-
-CALL_CENTER_RETURN_LOSS_SQL = """
-SELECT CAST(cr_call_center_sk AS VARCHAR) AS call_center, CAST(NULL AS VARCHAR) AS call_center_name,
-       CAST(NULL AS VARCHAR) AS manager, sum(cr_net_loss) AS returns_loss
-FROM catalog_returns, date_dim, shopper, customer_address
-WHERE cr_returned_date_sk = d_date_sk AND d_year = 1998 AND d_moy = 11 AND cr_returning_customer_sk = c_customer_sk
-  AND ca_address_sk = c_current_addr_sk AND ca_gmt_offset = -7 AND cr_call_center_sk IS NOT NULL
-GROUP BY cr_call_center_sk
-ORDER BY returns_loss DESC NULLS FIRST
-"""

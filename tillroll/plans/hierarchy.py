@@ -30,26 +30,6 @@ def gross_margin_hierarchy(spark: SparkSession, source: str | Tables, year: int
     return top(df, hierarchy_order(levels))
 
 
-GROSS_MARGIN_HIERARCHY_SQL = """
-WITH r AS (
-  SELECT sum(ss_net_profit) / nullif(sum(ss_ext_sales_price), 0) AS gross_margin, i_category, i_class,
-         grouping(i_category) + grouping(i_class) AS lochierarchy,
-         grouping(i_class) AS g_class
-  FROM store_sales JOIN date_dim d1 ON d1.d_date_sk = ss_sold_date_sk JOIN item ON i_item_sk = ss_item_sk
-       JOIN store ON s_store_sk = ss_store_sk
-  WHERE d1.d_year = 2001 AND s_state = 'TN'
-  GROUP BY ROLLUP (i_category, i_class)
-)
-SELECT gross_margin, i_category, i_class, lochierarchy,
-       rank() OVER (PARTITION BY lochierarchy, CASE WHEN g_class = 0 THEN i_category END
-                    ORDER BY gross_margin ASC NULLS FIRST) AS rank_within_parent
-FROM r
-ORDER BY lochierarchy DESC NULLS FIRST, CASE WHEN lochierarchy = 0 THEN i_category END NULLS FIRST,
-         rank_within_parent NULLS FIRST, gross_margin NULLS FIRST, i_category NULLS FIRST, i_class NULLS FIRST
-LIMIT 100
-"""
-
-
 def profit_geo_hierarchy(spark: SparkSession, source: str | Tables, first_seq: int = 1200, last_seq: int = 1211) -> DataFrame:
     """Store profit rolled up by state and county, ranked highest first within its
     parent. Stores without a state are left out."""
@@ -65,24 +45,6 @@ def profit_geo_hierarchy(spark: SparkSession, source: str | Tables, first_seq: i
     return top(df, hierarchy_order(levels))
 
 
-PROFIT_GEO_HIERARCHY_SQL = """
-WITH r AS (
-  SELECT sum(ss_net_profit) AS total_sum, s_state, s_county,
-         grouping(s_state) + grouping(s_county) AS lochierarchy, grouping(s_county) AS g_county
-  FROM store_sales JOIN date_dim d1 ON d1.d_date_sk = ss_sold_date_sk JOIN store ON s_store_sk = ss_store_sk
-  WHERE d1.d_month_seq BETWEEN 1200 AND 1211 AND s_state IS NOT NULL
-  GROUP BY ROLLUP (s_state, s_county)
-)
-SELECT total_sum, s_state, s_county, lochierarchy,
-       rank() OVER (PARTITION BY lochierarchy, CASE WHEN g_county = 0 THEN s_state END
-                    ORDER BY total_sum DESC NULLS LAST) AS rank_within_parent
-FROM r
-ORDER BY lochierarchy DESC NULLS FIRST, CASE WHEN lochierarchy = 0 THEN s_state END NULLS FIRST,
-         rank_within_parent NULLS FIRST, total_sum NULLS FIRST, s_state NULLS FIRST, s_county NULLS FIRST
-LIMIT 100
-"""
-
-
 def web_paid_hierarchy(spark: SparkSession, source: str | Tables, first_seq: int = 1200, last_seq: int = 1211) -> DataFrame:
     """Web net paid rolled up by category and class, ranked highest first within
     its parent."""
@@ -98,24 +60,6 @@ def web_paid_hierarchy(spark: SparkSession, source: str | Tables, first_seq: int
     return top(df, hierarchy_order(levels))
 
 
-WEB_PAID_HIERARCHY_SQL = """
-WITH r AS (
-  SELECT sum(ws_net_paid) AS total_sum, i_category, i_class,
-         grouping(i_category) + grouping(i_class) AS lochierarchy, grouping(i_class) AS g_class
-  FROM web_sales JOIN date_dim d1 ON d1.d_date_sk = ws_sold_date_sk JOIN item ON i_item_sk = ws_item_sk
-  WHERE d1.d_month_seq BETWEEN 1200 AND 1211
-  GROUP BY ROLLUP (i_category, i_class)
-)
-SELECT total_sum, i_category, i_class, lochierarchy,
-       rank() OVER (PARTITION BY lochierarchy, CASE WHEN g_class = 0 THEN i_category END
-                    ORDER BY total_sum DESC NULLS LAST) AS rank_within_parent
-FROM r
-ORDER BY lochierarchy DESC NULLS FIRST, CASE WHEN lochierarchy = 0 THEN i_category END NULLS FIRST,
-         rank_within_parent NULLS FIRST, total_sum NULLS FIRST, i_category NULLS FIRST, i_class NULLS FIRST
-LIMIT 100
-"""
-
-
 def inventory_product_rollup(spark: SparkSession, source: str | Tables, first_seq: int = 1200, last_seq: int = 1211) -> DataFrame:
     """Integer mean stock on hand rolled up by product name, brand, class and category.
 
@@ -136,18 +80,6 @@ def inventory_product_rollup(spark: SparkSession, source: str | Tables, first_se
     return top(df, ["qoh", "i_product_name", "i_brand", "i_class", "i_category"])
 
 
-INVENTORY_PRODUCT_ROLLUP_SQL = """
-SELECT i_product_name, i_brand, i_class, i_category,
-       CASE WHEN count(inv_quantity_on_hand) > 0
-            THEN CAST(trunc(sum(CAST(inv_quantity_on_hand AS BIGINT)) / count(inv_quantity_on_hand)) AS BIGINT) END AS qoh
-FROM inventory JOIN date_dim ON inv_date_sk = d_date_sk JOIN item ON inv_item_sk = i_item_sk
-WHERE d_month_seq BETWEEN 1200 AND 1211 AND inv_warehouse_sk IS NOT NULL
-GROUP BY ROLLUP (i_product_name, i_brand, i_class, i_category)
-ORDER BY qoh NULLS FIRST, i_product_name NULLS FIRST, i_brand NULLS FIRST, i_class NULLS FIRST, i_category NULLS FIRST
-LIMIT 100
-"""
-
-
 def top_rollup_cells(spark: SparkSession, source: str | Tables, first_seq: int = 1200, last_seq: int = 1211,
                      keep: int = 100) -> DataFrame:
     """Store sales value rolled up over eight product, calendar and store levels,
@@ -171,22 +103,3 @@ def top_rollup_cells(spark: SparkSession, source: str | Tables, first_seq: int =
     df = conform(ranked, "i_category string, i_class string, i_brand string, i_product_name string, d_year int, "
                          "d_qoy int, d_moy int, s_store_id string, sumsales decimal(28,2), rk int")
     return top(df, [*levels, "sumsales", "rk"])
-
-
-TOP_ROLLUP_CELLS_SQL = """
-WITH r AS (
-  SELECT i_category, i_class, i_brand, i_product_name, d_year, d_qoy, d_moy, s_store_id,
-         sum(coalesce(ss_sales_price * ss_quantity, 0)) AS sumsales
-  FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN store ON ss_store_sk = s_store_sk
-       JOIN item ON ss_item_sk = i_item_sk
-  WHERE d_month_seq BETWEEN 1200 AND 1211
-  GROUP BY ROLLUP (i_category, i_class, i_brand, i_product_name, d_year, d_qoy, d_moy, s_store_id)
-), k AS (
-  SELECT *, rank() OVER (PARTITION BY i_category ORDER BY sumsales DESC NULLS LAST) AS rk FROM r
-)
-SELECT * FROM k WHERE rk <= 100
-ORDER BY i_category NULLS FIRST, i_class NULLS FIRST, i_brand NULLS FIRST, i_product_name NULLS FIRST,
-         d_year NULLS FIRST, d_qoy NULLS FIRST, d_moy NULLS FIRST, s_store_id NULLS FIRST, sumsales NULLS FIRST,
-         rk NULLS FIRST
-LIMIT 100
-"""

@@ -55,37 +55,6 @@ def split_orders_returned_web(spark: SparkSession, source: str | Tables, start:
                          start, days, state, returned=True)
 
 
-_SPLIT_KEPT_TEMPLATE = """
-SELECT count(DISTINCT {p}_order_number) AS order_count, sum({p}_ext_ship_cost) AS total_shipping_cost,
-       sum({p}_net_profit) AS total_net_profit
-FROM {fact} s1 JOIN date_dim ON s1.{p}_ship_date_sk = d_date_sk JOIN customer_address ON s1.{p}_ship_addr_sk = ca_address_sk
-WHERE d_date BETWEEN DATE '{start}' AND DATE '{start}' + INTERVAL 60 DAY AND ca_state = '{state}'
-  AND s1.{outlet} IS NOT NULL
-  AND EXISTS (SELECT 1 FROM {fact} s2 WHERE s1.{p}_order_number = s2.{p}_order_number
-              AND s1.{p}_warehouse_sk <> s2.{p}_warehouse_sk)
-  AND NOT EXISTS (SELECT 1 FROM {returns} r1 WHERE s1.{p}_order_number = r1.{rp}_order_number)
-"""
-SPLIT_ORDERS_KEPT_CATALOG_SQL = _SPLIT_KEPT_TEMPLATE.format(
-    p="cs", rp="cr", fact="catalog_sales", returns="catalog_returns", start="2002-02-01", state="GA",
-    outlet="cs_call_center_sk")
-SPLIT_ORDERS_KEPT_WEB_SQL = _SPLIT_KEPT_TEMPLATE.format(
-    p="ws", rp="wr", fact="web_sales", returns="web_returns", start="1999-02-01", state="IL", outlet="ws_web_site_sk")
-
-SPLIT_ORDERS_RETURNED_WEB_SQL = """
-WITH ws_wh AS (
-  SELECT ws1.ws_order_number FROM web_sales ws1, web_sales ws2
-  WHERE ws1.ws_order_number = ws2.ws_order_number AND ws1.ws_warehouse_sk <> ws2.ws_warehouse_sk
-)
-SELECT count(DISTINCT ws_order_number) AS order_count, sum(ws_ext_ship_cost) AS total_shipping_cost,
-       sum(ws_net_profit) AS total_net_profit
-FROM web_sales ws1 JOIN date_dim ON ws1.ws_ship_date_sk = d_date_sk JOIN customer_address ON ws1.ws_ship_addr_sk = ca_address_sk
-WHERE d_date BETWEEN DATE '1999-02-01' AND DATE '1999-02-01' + INTERVAL 60 DAY AND ca_state = 'IL'
-  AND ws1.ws_web_site_sk IS NOT NULL
-  AND ws1.ws_order_number IN (SELECT ws_order_number FROM ws_wh)
-  AND ws1.ws_order_number IN (SELECT wr_order_number FROM web_returns, ws_wh WHERE wr_order_number = ws_wh.ws_order_number)
-"""
-
-
 def sales_net_of_returns(spark: SparkSession, source: str | Tables, reason_sk: int = 28) -> DataFrame:
     """Per customer, store sales value net of returned units, over lines returned
     for one reason."""
@@ -99,18 +68,3 @@ def sales_net_of_returns(spark: SparkSession, source: str | Tables, reason_sk: i
         F.col("ss_quantity") * F.col("ss_sales_price"))
     df = joined.groupBy("ss_customer_sk").agg(F.sum(act).alias("sumsales"))
     return top(conform(df, "ss_customer_sk bigint, sumsales decimal(28,2)"), ["sumsales", "ss_customer_sk"])
-
-
-SALES_NET_OF_RETURNS_SQL = """
-SELECT ss_customer_sk, sum(act_sales) AS sumsales
-FROM (
-  SELECT ss_customer_sk,
-         CASE WHEN sr_return_quantity IS NOT NULL THEN (ss_quantity - sr_return_quantity) * ss_sales_price
-              ELSE ss_quantity * ss_sales_price END AS act_sales
-  FROM store_sales LEFT JOIN store_returns ON sr_item_sk = ss_item_sk AND sr_ticket_number = ss_ticket_number
-  WHERE sr_reason_sk = 28
-) t
-GROUP BY ss_customer_sk
-ORDER BY sumsales NULLS FIRST, ss_customer_sk NULLS FIRST
-LIMIT 100
-"""

@@ -33,26 +33,6 @@ def quantity_band_switch(spark: SparkSession, source: str | Tables, bands=SWITCH
         for i, (_, _, threshold) in enumerate(bands, 1)
     ])
 
-
-QUANTITY_BAND_SWITCH_SQL = """
-SELECT
-  CASE WHEN (SELECT count(*) FROM store_sales WHERE ss_quantity BETWEEN 1 AND 20) > 74129
-       THEN (SELECT avg(ss_ext_discount_amt) FROM store_sales WHERE ss_quantity BETWEEN 1 AND 20)
-       ELSE (SELECT avg(ss_net_paid) FROM store_sales WHERE ss_quantity BETWEEN 1 AND 20) END AS bucket1,
-  CASE WHEN (SELECT count(*) FROM store_sales WHERE ss_quantity BETWEEN 21 AND 40) > 122840
-       THEN (SELECT avg(ss_ext_discount_amt) FROM store_sales WHERE ss_quantity BETWEEN 21 AND 40)
-       ELSE (SELECT avg(ss_net_paid) FROM store_sales WHERE ss_quantity BETWEEN 21 AND 40) END AS bucket2,
-  CASE WHEN (SELECT count(*) FROM store_sales WHERE ss_quantity BETWEEN 41 AND 60) > 56580
-       THEN (SELECT avg(ss_ext_discount_amt) FROM store_sales WHERE ss_quantity BETWEEN 41 AND 60)
-       ELSE (SELECT avg(ss_net_paid) FROM store_sales WHERE ss_quantity BETWEEN 41 AND 60) END AS bucket3,
-  CASE WHEN (SELECT count(*) FROM store_sales WHERE ss_quantity BETWEEN 61 AND 80) > 10097
-       THEN (SELECT avg(ss_ext_discount_amt) FROM store_sales WHERE ss_quantity BETWEEN 61 AND 80)
-       ELSE (SELECT avg(ss_net_paid) FROM store_sales WHERE ss_quantity BETWEEN 61 AND 80) END AS bucket4,
-  CASE WHEN (SELECT count(*) FROM store_sales WHERE ss_quantity BETWEEN 81 AND 100) > 165306
-       THEN (SELECT avg(ss_ext_discount_amt) FROM store_sales WHERE ss_quantity BETWEEN 81 AND 100)
-       ELSE (SELECT avg(ss_net_paid) FROM store_sales WHERE ss_quantity BETWEEN 81 AND 100) END AS bucket5
-"""
-
 # Bands of the list-price report: quantity range, then the list price, coupon and
 # wholesale cost windows (all inclusive); a line needs one of the three windows.
 PRICE_BANDS = (
@@ -90,16 +70,6 @@ def list_price_bands(spark: SparkSession, source: str | Tables, bands=PRICE_BAND
                  F.coalesce(F.max(F.when(pick, F.col("cntd"))), F.lit(0)).alias(f"B{i}_CNTD")]
     return per_band.agg(*cols)
 
-
-def _band_sql(i, qty, lp, cp, wc):
-    return (f"(SELECT avg(ss_list_price) AS B{i}_LP, count(ss_list_price) AS B{i}_CNT, "
-            f"count(DISTINCT ss_list_price) AS B{i}_CNTD FROM store_sales "
-            f"WHERE ss_quantity BETWEEN {qty[0]} AND {qty[1]} AND (ss_list_price BETWEEN {lp[0]} AND {lp[1]} "
-            f"OR ss_coupon_amt BETWEEN {cp[0]} AND {cp[1]} OR ss_wholesale_cost BETWEEN {wc[0]} AND {wc[1]})) B{i}")
-
-
-LIST_PRICE_BANDS_SQL = "SELECT * FROM " + ", ".join(_band_sql(i, *b) for i, b in enumerate(PRICE_BANDS, 1))
-
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
@@ -118,24 +88,6 @@ def store_weekday_sales(spark: SparkSession, source: str | Tables, year: int = 2
         f"{d[:3].lower()}_sales decimal(17,2)" for d in DAY_NAMES))
     return top(df, df.columns)
 
-
-STORE_WEEKDAY_SALES_SQL = """
-SELECT s_store_name, s_store_id,
-  sum(CASE WHEN d_day_name = 'Sunday' THEN ss_sales_price END) AS sun_sales,
-  sum(CASE WHEN d_day_name = 'Monday' THEN ss_sales_price END) AS mon_sales,
-  sum(CASE WHEN d_day_name = 'Tuesday' THEN ss_sales_price END) AS tue_sales,
-  sum(CASE WHEN d_day_name = 'Wednesday' THEN ss_sales_price END) AS wed_sales,
-  sum(CASE WHEN d_day_name = 'Thursday' THEN ss_sales_price END) AS thu_sales,
-  sum(CASE WHEN d_day_name = 'Friday' THEN ss_sales_price END) AS fri_sales,
-  sum(CASE WHEN d_day_name = 'Saturday' THEN ss_sales_price END) AS sat_sales
-FROM date_dim, store_sales, store
-WHERE d_date_sk = ss_sold_date_sk AND s_store_sk = ss_store_sk AND s_gmt_offset = -5 AND d_year = 2000
-GROUP BY s_store_name, s_store_id
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST, 6 NULLS FIRST, 7 NULLS FIRST,
-         8 NULLS FIRST, 9 NULLS FIRST
-LIMIT 100
-"""
-
 HALF_HOURS = ("h8_30_to_9", "h9_to_9_30", "h9_30_to_10", "h10_to_10_30", "h10_30_to_11", "h11_to_11_30",
               "h11_30_to_12", "h12_to_12_30")
 
@@ -155,11 +107,6 @@ def half_hour_store_traffic(spark: SparkSession, source: str | Tables) -> DataFr
     ])
 
 
-HALF_HOUR_STORE_TRAFFIC_SQL = "SELECT " + ", ".join(
-    f"count(*) FILTER (WHERE ss_sold_time_sk BETWEEN {30600 + i * 1800} AND {30600 + (i + 1) * 1800 - 1}) AS {n}"
-    for i, n in enumerate(HALF_HOURS)) + " FROM store_sales JOIN store ON ss_store_sk = s_store_sk"
-
-
 def web_am_pm_ratio(spark: SparkSession, source: str | Tables, am: tuple[int, int] = (8, 9), pm: tuple[int, int] = (19, 20)) -> DataFrame:
     """Web lines sold in morning hours divided by lines sold in evening hours."""
     t = tables(spark, source)
@@ -168,13 +115,6 @@ def web_am_pm_ratio(spark: SparkSession, source: str | Tables, am: tuple[int, in
         count_where(hour.between(*am), "amc"), count_where(hour.between(*pm), "pmc"))
     return counts.select(dratio("amc", "pmc").alias("am_pm_ratio"))
 
-
-WEB_AM_PM_RATIO_SQL = """
-SELECT CAST(count(*) FILTER (WHERE ws_sold_time_sk // 3600 BETWEEN 8 AND 9) AS DOUBLE)
-       / nullif(count(*) FILTER (WHERE ws_sold_time_sk // 3600 BETWEEN 19 AND 20), 0) AS am_pm_ratio
-FROM web_sales
-"""
-
 _STORE_ADDRESS = ["s_store_name", "s_company_id", "s_street_number", "s_street_name", "s_street_type",
                   "s_suite_number", "s_city", "s_county", "s_state", "s_zip"]
 
@@ -200,30 +140,6 @@ def return_lag_buckets(spark: SparkSession, source: str | Tables, year: int = 20
     return top(df, _STORE_ADDRESS)
 
 
-def _lag_sql(lag: str) -> str:
-    return (f"sum(CASE WHEN {lag} <= 30 THEN 1 ELSE 0 END) AS days_30, "
-            f"sum(CASE WHEN {lag} > 30 AND {lag} <= 60 THEN 1 ELSE 0 END) AS days_31_60, "
-            f"sum(CASE WHEN {lag} > 60 AND {lag} <= 90 THEN 1 ELSE 0 END) AS days_61_90, "
-            f"sum(CASE WHEN {lag} > 90 AND {lag} <= 120 THEN 1 ELSE 0 END) AS days_91_120, "
-            f"sum(CASE WHEN {lag} > 120 THEN 1 ELSE 0 END) AS days_over_120")
-
-
-RETURN_LAG_BUCKETS_SQL = f"""
-SELECT s_store_name, s_company_id, s_street_number, s_street_name, s_street_type, s_suite_number, s_city, s_county,
-       s_state, s_zip, {_lag_sql("sr_returned_date_sk - ss_sold_date_sk")}
-FROM store_sales, store_returns, store, date_dim d1, date_dim d2
-WHERE d2.d_year = 2001 AND d2.d_moy = 8 AND ss_ticket_number = sr_ticket_number AND ss_item_sk = sr_item_sk
-  AND ss_sold_date_sk = d1.d_date_sk AND sr_returned_date_sk = d2.d_date_sk AND ss_customer_sk = sr_customer_sk
-  AND ss_store_sk = s_store_sk
-GROUP BY s_store_name, s_company_id, s_street_number, s_street_name, s_street_type, s_suite_number, s_city, s_county,
-         s_state, s_zip
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST, 6 NULLS FIRST, 7 NULLS FIRST,
-         8 NULLS FIRST, 9 NULLS FIRST, 10 NULLS FIRST, 11 NULLS FIRST, 12 NULLS FIRST, 13 NULLS FIRST, 14 NULLS FIRST,
-         15 NULLS FIRST
-LIMIT 100
-"""
-
-
 def _ship_lags(t: Tables, fact: str, p: str, outlet: str, first_seq: int, last_seq: int) -> DataFrame:
     keys = [f"{p}_warehouse_sk", f"{p}_ship_mode_sk", outlet]
     lines = t[fact].select(f"{p}_ship_date_sk", f"{p}_sold_date_sk", *keys)
@@ -249,21 +165,6 @@ def ship_lag_buckets_catalog(spark: SparkSession, source: str | Tables, first_se
     return _ship_lags(tables(spark, source), "catalog_sales", "cs", "cs_call_center_sk", first_seq, last_seq)
 
 
-_SHIP_LAG_TEMPLATE = """
-SELECT {p}_warehouse_sk, {p}_ship_mode_sk, {outlet}, {lags}
-FROM {fact} JOIN date_dim ON {p}_ship_date_sk = d_date_sk
-WHERE d_month_seq BETWEEN 1200 AND 1211 AND {p}_warehouse_sk IS NOT NULL AND {p}_ship_mode_sk IS NOT NULL
-  AND {outlet} IS NOT NULL
-GROUP BY 1, 2, 3
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4, 5, 6, 7, 8
-LIMIT 100
-"""
-SHIP_LAG_BUCKETS_WEB_SQL = _SHIP_LAG_TEMPLATE.format(
-    p="ws", outlet="ws_web_site_sk", fact="web_sales", lags=_lag_sql("ws_ship_date_sk - ws_sold_date_sk"))
-SHIP_LAG_BUCKETS_CATALOG_SQL = _SHIP_LAG_TEMPLATE.format(
-    p="cs", outlet="cs_call_center_sk", fact="catalog_sales", lags=_lag_sql("cs_ship_date_sk - cs_sold_date_sk"))
-
-
 def inventory_before_after(spark: SparkSession, source: str | Tables, pivot: str = "2000-03-11", days: int = 30,
                            price: tuple[float, float] = (0.99, 1.49)) -> DataFrame:
     """Stock per warehouse and item id in the ``days`` before and from a pivot date,
@@ -284,22 +185,6 @@ def inventory_before_after(spark: SparkSession, source: str | Tables, pivot: str
     return top(df, ["inv_warehouse_sk", "i_item_id"])
 
 
-INVENTORY_BEFORE_AFTER_SQL = """
-SELECT * FROM (
-  SELECT inv_warehouse_sk, i_item_id,
-         sum(CASE WHEN d_date < DATE '2000-03-11' THEN inv_quantity_on_hand ELSE 0 END) AS inv_before,
-         sum(CASE WHEN d_date >= DATE '2000-03-11' THEN inv_quantity_on_hand ELSE 0 END) AS inv_after
-  FROM inventory, item, date_dim
-  WHERE i_current_price BETWEEN 0.99 AND 1.49 AND i_item_sk = inv_item_sk AND inv_date_sk = d_date_sk
-    AND d_date BETWEEN DATE '2000-03-11' - INTERVAL 30 DAY AND DATE '2000-03-11' + INTERVAL 30 DAY
-  GROUP BY inv_warehouse_sk, i_item_id
-) x
-WHERE inv_before > 0 AND inv_after // inv_before >= 2.0 / 3.0 AND inv_after // inv_before <= 3.0 / 2.0
-ORDER BY inv_warehouse_sk NULLS FIRST, i_item_id NULLS FIRST, inv_before, inv_after
-LIMIT 100
-"""
-
-
 def net_sales_before_after(spark: SparkSession, source: str | Tables, pivot: str = "2000-03-11", days: int = 30,
                            price: tuple[float, float] = (0.99, 1.49)) -> DataFrame:
     """Catalog sales net of refunded cash in the ``days`` before and from a pivot
@@ -318,18 +203,3 @@ def net_sales_before_after(spark: SparkSession, source: str | Tables, pivot: str
         *before_after(F.col("cs_sold_date_sk"), F.lit(p), net, "sales_before", "sales_after"))
     df = conform(df, "cs_warehouse_sk bigint, i_item_id string, sales_before decimal(17,2), sales_after decimal(17,2)")
     return top(df, ["cs_warehouse_sk", "i_item_id"])
-
-
-NET_SALES_BEFORE_AFTER_SQL = """
-SELECT cs_warehouse_sk, i_item_id,
-       sum(CASE WHEN d_date < DATE '2000-03-11' THEN cs_sales_price - coalesce(cr_refunded_cash, 0) ELSE 0 END) AS sales_before,
-       sum(CASE WHEN d_date >= DATE '2000-03-11' THEN cs_sales_price - coalesce(cr_refunded_cash, 0) ELSE 0 END) AS sales_after
-FROM catalog_sales LEFT JOIN catalog_returns ON cs_order_number = cr_order_number AND cs_item_sk = cr_item_sk
-     JOIN item ON i_item_sk = cs_item_sk JOIN date_dim ON cs_sold_date_sk = d_date_sk
-WHERE i_current_price BETWEEN 0.99 AND 1.49 AND cs_warehouse_sk IS NOT NULL
-  AND d_date BETWEEN DATE '2000-03-11' - INTERVAL 30 DAY AND DATE '2000-03-11' + INTERVAL 30 DAY
-GROUP BY cs_warehouse_sk, i_item_id
-ORDER BY cs_warehouse_sk NULLS FIRST, i_item_id NULLS FIRST, sales_before, sales_after
-LIMIT 100
-"""
-

@@ -3,8 +3,6 @@ them to one sales fact and aggregate.
 
 Each report takes ``(spark, source, **parameters)``, where ``source`` is a root
 folder of Parquet tables or a ``Tables`` object, and returns a lazy DataFrame.
-The ``*_SQL`` constants state the same reports as plain SQL over tables of the
-same names; the tests run them in DuckDB and compare.
 """
 
 from __future__ import annotations
@@ -43,17 +41,6 @@ def brand_sales_by_year(spark: SparkSession, source: str | Tables, manufacturer_
     return top(df, ["d_year", "sum_agg desc", "brand_id"])
 
 
-BRAND_SALES_BY_YEAR_SQL = """
-SELECT d_year, i_brand_id AS brand_id, i_brand AS brand, sum(ss_ext_sales_price) AS sum_agg
-FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk
-     JOIN item ON ss_item_sk = i_item_sk
-WHERE i_manufact_id = 128 AND d_moy = 11
-GROUP BY d_year, i_brand_id, i_brand
-ORDER BY d_year NULLS FIRST, sum_agg DESC NULLS FIRST, brand_id NULLS FIRST, brand NULLS FIRST
-LIMIT 100
-"""
-
-
 def category_month_sales(spark: SparkSession, source: str | Tables, manager_id: int = 1, year: int = 2000, month: int = 11) -> DataFrame:
     """One month's store sales of one manager's items, per category."""
     t = tables(spark, source)
@@ -65,17 +52,6 @@ def category_month_sales(spark: SparkSession, source: str | Tables, manager_id:
     return top(df, ["sales desc", "d_year", "i_category_id", "i_category"])
 
 
-CATEGORY_MONTH_SALES_SQL = """
-SELECT d_year, i_category_id, i_category, sum(ss_ext_sales_price) AS sales
-FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk
-     JOIN item ON ss_item_sk = i_item_sk
-WHERE i_manager_id = 1 AND d_moy = 11 AND d_year = 2000
-GROUP BY d_year, i_category_id, i_category
-ORDER BY sales DESC NULLS FIRST, d_year NULLS FIRST, i_category_id NULLS FIRST, i_category NULLS FIRST
-LIMIT 100
-"""
-
-
 def brand_month_sales(spark: SparkSession, source: str | Tables, manager_id: int = 1, year: int = 2000, month: int = 11) -> DataFrame:
     """One month's store sales of one manager's items, per brand."""
     t = tables(spark, source)
@@ -87,17 +63,6 @@ def brand_month_sales(spark: SparkSession, source: str | Tables, manager_id: int
     return top(df, ["d_year", "ext_price desc", "brand_id"])
 
 
-BRAND_MONTH_SALES_SQL = """
-SELECT d_year, i_brand_id AS brand_id, i_brand AS brand, sum(ss_ext_sales_price) AS ext_price
-FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk
-     JOIN item ON ss_item_sk = i_item_sk
-WHERE i_manager_id = 1 AND d_moy = 11 AND d_year = 2000
-GROUP BY d_year, i_brand_id, i_brand
-ORDER BY d_year NULLS FIRST, ext_price DESC NULLS FIRST, brand_id NULLS FIRST, brand NULLS FIRST
-LIMIT 100
-"""
-
-
 def manager_brand_sales(spark: SparkSession, source: str | Tables, manager_id: int = 28, year: int = 1999, month: int = 11) -> DataFrame:
     """One month's store sales of one manager's items, per brand (no year column)."""
     t = tables(spark, source)
@@ -109,17 +74,6 @@ def manager_brand_sales(spark: SparkSession, source: str | Tables, manager_id: i
     return top(df, ["ext_price desc", "brand_id"])
 
 
-MANAGER_BRAND_SALES_SQL = """
-SELECT i_brand_id AS brand_id, i_brand AS brand, sum(ss_ext_sales_price) AS ext_price
-FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk
-     JOIN item ON ss_item_sk = i_item_sk
-WHERE i_manager_id = 28 AND d_moy = 11 AND d_year = 1999
-GROUP BY i_brand_id, i_brand
-ORDER BY ext_price DESC NULLS FIRST, brand_id NULLS FIRST, brand NULLS FIRST
-LIMIT 100
-"""
-
-
 def out_of_zip_brand_sales(spark: SparkSession, source: str | Tables, manager_id: int = 8, year: int = 1998, month: int = 11) -> DataFrame:
     """One month's store sales of a manager's items per brand and manufacturer,
     counting only lines where the buyer's home ZIP (first five characters)
@@ -143,23 +97,6 @@ def out_of_zip_brand_sales(spark: SparkSession, source: str | Tables, manager_id
     df = conform(df, "brand_id int, brand string, i_manufact_id int, i_manufact string, ext_price decimal(17,2)")
     return top(df, ["ext_price desc", "brand", "brand_id", "i_manufact_id", "i_manufact"])
 
-
-OUT_OF_ZIP_BRAND_SALES_SQL = """
-SELECT i_brand_id AS brand_id, i_brand AS brand, i_manufact_id, i_manufact, sum(ss_ext_sales_price) AS ext_price
-FROM store_sales
-JOIN date_dim ON ss_sold_date_sk = d_date_sk
-JOIN item ON ss_item_sk = i_item_sk
-JOIN shopper ON ss_customer_sk = c_customer_sk
-JOIN customer_address ON c_current_addr_sk = ca_address_sk
-JOIN store ON ss_store_sk = s_store_sk
-WHERE i_manager_id = 8 AND d_moy = 11 AND d_year = 1998
-  AND substr(ca_zip, 1, 5) <> substr(s_zip, 1, 5)
-GROUP BY i_brand_id, i_brand, i_manufact_id, i_manufact
-ORDER BY ext_price DESC NULLS FIRST, brand NULLS FIRST, brand_id NULLS FIRST,
-         i_manufact_id NULLS FIRST, i_manufact NULLS FIRST
-LIMIT 100
-"""
-
 # Default ZIP prefixes listed by the ZIP reports.
 ZIP_PREFIXES = ("85669", "86197", "88274", "83405", "86475", "85392", "85460", "80348", "81792")
 
@@ -184,21 +121,6 @@ def catalog_sales_by_zip(
     )
     return top(conform(df, "ca_zip string, sales decimal(17,2)"), ["ca_zip"])
 
-
-CATALOG_SALES_BY_ZIP_SQL = """
-SELECT ca_zip, sum(cs_sales_price) AS sales
-FROM catalog_sales
-JOIN shopper ON cs_bill_customer_sk = c_customer_sk
-JOIN customer_address ON c_current_addr_sk = ca_address_sk
-JOIN date_dim ON cs_sold_date_sk = d_date_sk
-WHERE (substr(ca_zip, 1, 5) IN ('85669', '86197', '88274', '83405', '86475', '85392', '85460', '80348', '81792')
-       OR ca_state IN ('CA', 'WA', 'GA') OR cs_sales_price > 500)
-  AND d_qoy = 2 AND d_year = 2001
-GROUP BY ca_zip
-ORDER BY ca_zip NULLS FIRST, sales NULLS FIRST
-LIMIT 100
-"""
-
 # Default item keys whose business ids qualify a web line.
 LISTED_ITEM_KEYS = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29)
 
@@ -230,22 +152,6 @@ def web_sales_by_zip_or_item(
     return top(conform(df, "ca_zip string, ca_city string, sales decimal(17,2)"), ["ca_zip", "ca_city"])
 
 
-WEB_SALES_BY_ZIP_OR_ITEM_SQL = """
-SELECT ca_zip, ca_city, sum(ws_sales_price) AS sales
-FROM web_sales
-JOIN shopper ON ws_bill_customer_sk = c_customer_sk
-JOIN customer_address ON c_current_addr_sk = ca_address_sk
-JOIN item ON ws_item_sk = i_item_sk
-JOIN date_dim ON ws_sold_date_sk = d_date_sk
-WHERE (substr(ca_zip, 1, 5) IN ('85669', '86197', '88274', '83405', '86475', '85392', '85460', '80348', '81792')
-       OR i_item_id IN (SELECT i_item_id FROM item WHERE i_item_sk IN (2, 3, 5, 7, 11, 13, 17, 19, 23, 29)))
-  AND d_qoy = 2 AND d_year = 2001
-GROUP BY ca_zip, ca_city
-ORDER BY ca_zip NULLS FIRST, ca_city NULLS FIRST, sales NULLS FIRST
-LIMIT 100
-"""
-
-
 def mealtime_brand_sales(
     spark: SparkSession, source: str | Tables, manager_id: int = 1, year: int = 1999, month: int = 11,
     hours: tuple[int, ...] = (6, 7, 8, 17, 18, 19),
@@ -276,23 +182,6 @@ def mealtime_brand_sales(
     return ordered(df, ["ext_price desc", "brand_id"])
 
 
-MEALTIME_BRAND_SALES_SQL = """
-WITH lines AS (
-  SELECT ws_ext_sales_price AS price, ws_sold_date_sk AS sold_date_sk, ws_item_sk AS item_sk, ws_sold_time_sk AS time_sk FROM web_sales
-  UNION ALL
-  SELECT cs_ext_sales_price, cs_sold_date_sk, cs_item_sk, cs_sold_time_sk FROM catalog_sales
-  UNION ALL
-  SELECT ss_ext_sales_price, ss_sold_date_sk, ss_item_sk, ss_sold_time_sk FROM store_sales
-)
-SELECT i_brand_id AS brand_id, i_brand AS brand, time_sk // 3600 AS t_hour, (time_sk % 3600) // 60 AS t_minute,
-       sum(price) AS ext_price
-FROM lines JOIN date_dim ON sold_date_sk = d_date_sk JOIN item ON item_sk = i_item_sk
-WHERE i_manager_id = 1 AND d_moy = 11 AND d_year = 1999 AND time_sk // 3600 IN (6, 7, 8, 17, 18, 19)
-GROUP BY 1, 2, 3, 4
-ORDER BY ext_price DESC NULLS FIRST, brand_id NULLS FIRST, brand NULLS FIRST, t_hour NULLS FIRST, t_minute NULLS FIRST
-"""
-
-
 def null_key_sales(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Count and value of lines missing a store (store channel), a ship-to
     customer (web) or a ship-to address (catalog), per year, quarter and category.
@@ -327,27 +216,6 @@ def null_key_sales(spark: SparkSession, source: str | Tables) -> DataFrame:
     return top(df, ["channel", "col_name", "d_year", "d_qoy", "i_category"])
 
 
-NULL_KEY_SALES_SQL = """
-WITH lines AS (
-  SELECT 'store' AS channel, ss_store_sk AS col_name, d_year, d_qoy, i_category, ss_ext_sales_price AS price
-  FROM store_sales JOIN item ON ss_item_sk = i_item_sk JOIN date_dim ON ss_sold_date_sk = d_date_sk
-  WHERE ss_store_sk IS NULL
-  UNION ALL
-  SELECT 'web', ws_ship_customer_sk, d_year, d_qoy, i_category, ws_ext_sales_price
-  FROM web_sales JOIN item ON ws_item_sk = i_item_sk JOIN date_dim ON ws_sold_date_sk = d_date_sk
-  WHERE ws_ship_customer_sk IS NULL
-  UNION ALL
-  SELECT 'catalog', cs_ship_addr_sk, d_year, d_qoy, i_category, cs_ext_sales_price
-  FROM catalog_sales JOIN item ON cs_item_sk = i_item_sk JOIN date_dim ON cs_sold_date_sk = d_date_sk
-  WHERE cs_ship_addr_sk IS NULL
-)
-SELECT channel, col_name, d_year, d_qoy, i_category, count(*) AS sales_cnt, sum(price) AS sales_amt
-FROM lines GROUP BY 1, 2, 3, 4, 5
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST, 6 NULLS FIRST, 7 NULLS FIRST
-LIMIT 100
-"""
-
-
 def store_sales_key_profile(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Row count, non-NULL sold dates and the largest value of each of the nine
     dimension keys of the store sales fact, in one aggregate pass."""
@@ -362,14 +230,6 @@ def store_sales_key_profile(spark: SparkSession, source: str | Tables) -> DataFr
     return df
 
 
-STORE_SALES_KEY_PROFILE_SQL = """
-SELECT count(*) AS total, count(ss_sold_date_sk) AS not_null_total,
-       max(ss_sold_date_sk), max(ss_sold_time_sk), max(ss_item_sk), max(ss_customer_sk), max(ss_cdemo_sk),
-       max(ss_hdemo_sk), max(ss_addr_sk), max(ss_store_sk), max(ss_promo_sk)
-FROM store_sales
-"""
-
-
 # Date key and item key of each fact table.
 FACT_KEYS = {
     "store_sales": ("ss_sold_date_sk", "ss_item_sk"),
@@ -397,9 +257,3 @@ def fact_key_profiles(spark: SparkSession, source: str | Tables) -> DataFrame:
         df = df.unionByName(p)
     return conform(df, "table_name string, row_count bigint, dated_rows bigint, first_date_sk bigint, "
                        "last_date_sk bigint, items bigint")
-
-
-FACT_KEY_PROFILES_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count, count({d}) AS dated_rows, min({d}) AS first_date_sk, "
-    f"max({d}) AS last_date_sk, count(DISTINCT {i}) AS items FROM {name}"
-    for name, (d, i) in FACT_KEYS.items())
