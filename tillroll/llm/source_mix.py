@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import rows
 
 #: Ranges of the sampling hash per source; a window never holds more than one range.
-SLOTS = 1 << 16
+SLOTS = 1 << 12
 
 
 def word_count(text: Column) -> Column:
