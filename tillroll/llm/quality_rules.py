@@ -81,8 +81,11 @@ def measure(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataF
     return rows.texts(docs, id_col, text_col, host).mapInArrow(_measure, MEASURES)
 
 
-def frequent_lines(lines: DataFrame, max_docs: int, max_copied: float) -> DataFrame:
-    """(``host``, ``line``) of lines that more than ``max_docs`` documents of a host hold in differing surroundings.
+def frequent_lines(lines: DataFrame, hosts: DataFrame, max_docs: int, max_share: float, max_copied: float) -> DataFrame:
+    """(``host``, ``line``) of lines that too many documents of a host hold in differing surroundings.
+
+    Too many are more than ``max_docs`` and more than ``max_share`` of the host's
+    documents (``host_docs`` in ``hosts``).
 
     In copies of one document a line keeps its neighbours. A line whose most common
     neighbours account for over ``max_copied`` of its documents is therefore copied
@@ -90,11 +93,12 @@ def frequent_lines(lines: DataFrame, max_docs: int, max_copied: float) -> DataFr
     """
     placed = lines.groupBy("host", "line", "around").agg(F.count(F.lit(1)).alias("n"))
     return (placed.groupBy("host", "line").agg(F.sum("n").alias("docs"), F.max("n").alias("copied"))
-            .filter((F.col("docs") > max_docs) & (F.col("copied") <= max_copied * F.col("docs"))).select("host", "line"))
+            .filter((F.col("docs") > max_docs) & (F.col("copied") <= max_copied * F.col("docs")))
+            .join(hosts, "host").filter(F.col("docs") > max_share * F.col("host_docs")).select("host", "line"))
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                  max_docs: int = 50, max_copied: float = 0.5, min_left: float = 0.3, min_words: int = 20,
+                  max_docs: int = 50, max_share: float = 0.01, max_copied: float = 0.5, min_left: float = 0.1, min_words: int = 20,
                   max_repeat_percent: int = 30) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``fp``, the measures, ``base_failed``, ``words_left``, ``removed`` (line hashes), ``kept``.
 
@@ -106,7 +110,8 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     measured = rows.stored(measure(docs, id_col, text_col, host_col), "quality-measures")
     lines = measured.select("id", "fp", "host", F.explode("lines").alias("l")).select("id", "fp", "host", "l.*")
-    removed = (lines.join(frequent_lines(lines, max_docs, max_copied), ["host", "line"])
+    hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
+    removed = (lines.join(frequent_lines(lines, hosts, max_docs, max_share, max_copied), ["host", "line"])
                .groupBy("id", "fp", "host").agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("n"), F.collect_set("line").alias("removed")))
     # Repeated rows each bring their lines: the sum over a key covers size(removed) distinct lines n times.
     removed = removed.select("id", "fp", "host", (F.col("words") * F.size("removed") / F.col("n")).cast("long").alias("words_removed"), "removed")
