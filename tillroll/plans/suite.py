@@ -12,7 +12,7 @@ import datetime as _dt
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.runlog import RUN_LOG_DDL
@@ -96,11 +96,13 @@ def run_suite(spark: SparkSession, source: str, target: str = "files", reports:
     run = int(time.time())
     rows = []
     for label in sorted(reports):
-        started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        started = _dt.datetime.now(_dt.timezone.utc)
         t0 = time.perf_counter()
         try:
-            count = reports[label](spark, t).count()
-            ok = True
+            # Writing to nowhere computes every value; a count alone would skip most of the report.
+            seen = Observation()
+            reports[label](spark, t).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+            count, ok = seen.get["n"], True
         except Exception:  # a failed report is logged as such and the suite continues
             count, ok = None, False
         rows.append((label, ok, count, started, (time.perf_counter() - t0) * 1000.0))
