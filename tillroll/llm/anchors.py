@@ -14,9 +14,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.llm import rows
+from tillroll.llm.strings import mix
 
 SLICES = 64
 
@@ -112,9 +112,8 @@ def index_blocks(texts: DataFrame, blocks: Callable[[list[dict]], np.ndarray], m
     return out
 
 
-#: What the search stages exchange: pieces of work by shard, or, with ``shard`` below 0, windows already found repeated.
-EXCHANGE = "shard int, id long, fp long, payload binary"
-MARKS = "id long, fp long, payload binary"
+#: Repeated windows of a document: the first one's start and how many follow each other.
+MARK = np.dtype([("id", "<i8"), ("fp", "<i8"), ("start", "<i4"), ("count", "<i4")])
 
 
 def shard_bits(df: DataFrame) -> int:
@@ -122,45 +121,79 @@ def shard_bits(df: DataFrame) -> int:
     return min(30, max(4, (16 * rows.partitions(df) - 1).bit_length()))
 
 
-def marks(ids: np.ndarray, fps: np.ndarray, starts: np.ndarray, counts: np.ndarray | None = None) -> tuple[list[pa.Array], int]:
-    """Repeated windows as one row per document: pairs of the first start and the number of starts."""
-    order = np.lexsort((starts, fps, ids))
-    ids, fps = ids[order], fps[order]
-    pairs = np.column_stack([starts[order], np.ones(len(order)) if counts is None else counts[order]]).astype("<i4")
-    cuts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (fps[1:] != fps[:-1])])) if len(ids) else np.zeros(0, int)
-    ends = np.append(cuts[1:], len(ids))
-    return [pa.array(ids[cuts], pa.int64()), pa.array(fps[cuts], pa.int64()), pa.array([pairs[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())], len(cuts)
+def marks(ids: np.ndarray, fps: np.ndarray, starts: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+    out = np.empty(len(ids), MARK)
+    out["id"], out["fp"], out["start"], out["count"] = ids, fps, starts, counts
+    return out
+
+
+def in_runs(found: np.ndarray) -> np.ndarray:
+    """Marks by document and start, with those that follow each other as one."""
+    if not len(found):
+        return found
+    m = found[np.lexsort((found["start"], found["fp"], found["id"]))]
+    follows = (m["id"][1:] == m["id"][:-1]) & (m["fp"][1:] == m["fp"][:-1]) & (m["start"][1:] == m["start"][:-1] + m["count"][:-1])
+    first = np.flatnonzero(np.append(True, ~follows))
+    counts = np.add.reduceat(m["count"], first)
+    m = m[first]
+    m["count"] = counts
+    return m
 
 
-def marked(cover: list[bytes] | None, n: int, width: int) -> np.ndarray:
+def marked(cover: bytes, n: int, width: int) -> np.ndarray:
     """Which of ``n`` units lie in a repeated window of ``width`` units."""
-    pairs = np.frombuffer(b"".join(cover or ()), "<i4").reshape(-1, 2).astype(np.int64)
+    pairs = np.frombuffer(cover, "<i4").reshape(-1, 2).astype(np.int64)
     edge = np.bincount(pairs[:, 0], minlength=n + 1)[: n + 1] - np.bincount(pairs[:, 0] + pairs[:, 1] - 1 + width, minlength=n + 1)[: n + 1]
     return np.cumsum(edge)[:n] > 0
 
 
-def search(texts: DataFrame, probe, solve, batch_bytes: int) -> DataFrame:
-    """Marks (``id``, ``fp``, list of payloads) from ``probe`` per task of texts and ``solve`` per set of whole shards."""
+def _keyed(name: str, keys: np.ndarray, payloads: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(payloads, pa.binary())], [name, "payload"])
+
+
+def search(texts: DataFrame, probe: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]],
+           solve: Callable[[list[bytes]], np.ndarray], batch_bytes: int) -> DataFrame:
+    """``id``, ``fp``, ``cover``: the repeated windows of each document that has any.
+
+    ``probe`` turns a task's texts into shards, a payload for each, and marks of
+    windows it already found repeated; ``solve`` turns the payloads of whole shards
+    into marks. A document's windows spread over all shards, so marks travel back in
+    one row per bucket of documents, not one per document and shard.
+    """
+    n = rows.partitions(texts)
+    buckets = np.uint64(2 * n)
+
+    def by_bucket(found: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        found = in_runs(found)
+        bucket = (mix(found["id"].astype(np.uint64) ^ mix(found["fp"].astype(np.uint64))) % buckets).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        which, cuts = np.unique(bucket[order], return_index=True)
+        found = found[order]
+        return which, [found[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(found)))]
+
+    def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shards, payloads, found in probe(batches):
+            # Marks need no solving: they pass the next stage under shards below 0.
+            which, ready = by_bucket(found)
+            yield _keyed("shard", np.concatenate([shards, -1 - which]), payloads + ready)
 
     def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in rows.grouped(batches, "shard", batch_bytes):
             ready = [r for r in held if r["shard"] < 0]
             if ready:
-                yield pa.RecordBatch.from_arrays([pa.array([r["id"] for r in ready], pa.int64()), pa.array([r["fp"] for r in ready], pa.int64()), pa.array([r["payload"] for r in ready], pa.binary())], ["id", "fp", "payload"])
+                yield _keyed("bucket", np.array([-1 - r["shard"] for r in ready]), [r["payload"] for r in ready])
             work = [r["payload"] for r in held if r["shard"] >= 0]
             if work:
-                arrays, n = solve(work)
-                if n:
-                    yield pa.RecordBatch.from_arrays(arrays, ["id", "fp", "payload"])
-
-    exchanged = texts.mapInArrow(probe, EXCHANGE).repartition(rows.partitions(texts), "shard").sortWithinPartitions("shard")
-    return exchanged.mapInArrow(solved, MARKS).groupBy(*rows.KEY).agg(F.collect_list("payload").alias("cover"))
-
-
-def exchange_batch(shards: np.ndarray, payloads: list[bytes], found: tuple[list[pa.Array], int]) -> pa.RecordBatch:
-    """Rows for the shards, and the windows already found repeated, spread over shards below 0."""
-    (ids, fps, covers), n = found
-    empty = pa.nulls(len(payloads), pa.int64())
-    own = -1 - (np.abs(ids.to_numpy(zero_copy_only=False)) % 4096).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(shards.astype(np.int32)), pa.array(own)]), pa.concat_arrays([empty, ids]),
-                                       pa.concat_arrays([empty, fps]), pa.concat_arrays([pa.array(payloads, pa.binary()), covers])], ["shard", "id", "fp", "payload"])
+                yield _keyed("bucket", *by_bucket(solve(work)))
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in rows.grouped(batches, "bucket", 1 << 22):
+            m = in_runs(np.frombuffer(b"".join([r["payload"] for r in held]), MARK))
+            cuts = np.flatnonzero(np.append(True, (m["id"][1:] != m["id"][:-1]) | (m["fp"][1:] != m["fp"][:-1])))
+            pairs = np.column_stack([m["start"], m["count"]])
+            covers = [pairs[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(m)))]
+            yield pa.RecordBatch.from_arrays([pa.array(m["id"][cuts]), pa.array(m["fp"][cuts]), pa.array(covers, pa.binary())], ["id", "fp", "cover"])
+
+    work = texts.mapInArrow(probed, "shard int, payload binary").repartition(n, "shard").sortWithinPartitions("shard")
+    found = work.mapInArrow(solved, "bucket int, payload binary").repartition(n, "bucket").sortWithinPartitions("bucket")
+    return found.mapInArrow(gathered, "id long, fp long, cover binary")

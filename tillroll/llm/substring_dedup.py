@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm import anchors, rows
 from tillroll.llm.strings import Words
@@ -76,7 +75,7 @@ def repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id",
         out["at"] = start - words.first[of] + np.array([first for _, first in parts], np.int64)[of]
         return out
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         gathered, n = [], 0
         for held in rows.batched(batches):
             gathered.append(candidates(held))
@@ -90,15 +89,15 @@ def repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id",
         del gathered
         rows.release_memory()
 
-    def send(windows: np.ndarray) -> pa.RecordBatch:
+    def send(windows: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray]:
         # A passage that very many documents share leaves each task once.
         first, later = earliest(windows)
         shard = (first["a"] >> np.uint64(64 - bits)).astype(np.int64)
         shards, cuts = np.unique(shard, return_index=True)
         payloads = [first[x:y].tobytes() for x, y in zip(cuts, np.append(cuts[1:], len(first)))]
-        return anchors.exchange_batch(shards, payloads, anchors.marks(later["id"], later["fp"], later["at"]))
+        return shards, payloads, anchors.marks(later["id"], later["fp"], later["at"])
 
-    def solve(payloads: list[bytes]):
+    def solve(payloads: list[bytes]) -> np.ndarray:
         _, later = earliest(np.frombuffer(b"".join(payloads), WINDOW))
         return anchors.marks(later["id"], later["fp"], later["at"])
 

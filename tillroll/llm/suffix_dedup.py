@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm import anchors, rows
 from tillroll.llm.run_index import RunIndex
@@ -105,7 +104,7 @@ def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id",
         # Smallest hashes are small; mixed again they spread evenly over the shards.
         return out, (mix(seed[chosen[a]]) >> np.uint64(64 - bits)).astype(np.int64), [data[x:y] for x, y in zip(begin.tolist(), end.tolist())]
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         gathered, n = [], 0
         for held in rows.batched(batches, 1 << 18):
             gathered.append(candidates(held))
@@ -119,7 +118,7 @@ def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id",
         del gathered
         rows.release_memory()
 
-    def send(gathered) -> pa.RecordBatch:
+    def send(gathered) -> tuple[np.ndarray, list[bytes], np.ndarray]:
         # A string that very many documents share leaves each task once.
         where, shard = np.concatenate([w for w, _, _ in gathered]), np.concatenate([s for _, s, _ in gathered])
         first, later, strings = earliest(where, [x for _, _, s in gathered for x in s])
@@ -127,21 +126,20 @@ def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id",
         first, strings = first[order], [strings[k] for k in order.tolist()]
         shards, cuts = np.unique(shard[first], return_index=True)
         payloads = [packed(where[first[x:y]], strings[x:y]) for x, y in zip(cuts.tolist(), [*cuts[1:].tolist(), len(first)])]
-        return anchors.exchange_batch(shards, payloads, whole(where[later]))
+        return shards, payloads, whole(where[later])
 
-    def whole(parts: np.ndarray):
+    def whole(parts: np.ndarray) -> np.ndarray:
         return anchors.marks(parts["id"], parts["fp"], parts["at"], parts["size"] - width + 1)
 
-    def solve(payloads: list[bytes]):
+    def solve(payloads: list[bytes]) -> np.ndarray:
         opened = [unpacked(p) for p in payloads]
         where = np.concatenate([w for w, _ in opened])
         first, later, strings = earliest(where, [x for _, s in opened for x in s])
         # In order of place, so that a smaller text position of the index is an earlier place.
         order = np.lexsort((where["at"][first], where["fp"][first], where["id"][first]))
         part, offset = RunIndex([strings[k] for k in order.tolist()], width).repeated()
-        inner, copies = where[first[order[part]]], where[later]
-        return anchors.marks(*(np.concatenate([inner[c], copies[c]]) for c in rows.KEY), np.concatenate([inner["at"] + offset, copies["at"]]),
-                             np.concatenate([np.ones(len(inner), np.int64), copies["size"] - width + 1]))
+        inner = where[first[order[part]]]
+        return np.concatenate([anchors.marks(inner["id"], inner["fp"], inner["at"] + offset), whole(where[later])])
 
     return anchors.search(texts, probe, solve, 1 << 19)
 
