@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import statistics
 
 import pytest
@@ -76,3 +77,22 @@ def test_cost_rollup(spark, log):
     assert total.compute_cost == pytest.approx(compute) and total.scan_cost == pytest.approx(scan)
     assert total.total_cost == pytest.approx(compute + scan)
     assert got[(1, None, 1)].samples == 3 and got[(2, "q2", 0)].samples == 2
+
+
+def test_concurrency_against_every_moment(spark):
+    """Samples of a made-up log that overlap, touch and start together, across slices."""
+    r = random.Random(7)
+    rows = [(t, START + dt.timedelta(seconds=r.randint(0, 200)), float(r.choice([0, 1, 5, 60, 150]) * 1000)) for t in "ab" for _ in range(40)]
+    rows += rows[:3] + [("a", None, 5.0), ("b", START, None), ("b", START, float("nan")), ("b", START, float("inf"))]
+    got = {(x.target, x.in_flight): (x.seconds, x.queries, x.mean_ms)
+           for x in runlog.concurrency(spark.createDataFrame(rows, "target string, started_at timestamp, elapsed_ms double"), 30).collect()}
+    want = {}
+    for t in "ab":
+        ran = [(int((s - START).total_seconds()), int(e / 1000)) for x, s, e in rows if x == t and s and e and 0 < e < math.inf]
+        level = [sum(s <= k < s + e for s, e in ran) for k in range(400)]
+        for n in set(level) - {0}:
+            met = [e * 1000.0 for s, e in ran if level[s] == n]
+            want[t, n] = (float(level.count(n)), len(met), statistics.fmean(met) if met else None)
+    assert got.keys() == want.keys()
+    for k, (seconds, queries, mean) in want.items():
+        assert got[k][:2] == (seconds, queries) and (got[k][2] == mean or math.isclose(got[k][2], mean)), k

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -25,12 +25,16 @@ RUN_LOG_DDL = ("run bigint, target string, user bigint, label string, started_at
 PERCENTILE_ACCURACY = 10000
 
 
-def _epoch_seconds(df: DataFrame, col: str):
-    """Seconds since 1970 of a timestamp column, independent of the session time
+def _epoch_micros(df: DataFrame, col: str):
+    """Microseconds since 1970 of a timestamp column, independent of the session time
     zone (wall-clock timestamps are measured from a wall-clock epoch)."""
     if isinstance(df.schema[col].dataType, TimestampNTZType):
-        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{col}`)") / 1e6
-    return F.unix_micros(F.col(col)) / 1e6
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{col}`)")
+    return F.unix_micros(F.col(col))
+
+
+def _epoch_seconds(df: DataFrame, col: str):
+    return _epoch_micros(df, col) / 1e6
 
 
 def latency_summary(log: DataFrame, total_label: str = "TOTAL") -> DataFrame:
@@ -120,3 +124,35 @@ def cost_rollup(spark: SparkSession, log: DataFrame, hourly: Mapping[str, float]
           .withColumn("total_cost", F.col("compute_cost") + F.col("scan_cost")))
     return conform(df, "run bigint, label string, level int, samples bigint, compute_cost double, scan_cost double, "
                        "total_cost double")
+
+
+def concurrency(log: DataFrame, slice_seconds: int = 60) -> DataFrame:
+    """Per target and number of queries in flight: how long exactly that many ran, how
+    many started at that level, and their mean time.
+
+    A query is in flight from its start until just before its end; those without a
+    time above zero are left out. Starts and ends are summed per instant, then carried
+    over slices of ``slice_seconds``, so no task holds a target's whole history.
+    """
+    micros = F.round(F.col("elapsed_ms") * 1000).cast("bigint")
+    timed = (log.filter(F.col("started_at").isNotNull() & (F.abs("elapsed_ms") < float("inf")))
+             .select("target", _epoch_micros(log, "started_at").alias("start"), micros.alias("took")).filter("took > 0"))
+    edges = timed.select("target", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("step"), F.col("took")),
+        F.struct((F.col("start") + F.col("took")).alias("at"), F.lit(-1).alias("step"), F.lit(0).cast("bigint").alias("took")),
+    )).alias("e")).select("target", "e.*")
+    instants = (edges.groupBy("target", "at").agg(F.sum("step").alias("step"), F.count(F.when(F.col("step") > 0, 1)).alias("started"),
+                                                  F.sum("took").alias("took"))
+                .withColumn("slice", F.floor(F.col("at") / (slice_seconds * 1_000_000))))
+    by_slice = Window.partitionBy("target").orderBy("slice")
+    slices = (instants.groupBy("target", "slice").agg(F.sum("step").alias("step"), F.min("at").alias("first"))
+              .select("target", "slice", (F.sum("step").over(by_slice) - F.col("step")).alias("before"),
+                      F.lead("first").over(by_slice).alias("next_slice")))
+    in_slice = Window.partitionBy("target", "slice").orderBy("at")
+    levels = instants.join(slices, ["target", "slice"]).select(
+        "target", (F.col("before") + F.sum("step").over(in_slice)).alias("in_flight"), "started", "took",
+        (F.coalesce(F.lead("at").over(in_slice), "next_slice") - F.col("at")).alias("lasted"))
+    df = (levels.filter("in_flight > 0").groupBy("target", "in_flight")
+          .agg((F.sum("lasted") / 1e6).alias("seconds"), F.sum("started").alias("queries"), F.sum("took").alias("_took"))
+          .withColumn("mean_ms", F.try_divide(F.col("_took") / 1000, F.col("queries").cast("double"))))
+    return conform(df, "target string, in_flight bigint, seconds double, queries bigint, mean_ms double")

@@ -36,3 +36,27 @@ def start_throughput(spark: SparkSession, log_dir: str, out_dir: str, checkpoint
     return (throughput_stream(spark, log_dir, interval, lateness).writeStream
             .outputMode("append").format("parquet").option("path", out_dir)
             .option("checkpointLocation", checkpoint_dir).start())
+
+
+def advance_hourly_figures(spark: SparkSession, log_dir: str, work_dir: str) -> DataFrame:
+    """Read the files that ``log_dir`` gained since the last call with ``work_dir`` and
+    return the exact figures of every hour so far.
+
+    The stream keeps one state entry per hour and user, without expiry, so a row
+    counts in its own hour however late its file arrives, and distinct users are
+    exact. A call after a stop goes on where the last one ended: each batch writes its
+    changed entries to a folder of its own, and writes the same ones when repeated.
+    """
+    log = spark.readStream.schema(StructType.fromDDL(RUN_LOG_DDL)).parquet(log_dir)
+    entries = (log.filter(F.col("started_at").isNotNull())
+               .groupBy(F.window("started_at", "1 hour").start.alias("interval_start"), "user")
+               .agg(F.count(F.lit(1)).alias("queries"), F.count(F.when(~F.col("success"), 1)).alias("failed")))
+    query = (entries.writeStream.outputMode("update").trigger(availableNow=True)
+             .option("checkpointLocation", f"{work_dir}/state")
+             .foreachBatch(lambda changed, batch: changed.write.mode("overwrite").parquet(f"{work_dir}/entries/batch={batch}"))
+             .start())
+    query.awaitTermination()
+    written = spark.read.schema(entries.schema.add("batch", "long")).parquet(f"{work_dir}/entries")
+    latest = written.groupBy("interval_start", "user").agg(F.max_by(F.struct("queries", "failed"), "batch").alias("e"))
+    return latest.groupBy("interval_start").agg(F.sum("e.queries").alias("queries"), F.count("user").alias("active_users"),
+                                                F.sum("e.failed").alias("failed"))
