@@ -23,8 +23,9 @@ def _gmt_channel_sales(t: Tables, year: int, month: int, gmt_offset: float, item
                            (F.col("d_year") == year) & (F.col("d_moy") == month), cal.month_keys(year, month))
     stacked = stack_channels(frames)
     addrs = t["customer_address"].filter(F.col("ca_gmt_offset") == F.lit(gmt_offset)).select("ca_address_sk")
-    return (stacked.join(addrs, stacked.addr_sk == addrs.ca_address_sk)
-            .join(items, F.col("item_sk") == items.i_item_sk)
+    # Items first: they leave few lines for the join with the far larger address table.
+    return (stacked.join(items, stacked.item_sk == items.i_item_sk)
+            .join(addrs, F.col("addr_sk") == addrs.ca_address_sk)
             .groupBy(key).agg(F.sum("ext_sales_price").alias("total_sales")))
 
 

@@ -9,7 +9,7 @@ from tillroll.functions import calendar as cal
 from tillroll.functions.arith import conform, ordered, top
 from tillroll.operators.pnl import outlet_ledger, pnl_rollup
 from tillroll.operators.stock import in_stock, stock_volatility
-from tillroll.operators.star import dated
+from tillroll.operators.star import dated, restrict
 from tillroll.sources.tables import Tables, tables
 
 _LEDGER_DDL = "channel string, id string, sales decimal(17,2), returns decimal(17,2), profit decimal(17,2)"
@@ -113,10 +113,10 @@ def _stocked_items(t: Tables, fact: str, item_col: str, price: tuple[float, floa
     items = t["item"].filter(F.col("i_current_price").between(*price) & F.col("i_manufact_id").isin(*makers)).select(
         "i_item_sk", "i_item_id", "i_item_desc", "i_current_price")
     readings = dated(t["inventory"], t["date_dim"], "inv_date_sk", F.col("d_date_sk").between(*keys), keys)
-    sold = t[fact].select(item_col)
-    df = (in_stock(items, readings, quantity=stock)
-          .join(sold, items.i_item_sk == sold[item_col], "left_semi")
-          .select("i_item_id", "i_item_desc", "i_current_price").distinct())
+    stocked = in_stock(items, readings, quantity=stock)
+    # The few items in question cut the fact down before its keys are shuffled, each once.
+    sold = restrict(t[fact].select(item_col), items.select(F.col("i_item_sk").alias("wanted")), item_col, "wanted").distinct()
+    df = restrict(stocked, sold, "i_item_sk", item_col).select("i_item_id", "i_item_desc", "i_current_price").distinct()
     return top(conform(df, "i_item_id string, i_item_desc string, i_current_price decimal(7,2)"), ["i_item_id"])
 
 
