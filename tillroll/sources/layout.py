@@ -7,8 +7,8 @@ Distributions map onto Spark table layouts:
 * ``hash``: bucketed on the item key (equal bucket counts, so sales and returns
   join bucket to bucket without a shuffle), optionally sorted by a date key so
   Parquet min/max statistics skip row groups on date filters;
-* ``replicate``: a small table written as one file, broadcast at join time and
-  cached by ``warm_replicated_dimensions``;
+* ``replicate``: a small table in as few files as its size allows, broadcast at
+  join time and cached by ``warm_replicated_dimensions``;
 * ``round_robin``: spread evenly over a fixed number of files.
 """
 
@@ -51,10 +51,11 @@ PROFILES = {
 }
 
 _PROP = "tillroll.layout"
+_SOURCE = "tillroll.source"
 
 
 def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str, buckets: int,
-                   layout: dict = LAYOUT, path: str | None = None) -> None:
+                   layout: dict, path: str, origin: str) -> None:
     distribution, hash_key, sort_key = layout[name]
     if distribution == "hash":
         # Rebalancing on the bucket key groups each bucket's rows, while adaptive
@@ -65,22 +66,47 @@ def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str
         if sort_key:
             writer = writer.sortBy(sort_key)
     elif distribution == "replicate":
-        df = staged.coalesce(1)
-        if sort_key:
-            df = df.sortWithinPartitions(sort_key)
+        # Without a partition count adaptive execution merges partitions by size: one
+        # file for a small table, more for a large one.
+        df = staged.repartitionByRange(F.col(sort_key)).sortWithinPartitions(sort_key) if sort_key else staged.hint("rebalance")
         writer = df.write.mode("overwrite").format("parquet")
     else:
         writer = staged.repartition(buckets).write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
+    writer.option("path", path).saveAsTable(table)
     value = ",".join([distribution, hash_key or "", sort_key or ""])
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PROP}' = '{value}')")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PROP}' = '{value}', '{_SOURCE}' = {_quoted(origin)})")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def _origin(t: Tables) -> str:
+    """What tells one source from another; empty for tables that exist only in this session."""
+    return t.root.rstrip("/") if t.root is not None else f"database {t.database}" if t.database is not None else ""
+
+
+def _empty_database(spark: SparkSession, database: str) -> None:
+    """Create ``database``, or drop all its table entries; files of earlier loads stay.
+
+    Dropping a managed table would delete its files, so a database that holds one is
+    refused: no load made it."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    held = spark.catalog.listTables(database)
+    held = [x for x in held if not x.isTemporary]
+    if any(x.tableType != "EXTERNAL" for x in held):
+        raise ValueError(f"database {database!r} holds tables that no load made; name another one")
+    for x in held:
+        spark.sql(f"DROP TABLE {database}.`{x.name}`")
 
 
 def layout_of(spark: SparkSession, table: str) -> tuple[str, str | None, str | None] | None:
     """(distribution, hash key, sort key) recorded on a serving table, or None."""
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    props = _properties(spark, table)
     if _PROP not in props:
         return None
     distribution, hash_key, sort_key = props[_PROP].split(",")
@@ -90,27 +116,27 @@ def layout_of(spark: SparkSession, table: str) -> tuple[str, str | None, str | N
 def load_serving_warehouse(spark: SparkSession, source: str | Tables, staging: str = "retail_staging",
                            serving: str = "retail_serving", buckets: int | None = None, parallel: int = 4,
                            profile: str = "default") -> DataFrame:
-    """Full refresh: copy every raw table unchanged into staging, then replace each
-    serving table from staging with its layout. ``store_sales`` loads first; the
-    other tables then load concurrently. Every table is replaced on each run, so a
+    """Full refresh: empty the staging and the serving database, copy every raw table
+    unchanged into staging, then write each serving table from staging with its
+    layout. ``store_sales`` loads first; the other tables then load concurrently. A
     rerun after a stop part-way ends in the same state. ``profile`` picks the
-    dimension layouts (see ``PROFILES``)."""
+    dimension layouts (see ``PROFILES``). Databases that hold tables of another kind
+    are refused."""
     t = tables(spark, source)
     layout = PROFILES[profile]
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {staging}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {serving}")
+    for database in (staging, serving):
+        _empty_database(spark, database)
     # Each load writes its files under a new folder of the shared work area and
-    # points the catalog tables there; replacing a table drops only its catalog
-    # entry, never files of an earlier load, and a load never collides with
-    # files left behind by a stopped one.
+    # points the catalog tables there, so it never collides with files left behind
+    # by a stopped one.
     root = work_path(spark, "warehouse", f"run={run_id()}")
 
     def load(name: str) -> None:
         (t[name].write.mode("overwrite").format("parquet").option("path", f"{root}/{staging}/{name}")
          .saveAsTable(f"{staging}.{name}"))
         _write_serving(spark, spark.table(f"{staging}.{name}"), f"{serving}.{name}", name, n, layout,
-                       f"{root}/{serving}/{name}")
+                       f"{root}/{serving}/{name}", _origin(t))
 
     names = list(_schema.TABLES)
     load("store_sales")
@@ -129,11 +155,17 @@ def serving_summary(spark: SparkSession, serving: str = "retail_serving", layout
 
 
 def serving_tables(spark: SparkSession, source: str | Tables, serving: str = "retail_serving") -> Tables:
-    """Serving tables as a ``Tables`` source, loading them first if any is missing."""
-    present = {t.name for t in spark.catalog.listTables(serving)} if spark.catalog.databaseExists(serving) else set()
-    if not set(_schema.TABLES) <= present:
-        load_serving_warehouse(spark, source, serving=serving)
-    return Tables(spark, database=serving)
+    """Serving tables as a ``Tables`` source, loaded first unless a complete load of the
+    same source is there. Tables that a load leaves out are read from the source.
+
+    Files that changed in place since the load are not noticed: load again after that."""
+    t = tables(spark, source)
+    present = {x.name for x in spark.catalog.listTables(serving)} if spark.catalog.databaseExists(serving) else set()
+    loaded = _origin(t) and set(_schema.TABLES) <= present and all(
+        _properties(spark, f"{serving}.{name}").get(_SOURCE) == _origin(t) for name in _schema.TABLES)
+    if not loaded:
+        load_serving_warehouse(spark, t, serving=serving)
+    return Tables(spark, database=serving, beside=t)
 
 
 def warm_replicated_dimensions(spark: SparkSession, source: str | Tables, serving: str = "retail_serving") -> DataFrame:

@@ -9,6 +9,7 @@ unchanged against any of them.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -53,15 +54,22 @@ class Tables:
     ``Tables(spark, database=db)`` reads catalog tables ``db.name``.
     ``Tables(spark, frames={...})`` serves DataFrames already at hand.
     Each table is resolved once per object and reused by every report given it.
+
+    ``beside`` is another source for tables that a database lacks, such as small
+    dimensions that a load leaves in their files. With ``strict`` a report that
+    needs a table found nowhere fails; otherwise it warns and leaves out what it
+    filters or labels by that table.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, beside: "Tables | None" = None, strict: bool = False):
         if sum(x is not None for x in (root, database, frames)) != 1:
             raise ValueError("give exactly one of root, database or frames")
         self.spark = spark
         self.root = root
         self.database = database
+        self.beside = beside
+        self.strict = strict
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._fixed = frames is not None
         self._missing: set[str] = set()
@@ -72,8 +80,10 @@ class Tables:
                 raise FileNotFoundError(f"table {name!r} not given")
             if self.root is not None:
                 self._frames[name] = scan(self.spark, self.root, name)
-            else:
+            elif self.beside is None or self.spark.catalog.tableExists(f"{self.database}.{name}"):
                 self._frames[name] = self.spark.table(f"{self.database}.{name}")
+            else:
+                self._frames[name] = self.beside[name]
         return self._frames[name]
 
     def __contains__(self, name: str) -> bool:
@@ -94,8 +104,13 @@ class Tables:
         return self
 
     def get(self, name: str) -> DataFrame | None:
-        """The table, or None when this source does not hold it."""
-        return self[name] if name in self else None
+        """The table, or None with a warning (an error if ``strict``) when this source does not hold it."""
+        if name in self:
+            return self[name]
+        if self.strict:
+            raise FileNotFoundError(f"table {name!r} not found")
+        warnings.warn(f"no table {name!r}: what the report filters or labels by it is left out", stacklevel=2)
+        return None
 
     def names(self, wanted: Iterable[str] = _schema.TABLES) -> list[str]:
         return [n for n in wanted if n in self]

@@ -33,7 +33,7 @@ def register_external(spark: SparkSession, root: str, database: str = "retail_fi
         path, _ = locate(spark, root, name)
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=_schema.schema(name))
-    return Tables(spark, database=database)
+    return Tables(spark, database=database, beside=Tables(spark, root=root))
 
 
 def table_counts(frames: dict[str, DataFrame]) -> DataFrame:
