@@ -69,7 +69,8 @@ def channel_pnl_summary(spark: SparkSession, source: str | Tables, start: str =
     days, aggregated apart and joined per outlet, with subtotals.
 
     Catalog sales and returns share no outlet key in the ledger, so every call
-    center's sales are paired with every call center's returns."""
+    center's sales count once per call center with returns, and all of those returns
+    count for it. That follows from the returns' totals; no pairs are built."""
     t = tables(spark, source)
     keys = cal.day_keys(start, days)
     dd = t["date_dim"]
@@ -91,10 +92,12 @@ def channel_pnl_summary(spark: SparkSession, source: str | Tables, start: str =
     cs = agg(t["catalog_sales"], "cs_sold_date_sk", "cs_call_center_sk", {"sales": "cs_ext_sales_price",
                                                                           "profit": "cs_net_profit"})
     cr = agg(t["catalog_returns"], "cr_returned_date_sk", "cr_call_center_sk", {"returns": "cr_return_amount",
-                                                                                "loss": "cr_net_loss"}).drop("id")
-    # One row per call center on each side: the pairing is bounded by the number of centers.
-    catalog = cs.crossJoin(F.broadcast(cr)).select(
-        F.lit("catalog channel").alias("channel"), "id", "sales", "returns", (F.col("profit") - F.col("loss")).alias("profit"))
+                                                                                "loss": "cr_net_loss"})
+    cr = cr.agg(F.count(F.lit(1)).alias("centers"), F.sum("returns").alias("returns"), F.count("loss").alias("losses"),
+                F.sum("loss").alias("loss"))  # one row
+    catalog = cs.crossJoin(F.broadcast(cr)).filter("centers > 0").select(
+        F.lit("catalog channel").alias("channel"), "id", (F.col("sales") * F.col("centers")).alias("sales"), "returns",
+        (F.col("profit") * F.col("losses") - F.col("loss")).alias("profit"))
     ws = agg(t["web_sales"].filter(F.col("ws_web_page_sk").isNotNull()), "ws_sold_date_sk", "ws_web_page_sk",
              {"sales": "ws_ext_sales_price", "profit": "ws_net_profit"})
     wr = agg(t["web_returns"].filter(F.col("wr_web_page_sk").isNotNull()), "wr_returned_date_sk", "wr_web_page_sk",
