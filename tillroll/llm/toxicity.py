@@ -37,13 +37,13 @@ class Sentences:
         for _ in range(3):
             end -= (end - words.start > 1) & MARKS[data[end - 1]] if n else 0
         new = np.concatenate([[True], last[:-1] | (words.owner[1:] != words.owner[:-1])])[:n]
-        self.of_word = np.cumsum(new) - 1
+        of_word = (np.cumsum(new) - 1).astype(np.int32)
         self.first = np.flatnonzero(new)
         self.owner = words.owner[self.first]
-        length, of, ids = end - words.start, [self.of_word], [words.buffer.hashes(words.start, end)]
+        length, of, ids = end - words.start, [of_word], [words.buffer.hashes(words.start, end)]
         for k in BEGINNINGS:
             long = np.flatnonzero(length > k)
-            of.append(self.of_word[long])
+            of.append(of_word[long])
             ids.append(words.buffer.hashes(words.start[long], words.start[long] + k) + np.uint64(k << 50))
         self.of, self.ids = np.concatenate(of), (np.concatenate(ids) >> np.uint64(64 - BITS)).astype(np.int32)
 
@@ -64,7 +64,10 @@ def learn(texts: list[bytes], y: np.ndarray, epochs: int = 6, rate: float = 0.3,
     """Sentence weights, with the intercept last, by gradient steps on the documents' likelihood."""
     w, squares = np.zeros((1 << BITS) + 1), np.full((1 << BITS) + 1, 1e-3)
     w[-1] = -5.0  # most sentences are harmless
-    groups = [(Sentences(texts[k : k + 64]), y[k : k + 64]) for k in range(0, len(texts), 64)]
+    groups = []
+    for k in range(0, len(texts), 64):
+        groups.append((Sentences(texts[k : k + 64]), y[k : k + 64]))
+        groups[-1][0].words = None  # every group stays for all epochs: keep its features, not its texts
     for _ in range(epochs):
         for s, label in groups:
             p = s.scores(w)
