@@ -25,6 +25,24 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert footer not in clean[0] and clean[100] == rows[20][1] and 200 not in clean
 
 
+def test_boilerplate_of_several_lines_goes(spark):
+    r = random.Random(2)
+    prose = lambda n: " ".join(str(r.random()) for _ in range(n))
+    menu, footer = [f"Menu entry {k}" for k in range(12)], ["Contact", "All prices with tax", "Back to top"]
+    copied = [prose(20) for _ in range(4)]
+    rows = [(k, "\n".join([*menu, prose(30), prose(30), *footer]), "a") for k in range(60)]
+    rows += [(100 + k, "\n".join([*menu, *copied, *footer]), "a") for k in range(20)]  # copies of one document with the same template
+    rows += [(200 + k, "\n".join([*menu, prose(2), *footer]), "a") for k in range(20)]  # hardly anything but the template
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = quality_rules.quality_rules(docs, max_docs=10, max_repeat_percent=100)
+    found = {x.id: x for x in judged.collect()}
+    assert {found[k].words_left for k in range(60)} == {60}
+    assert {found[100 + k].words_left for k in range(20)} == {80}
+    assert {found[200 + k].words_left for k in range(20)} == {2} and not any(found[200 + k].kept for k in range(20))
+    clean = {x.doc_id: x.text for x in quality_rules.clean_documents(docs, judged).collect()}
+    assert clean[0] == "\n".join(rows[0][1].split("\n")[12:14]) and clean[100] == "\n".join(copied)
+
+
 def test_measures(spark):
     text = "a b c d e f g h\nx # é*\nx # é*\n\na b c d e f g h i"
     row = quality_rules.quality_rules(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")).first()

@@ -8,7 +8,9 @@ beside those that fail the rules on length and repetition.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WIDTH = 8
 
 MEASURES = ("id long, fp long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, lines array<struct<line: long, around: long, words: int>>")
+            "n_repeat_words long, lines array<struct<line: long, before: long, after: long, words: int>>")
 
 
 def line_hash(line: bytes) -> int:
@@ -34,7 +36,7 @@ def line_hash(line: bytes) -> int:
 
 
 def _lines(text: bytes) -> tuple[int, list[dict]]:
-    """Lines equal to an earlier one, and for each distinct line its hash, its neighbours' hash and its words."""
+    """Lines equal to an earlier one, and for each distinct line its hash, its neighbours' hashes and its words."""
     lines = [x for x in text.split(b"\n") if x.strip(BLANKS)]
     hashes = [0, *map(line_hash, lines), 0]
     out: dict[int, dict] = {}
@@ -43,8 +45,7 @@ def _lines(text: bytes) -> tuple[int, list[dict]]:
         if hashes[k] in out:
             out[hashes[k]]["words"] += n
         else:
-            around = xxhash.xxh3_64_intdigest(b"%d %d" % (hashes[k - 1], hashes[k + 1])) - 2**63
-            out[hashes[k]] = {"line": hashes[k], "around": around, "words": n}
+            out[hashes[k]] = {"line": hashes[k], "before": hashes[k - 1], "after": hashes[k + 1], "words": n}
     return len(lines) - len(set(lines)), list(out.values())
 
 
@@ -60,7 +61,7 @@ def repeated_words(words: Words, width: int = REPEAT_WIDTH) -> np.ndarray:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("id", pa.int64()), ("fp", pa.int64()), ("host", pa.string()), *((c, pa.int64()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-                        ("lines", pa.list_(pa.struct([("line", pa.int64()), ("around", pa.int64()), ("words", pa.int32())])))])
+                        ("lines", pa.list_(pa.struct([("line", pa.int64()), ("before", pa.int64()), ("after", pa.int64()), ("words", pa.int32())])))])
     for held in rows.batched(batches):
         repeats = repeated_words(Words([r["bytes"].split() for r in held]))
         out = []
@@ -81,20 +82,56 @@ def measure(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataF
     return rows.texts(docs, id_col, text_col, host).mapInArrow(_measure, MEASURES)
 
 
+def boilerplate(found: list[dict], max_copied: float) -> list[int]:
+    """Those of a host's widespread lines whose surroundings differ, taking lines in a fixed order as one block.
+
+    Each line comes with its ``docs``, its most common neighbours ``before`` and
+    ``after``, and ``copied``, the documents that have it between those two. A line
+    with ``copied`` up to ``max_copied`` of its documents is boilerplate. Another one
+    is if it keeps to a boilerplate line whose own surroundings differ as much among
+    the documents of both: so a footer is followed from its first line to its last,
+    and never on into the text of a document that exists in many copies.
+    """
+    beside, alike = defaultdict(list), {}
+    for x in found:
+        if x["copied"] <= max_copied * x["docs"]:
+            alike[x["line"]] = x["copied"]
+        else:
+            beside[x["before"]].append(x)
+            beside[x["after"]].append(x)
+    # The most documents that can have a line in the same surroundings, smallest first.
+    todo = [(n, line) for line, n in alike.items()]
+    heapify(todo)
+    while todo:
+        n, line = heappop(todo)
+        for x in beside[line]:
+            if x["line"] not in alike and n <= max_copied * x["docs"]:
+                alike[x["line"]] = max(n, x["docs"] - x["copied"])
+                heappush(todo, (alike[x["line"]], x["line"]))
+    return list(alike)
+
+
 def frequent_lines(lines: DataFrame, hosts: DataFrame, max_docs: int, max_share: float, max_copied: float) -> DataFrame:
     """(``host``, ``line``) of lines that too many documents of a host hold in differing surroundings.
 
     Too many are more than ``max_docs`` and more than ``max_share`` of the host's
     documents (``host_docs`` in ``hosts``).
 
-    In copies of one document a line keeps its neighbours. A line whose most common
-    neighbours account for over ``max_copied`` of its documents is therefore copied
-    content, which deduplication handles, and not boilerplate.
+    In copies of one document a line keeps its neighbours, and so do those. Such lines
+    are copied content, which deduplication handles, and not boilerplate.
     """
-    placed = lines.groupBy("host", "line", "around").agg(F.count(F.lit(1)).alias("n"))
-    return (placed.groupBy("host", "line").agg(F.sum("n").alias("docs"), F.max("n").alias("copied"))
-            .filter((F.col("docs") > max_docs) & (F.col("copied") <= max_copied * F.col("docs")))
-            .join(hosts, "host").filter(F.col("docs") > max_share * F.col("host_docs")).select("host", "line"))
+
+    def judge(host: pa.Table) -> pa.Table:
+        found = boilerplate(host.to_pylist(), max_copied)
+        return pa.table({"host": pa.array([host["host"][0].as_py()] * len(found), pa.string()), "line": pa.array(found, pa.int64())})
+
+    placed = lines.groupBy("host", "line", "before", "after").agg(F.count(F.lit(1)).alias("n"))
+    most = F.max(F.struct("n", "before", "after")).alias("most")
+    # A host has at most its mean number of lines per document / max_share such lines, whatever its size.
+    return (placed.groupBy("host", "line").agg(F.sum("n").alias("docs"), most).filter(F.col("docs") > max_docs)
+            .join(hosts, "host").filter(F.col("docs") > max_share * F.col("host_docs"))
+            .select("host", "line", "docs", F.col("most.n").alias("copied"), "most.before", "most.after")
+            .groupBy("host").applyInArrow(judge, "host string, line long"))
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
