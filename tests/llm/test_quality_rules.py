@@ -43,6 +43,13 @@ def test_boilerplate_of_several_lines_goes(spark):
     assert clean[0] == "\n".join(rows[0][1].split("\n")[12:14]) and clean[100] == "\n".join(copied)
 
 
+def test_small_hosts_lose_boilerplate_too(spark):
+    r = random.Random(3)
+    rows = [(k, " ".join(str(r.random()) for _ in range(30)) + "\nAll prices with tax", host) for host, n in (("small", 10), ("large", 400)) for k in range(n)]
+    judged = quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {(x.host, x.words_left) for x in judged.collect()} == {("small", 30), ("large", 30)}
+
+
 def test_measures(spark):
     text = "a b c d e f g h\nx # é*\nx # é*\n\na b c d e f g h i"
     row = quality_rules.quality_rules(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")).first()

@@ -114,8 +114,8 @@ def boilerplate(found: list[dict], max_copied: float) -> list[int]:
 def frequent_lines(lines: DataFrame, hosts: DataFrame, max_docs: int, max_share: float, max_copied: float) -> DataFrame:
     """(``host``, ``line``) of lines that too many documents of a host hold in differing surroundings.
 
-    Too many are more than ``max_docs`` and more than ``max_share`` of the host's
-    documents (``host_docs`` in ``hosts``).
+    Too many are more than ``max_share`` of the host's documents (``host_docs`` in
+    ``hosts``), and more than ``max_docs``, as a few may share a line by chance.
 
     In copies of one document a line keeps its neighbours, and so do those. Such lines
     are copied content, which deduplication handles, and not boilerplate.
@@ -135,7 +135,7 @@ def frequent_lines(lines: DataFrame, hosts: DataFrame, max_docs: int, max_share:
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                  max_docs: int = 50, max_share: float = 0.01, max_copied: float = 0.5, min_left: float = 0.1, min_words: int = 20,
+                  max_docs: int = 5, max_share: float = 0.01, max_copied: float = 0.5, min_left: float = 0.1, min_words: int = 20,
                   max_repeat_percent: int = 30) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``fp``, the measures, ``base_failed``, ``words_left``, ``removed`` (line hashes), ``kept``.
 
