@@ -50,6 +50,14 @@ def test_small_hosts_lose_boilerplate_too(spark):
     assert {(x.host, x.words_left) for x in judged.collect()} == {("small", 30), ("large", 30)}
 
 
+def test_what_is_left_must_be_long_enough(spark):
+    r = random.Random(4)
+    notice = " ".join(f"notice{k}" for k in range(22))
+    rows = [(k, " ".join(str(r.random()) for _ in range(3 if k < 10 else 20)) + "\n" + notice, "a") for k in range(20)]
+    judged = quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {(x.words_left, x.kept) for x in judged.collect()} == {(3, False), (20, True)}
+
+
 def test_measures(spark):
     text = "a b c d e f g h\nx # é*\nx # é*\n\na b c d e f g h i"
     row = quality_rules.quality_rules(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")).first()

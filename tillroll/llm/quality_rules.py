@@ -141,8 +141,8 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A document fails the base rules with under ``min_words`` words, or with more than
     ``max_repeat_percent`` percent of its words in repeated passages. Of the others,
-    those with less than ``min_left`` of their words outside frequent lines are
-    rejected. Missing texts count as empty and fail; documents without a host share
+    those with under ``min_words`` words, or less than ``min_left`` of their words,
+    outside frequent lines are rejected. Missing texts count as empty and fail; documents without a host share
     one; repeated rows count as documents and share a verdict.
     """
     measured = rows.stored(measure(docs, id_col, text_col, host_col), "quality-measures")
@@ -156,7 +156,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return (measured.drop("lines").join(removed, ["id", "fp", "host"], "left")
             .withColumn("words_left", F.col("n_words") - F.coalesce("words_removed", F.lit(0)))
             .withColumn("base_failed", base)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= min_left * F.col("n_words")))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= min_words) & (F.col("words_left") >= min_left * F.col("n_words")))
             .drop("words_removed"))
 
 
