@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import xxhash
@@ -72,6 +73,39 @@ def test_licence_rules(spark):
     assert found == {1: (["MIT"], ["mit-notice"]), 2: (["Apache-2.0", "all-rights-reserved"], ["reserved", "apache-2.0-notice"]), 3: ([], []), 4: ([], ["mit-include"])}
 
 
+GPL_HEADER = """
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
+
+def test_every_licence_rule_on_wrapped_text(spark):
+    """Each rule's sentences as a paragraph each, wrapped at two widths, plain and as a comment."""
+    rows, names = [(0, GPL_HEADER)], ["GPL-3.0"]
+    for name, ids in licences.RULES:
+        for width, sign in ((70, ""), (48, ""), (70, "# "), (61, " * ")):
+            for nth in (0, -1):
+                lines = [line for i in ids for line in [*textwrap.wrap(licences.SENTENCES[i][nth] + ".", width), ""]]
+                rows.append((len(rows), "\n".join(sign + line for line in ["Copyright 2020 The Authors", "", *lines, "Own text follows."])))
+                names.append(name)
+    found = {r.id: r.licences for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[k] for k in range(len(rows))] == [[name] for name in names]
+
+
+def test_licence_sentences_stand_alone(spark):
+    rows = [(1, "Code: released under the MIT License; all rights\nreserved"), (2, "It is not\nreleased under the MIT License."), (3, "All rights. Reserved."),
+            (4, "Released under the MIT License for now."), (5, "Licensed under CC BY 4.0\n- All rights reserved!\n")]
+    found = {r.id: r.licences for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: ["MIT", "all-rights-reserved"], 2: [], 3: [], 4: [], 5: ["CC-BY-4.0", "all-rights-reserved"]}
+
+
 def test_tokens_equal_the_tokenizer_file():
     words = packing.WordTokens(os.environ["TOKENIZER_DIR"])
     for text in ("", " ", "a  b", "Don't stop, caf\u00e9 x1 22!\n\n next\tline ", "\n x\n", "a<|endoftext|> b", "nul\0 byte", "\u00a0wide \u2003blank"):

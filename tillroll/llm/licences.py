@@ -1,12 +1,14 @@
 """Licence recognition by sentence rules.
 
-A text is cut into sentences, each sentence is normalised and looked up in a table
-of known licence sentences, and the resulting sequence of identifiers is matched
-against rules: ordered lists of identifiers that together state a licence.
+The sentences of a text are compared with a table of known licence sentences,
+however they are wrapped or indented, and the resulting sequence of identifiers is
+matched against rules: ordered lists of identifiers that together state a licence.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +56,22 @@ def plain(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^a-z0-9]+", " "))
 
 
-def sentences(text: Column) -> Column:
-    """Sentences end at ``.``, ``!``, ``?``, ``:`` or ``;`` before white space, and at line ends.
+def known_sentences(wordings: list[str]) -> str:
+    """A regular expression that finds the ``wordings`` (its first group) where they are whole sentences of a text.
 
-    A line that goes on with a small letter belongs to the sentence before it, as in
-    licence texts wrapped at a fixed width.
+    Sentences end at ``.``, ``!``, ``?``, ``:`` or ``;`` before white space, and at line
+    ends unless the next line goes on with a small letter. Inside a wording, lines may
+    end anywhere and start with comment signs; sentence ends count where the wording
+    itself has such a sign.
     """
-    return F.split(text, r"(?<=[.!?:;])\s+|\s*\n\s*(?![a-z\s])")
+
+    def spaced(wording: str) -> str:
+        parts = re.split(r"([^A-Za-z0-9]+)", wording.strip())
+        return "".join(("[^A-Za-z0-9]+" if re.search("[.!?:;]", x) else "[^A-Za-z0-9.!?:;]+") if k % 2 else x for k, x in enumerate(parts))
+
+    line_end = r"\n\s*(?![a-z\s])"
+    return (rf"(?:\A|[.!?:;]\s|{line_end})[^A-Za-z0-9]*+((?i:{'|'.join(map(spaced, wordings))}))"
+            rf"(?=[^A-Za-z0-9]*?(?:\z|(?<=[.!?:;])\s|{line_end}))")
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -75,8 +86,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     known, rules = known or SENTENCES, rules or RULES
     pairs = [x for name, wordings in known.items() for w in wordings for x in (plain(F.lit(w)), F.lit(name))]
     table = F.create_map(*pairs)
-    text = rows.text_of(text_col)
-    found = F.filter(F.transform(sentences(text), lambda s: F.try_element_at(table, plain(s))), lambda x: x.isNotNull())
+    pattern = F.lit(known_sentences([w for wordings in known.values() for w in wordings]))
+    found = F.transform(F.regexp_extract_all(rows.text_of(text_col), pattern, F.lit(1)), lambda s: F.try_element_at(table, plain(s)))
     seen = docs.select(*rows.key_of(id_col, text_col), found.alias("sentences"))
     line = F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|"))
     hit = lambda ids: F.col("line").contains("|" + "|".join(ids) + "|")
