@@ -112,6 +112,13 @@ def test_tokens_equal_the_tokenizer_file():
         assert words.encode(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_packs_take_several_pieces_of_one_short_length():
+    histogram = {600: 1000, 100: 4000}
+    patterns = packing.pack_histogram(histogram, 1024)
+    assert sum(n for _, n in patterns) == 1000 and all(sum(p) <= 1024 for p, _ in patterns)
+    assert {length: sum(p.count(length) * n for p, n in patterns) for length in histogram} == histogram
+
+
 def test_mixture_meets_capped_targets(spark):
     rows = [(k, "w " * (k % 7 + 1), s) for k, s in enumerate("a" * 300 + "b" * 10 + "c" * 40)]
     found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

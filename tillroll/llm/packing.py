@@ -117,26 +117,23 @@ def pack_histogram(histogram: dict[int, int], size: int = SEQUENCE) -> list[tupl
     room: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)  # free tokens -> patterns
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
-        placed = []
-        # Emptiest packs first. A pack takes as many pieces of this length as fit one after the other.
-        for free in sorted((f for f in room if f >= length), reverse=True):
+        # Emptiest packs first. A pack that took a piece is at once among those with less room, and can take another.
+        for free in range(max(room, default=0), length - 1, -1):
             while left and room[free]:
                 pattern, count = room[free].pop()
                 used = min(left, count)
                 if used < count:
                     room[free].append((pattern, count - used))
-                placed.append((free - length, pattern + (length,), used))
+                room[free - length].append((pattern + (length,), used))
                 left -= used
             if not left:
                 break
         if left:
             each = size // length
             if left >= each:
-                placed.append((size - each * length, (length,) * each, left // each))
+                room[size - each * length].append(((length,) * each, left // each))
             if left % each:
-                placed.append((size - left % each * length, (length,) * (left % each), 1))
-        for free, pattern, count in placed:
-            room[free].append((pattern, count))
+                room[size - left % each * length].append(((length,) * (left % each), 1))
     return [x for free in sorted(room) for x in room[free]]
 
 
