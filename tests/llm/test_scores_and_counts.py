@@ -99,6 +99,15 @@ def test_every_licence_rule_on_wrapped_text(spark):
     assert [found[k] for k in range(len(rows))] == [[name] for name in names]
 
 
+def test_related_licences_are_told_apart(spark):
+    second = GPL_HEADER.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
+    lesser = second.replace("GNU General Public License as", "GNU Lesser General Public License as").replace("version 2", "version 2.1").replace("program", "library")
+    affero = GPL_HEADER.replace("GNU General Public License as", "GNU Affero General Public License as")
+    docs = spark.createDataFrame(list(enumerate([GPL_HEADER, second, lesser, affero])), "doc_id long, text string")
+    found = {r.id: r.licences for r in licences.scan_licences(docs).collect()}
+    assert found == {0: ["GPL-3.0"], 1: ["GPL-2.0"], 2: ["LGPL-2.1"], 3: ["AGPL-3.0"]}
+
+
 def test_licence_sentences_stand_alone(spark):
     rows = [(1, "Code: released under the MIT License; all rights\nreserved"), (2, "It is not\nreleased under the MIT License."), (3, "All rights. Reserved."),
             (4, "Released under the MIT License for now."), (5, "Licensed under CC BY 4.0\n- All rights reserved!\n")]

@@ -23,8 +23,15 @@ SENTENCES = {
     "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"],
     "mit-include": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"],
     "gpl-3.0-notice": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3"],
-    "gpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
-    "gpl-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"],
+    # The punctuation of version 2: it stands for that of version 3 too.
+    "gpl-free": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version"],
+    "gpl-2.0-free": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"],
+    "lgpl-3.0-free": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version"],
+    "lgpl-2.1-free": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"],
+    "agpl-3.0-free": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version"],
+    "gpl-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE", "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"],
+    "mpl-2.0-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"],
@@ -42,6 +49,12 @@ RULES = [
     ("MIT", ["mit-grant", "mit-include"]),
     ("GPL-3.0", ["gpl-3.0-notice"]),
     ("GPL-3.0", ["gpl-free", "gpl-warranty"]),
+    ("GPL-2.0", ["gpl-2.0-free", "gpl-warranty"]),
+    ("LGPL-3.0", ["lgpl-3.0-free", "gpl-warranty"]),
+    ("LGPL-2.1", ["lgpl-2.1-free", "gpl-warranty"]),
+    ("AGPL-3.0", ["agpl-3.0-free", "gpl-warranty"]),
+    ("MPL-2.0", ["mpl-2.0-notice"]),
+    ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4.0-notice"]),
@@ -81,7 +94,9 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A licence is found when one of its rules occurs without a gap in the sequence of
     known sentences; unknown sentences in between don't count. A rule that another
     found rule extends (two clauses of a three-clause text) is not reported. Missing
-    and empty texts give empty arrays. Each row is judged by itself: no shuffle.
+    and empty texts give empty arrays, and so do licences that no rule names: an empty
+    array means that none of the known ones is stated, not that there is no licence.
+    Each row is judged by itself: no shuffle.
     """
     known, rules = known or SENTENCES, rules or RULES
     pairs = [x for name, wordings in known.items() for w in wordings for x in (plain(F.lit(w)), F.lit(name))]
