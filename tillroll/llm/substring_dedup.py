@@ -1,8 +1,9 @@
 """Repeated passages of words, found from fixed-block anchors.
 
-Documents are indexed by non-overlapping blocks of words, every rolling window of a
-block's width is probed against that index, and hits are extended to the longest
-runs of windows that an earlier place repeats word for word.
+Documents are indexed by non-overlapping blocks of words and every rolling window of a
+block's width is probed against that index. The longer windows around hits are then
+compared by 96-bit hashes of their words, and those that an earlier place repeats are
+marked; overlapping ones make up the longest repeated runs.
 """
 
 from __future__ import annotations
