@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import schema as _schema
-from tillroll.sources.tables import Tables, tables
+from tillroll.sources.tables import SOURCE_PROPERTY, Tables, table_properties, tables
 from tillroll.sources.views import table_counts
 from tillroll.sources.workspace import run_id, work_path
 
@@ -51,7 +51,6 @@ PROFILES = {
 }
 
 _PROP = "tillroll.layout"
-_SOURCE = "tillroll.source"
 
 
 def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str, buckets: int,
@@ -74,22 +73,13 @@ def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str
         writer = staged.repartition(buckets).write.mode("overwrite").format("parquet")
     writer.option("path", path).saveAsTable(table)
     value = ",".join([distribution, hash_key or "", sort_key or ""])
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PROP}' = '{value}', '{_SOURCE}' = {_quoted(origin)})")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PROP}' = '{value}', '{SOURCE_PROPERTY}' = {_quoted(origin)})")
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _properties(spark: SparkSession, table: str) -> dict[str, str]:
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-
-
-def _origin(t: Tables) -> str:
-    """What tells one source from another; empty for tables that exist only in this session."""
-    return t.root.rstrip("/") if t.root is not None else f"database {t.database}" if t.database is not None else ""
-
-
 def _empty_database(spark: SparkSession, database: str) -> None:
     """Create ``database``, or drop all its table entries; files of earlier loads stay.
 
@@ -106,7 +96,7 @@ def _empty_database(spark: SparkSession, database: str) -> None:
 
 def layout_of(spark: SparkSession, table: str) -> tuple[str, str | None, str | None] | None:
     """(distribution, hash key, sort key) recorded on a serving table, or None."""
-    props = _properties(spark, table)
+    props = table_properties(spark, table)
     if _PROP not in props:
         return None
     distribution, hash_key, sort_key = props[_PROP].split(",")
@@ -136,7 +126,7 @@ def load_serving_warehouse(spark: SparkSession, source: str | Tables, staging: s
         (t[name].write.mode("overwrite").format("parquet").option("path", f"{root}/{staging}/{name}")
          .saveAsTable(f"{staging}.{name}"))
         _write_serving(spark, spark.table(f"{staging}.{name}"), f"{serving}.{name}", name, n, layout,
-                       f"{root}/{serving}/{name}", _origin(t))
+                       f"{root}/{serving}/{name}", t.origin)
 
     names = list(_schema.TABLES)
     load("store_sales")
@@ -161,8 +151,8 @@ def serving_tables(spark: SparkSession, source: str | Tables, serving: str = "re
     Files that changed in place since the load are not noticed: load again after that."""
     t = tables(spark, source)
     present = {x.name for x in spark.catalog.listTables(serving)} if spark.catalog.databaseExists(serving) else set()
-    loaded = _origin(t) and set(_schema.TABLES) <= present and all(
-        _properties(spark, f"{serving}.{name}").get(_SOURCE) == _origin(t) for name in _schema.TABLES)
+    loaded = t.origin and set(_schema.TABLES) <= present and all(
+        table_properties(spark, f"{serving}.{name}").get(SOURCE_PROPERTY) == t.origin for name in _schema.TABLES)
     if not loaded:
         load_serving_warehouse(spark, t, serving=serving)
     return Tables(spark, database=serving, beside=t)

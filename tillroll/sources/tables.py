@@ -47,6 +47,14 @@ def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return locate(spark, root, name)[1]
 
 
+#: Table property in which a load records where its rows came from (see ``Tables.origin``).
+SOURCE_PROPERTY = "tillroll.source"
+
+
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
 class Tables:
     """Name → DataFrame mapping over Parquet files or catalog tables.
 
@@ -56,7 +64,8 @@ class Tables:
     Each table is resolved once per object and reused by every report given it.
 
     ``beside`` is another source for tables that a database lacks, such as small
-    dimensions that a load leaves in their files. With ``strict`` a report that
+    dimensions that a load leaves in their files; by default the source that the
+    load recorded. With ``strict`` a report that
     needs a table found nowhere fails; otherwise it warns and leaves out what it
     filters or labels by that table.
     """
@@ -80,12 +89,31 @@ class Tables:
                 raise FileNotFoundError(f"table {name!r} not given")
             if self.root is not None:
                 self._frames[name] = scan(self.spark, self.root, name)
-            elif self.beside is None or self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            elif self.spark.catalog.tableExists(f"{self.database}.{name}"):
                 self._frames[name] = self.spark.table(f"{self.database}.{name}")
             else:
+                self.beside = self.beside or self._recorded_source()
+                if self.beside is None:
+                    raise FileNotFoundError(f"table {name!r} not found in database {self.database!r}")
                 self._frames[name] = self.beside[name]
         return self._frames[name]
 
+    @property
+    def origin(self) -> str:
+        """What tells one source from another; empty for tables that exist only in this session."""
+        return self.root.rstrip("/") if self.root is not None else f"database {self.database}" if self.database is not None else ""
+
+    def _recorded_source(self) -> "Tables | None":
+        """The source that the loaded tables of this database name, if it is one that can be read again."""
+        for name in _schema.TABLES:
+            if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+                origin = table_properties(self.spark, f"{self.database}.{name}").get(SOURCE_PROPERTY)
+                if not origin or origin == self.origin:
+                    return None
+                database = origin.removeprefix("database ")
+                return Tables(self.spark, database=database) if database != origin else Tables(self.spark, root=origin)
+        return None
+
     def __contains__(self, name: str) -> bool:
         if name in self._missing:
             return False
