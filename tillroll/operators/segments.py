@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def top_spenders(lines: DataFrame, customer: str, spend: Column, within: Column, fraction: float) -> DataFrame:
+def top_spenders(lines: DataFrame, customer: str, spend: Column, within: Column, fraction: float, known: DataFrame) -> DataFrame:
     """Customers whose total ``spend`` exceeds ``fraction`` of the largest customer
     total over lines meeting ``within``. One aggregation gives both totals per
-    customer; the maximum is a one-row aggregate of those."""
+    customer; the maximum is a one-row aggregate of those. Only customers in ``known``
+    (one column) take part; they are looked up by total, not by line."""
     per = lines.groupBy(customer).agg(F.sum(spend).alias("_all"), F.sum(F.when(within, spend)).alias("_within"))
+    per = per.join(known, per[customer] == known[known.columns[0]], "left_semi")
     top = per.agg(F.max("_within").alias("_top"))
     return (per.crossJoin(F.broadcast(top)).filter(F.col("_all") > F.lit(Decimal(str(fraction))) * F.col("_top"))
             .select(customer))

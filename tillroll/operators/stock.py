@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.arith import int_div
@@ -36,11 +36,17 @@ def stock_volatility(readings: DataFrame, keys: Sequence[str], period: str, peri
     return out
 
 
-def stock_shortfall(lines: DataFrame, readings: DataFrame, item: str, week: str, quantity: str,
+def stock_shortfall(lines: DataFrame, readings: DataFrame, item: str, week: str, quantity: str, sums: Sequence[str],
                     reading_week: str = "inv_week") -> DataFrame:
-    """Each sale line paired with every reading of its item in the same week whose
-    quantity on hand is below the line's quantity: an equi-join on (item, week)
-    with the quantity test as a residual condition."""
-    cond: Column = ((lines[item] == readings["inv_item_sk"]) & (lines[week] == readings[reading_week])
-                    & (readings["inv_quantity_on_hand"] < lines[quantity]))
-    return lines.join(readings, cond)
+    """Stock readings that fall short of some line of their item and week, each with the
+    totals of ``sums`` over the lines that ordered more than it shows.
+
+    Lines are totalled per ordered quantity first, and the few quantities of an item and
+    week travel as one row. So a reading meets one row, however many lines it fails."""
+    ordered = lines.groupBy(item, week, quantity).agg(*[F.sum(c).alias(c) for c in sums])
+    ordered = ordered.groupBy(item, week).agg(F.collect_list(F.struct(F.col(quantity).alias("ordered"), *sums)).alias("_ordered"))
+    met = readings.join(ordered, (readings["inv_item_sk"] == ordered[item]) & (readings[reading_week] == ordered[week]))
+    unmet = F.filter("_ordered", lambda o: o["ordered"] > F.col("inv_quantity_on_hand"))
+    met = met.withColumn("_unmet", unmet).filter(F.size("_unmet") > 0)
+    totals = [F.expr(f"aggregate(_unmet, 0L, (total, o) -> total + o.{c})").alias(c) for c in sums]
+    return met.select(*readings.columns, item, week, *totals)

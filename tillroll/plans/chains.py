@@ -3,13 +3,15 @@ channel mixes per item; customer value segments; ranked extremes; running totals
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar as cal
 from tillroll.functions.arith import conform, int_div, ordered, top
 from tillroll.operators.channels import CHANNELS, returns, sales, stack_channels
-from tillroll.operators.extremes import rank_extremes, ranked
+from tillroll.operators.extremes import rank_extremes, rank_overall
 from tillroll.operators.mix import channel_mix
 from tillroll.operators.peers import exact
 from tillroll.operators.rebuy import moment_stats, rebuy_totals, summed_moments, weighted_moments
@@ -230,10 +232,9 @@ def _best_customer_lines(t: Tables, first_year: int, last_year: int, year: int,
     shoppers = t["shopper"].select("c_customer_sk")
     in_years = F.broadcast(dd.filter(F.col("d_year").between(first_year, last_year)).select(
         F.col("d_date_sk").alias("year_day"), F.lit(True).alias("in_years")))
-    known = (ss.join(shoppers, ss.ss_customer_sk == shoppers.c_customer_sk, "left_semi")
-             .join(in_years, F.col("ss_sold_date_sk") == F.col("year_day"), "left"))
-    best = top_spenders(known, "ss_customer_sk", F.col("ss_quantity") * F.col("ss_sales_price"),
-                        F.col("in_years").isNotNull(), fraction).select(F.col("ss_customer_sk").alias("best_sk"))
+    spent = ss.join(in_years, F.col("ss_sold_date_sk") == F.col("year_day"), "left")
+    best = top_spenders(spent, "ss_customer_sk", F.col("ss_quantity") * F.col("ss_sales_price"),
+                        F.col("in_years").isNotNull(), fraction, shoppers).select(F.col("ss_customer_sk").alias("best_sk"))
     mkeys = cal.month_keys(year, month)
     frames = {}
     for ch in ("catalog", "web"):
@@ -309,7 +310,9 @@ def best_worst_items(spark: SparkSession, source: str | Tables, store_sk: int =
     # One pass: each item's mean profit, and its share of the no-address lines from
     # which the baseline mean is summed.
     no_addr = F.when(F.col("ss_addr_sk").isNull(), F.col("ss_net_profit"))
-    per_item = lines.groupBy("ss_item_sk").agg(F.avg("ss_net_profit").alias("rank_col"),
+    # An exact quotient tells means apart that agree in the decimals an average keeps.
+    mean = F.try_divide(F.sum("ss_net_profit").cast("decimal(19,2)"), F.count("ss_net_profit").cast("decimal(19,0)"))
+    per_item = lines.groupBy("ss_item_sk").agg(mean.alias("rank_col"),
                                                F.sum(no_addr).alias("_base_sum"), F.count(no_addr).alias("_base_cnt"))
     baseline = per_item.agg((F.sum("_base_sum") / F.sum("_base_cnt")).alias("baseline"))
     means = (per_item.crossJoin(F.broadcast(baseline))
@@ -329,27 +332,26 @@ def return_ratio_ranks(spark: SparkSession, source: str | Tables, year: int = 20
     quantity ratio or returned money ratio, over profitable lines with large returns."""
     t = tables(spark, source)
     keys = cal.month_keys(year, month)
-    by_channel = {}
+    per_channel = []
     for ch in ("web", "catalog", "store"):
         lines = dated(sales(t, ch, ["sold_date_sk", "item_sk", "order_number", "quantity", "net_paid", "net_profit"]),
                       t["date_dim"], "sold_date_sk", (F.col("d_year") == year) & (F.col("d_moy") == month), keys)
         lines = lines.filter((F.col("net_profit") > 1) & (F.col("net_paid") > 0) & (F.col("quantity") > 0))
         rets = returns(t, ch, ["order_number", "item_sk", "return_quantity", "return_amt"]).filter(
             F.col("return_amt") > F.lit(min_return))
-        joined = lines.join(rets, ["order_number", "item_sk"])
-        per = joined.groupBy("item_sk").agg(
+        per_channel.append(lines.join(rets, ["order_number", "item_sk"]).groupBy("item_sk").agg(
             (F.sum(F.coalesce(F.col("return_quantity"), F.lit(0))).cast("decimal(19,0)")
              / F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("decimal(19,0)")).alias("return_ratio"),
             (F.sum(F.coalesce(F.col("return_amt"), F.lit(0))) / F.sum(F.coalesce(F.col("net_paid"), F.lit(0)))).alias("currency_ratio"))
-        per = (ranked(ranked(per, "return_rank", F.col("return_ratio").asc()), "currency_rank",
-                      F.col("currency_ratio").asc())
-               .filter((F.col("return_rank") <= keep) | (F.col("currency_rank") <= keep))
-               .select(F.lit(ch).alias("channel"), F.col("item_sk").alias("item"),
-                       F.col("return_ratio").cast("double").alias("return_ratio"), "return_rank", "currency_rank"))
-        if ch == "web":
-            per = ordered(per, ["return_rank", "currency_rank", "item"]).limit(100)
-        by_channel[ch] = per
-    df = by_channel["web"].unionByName(by_channel["catalog"]).unionByName(by_channel["store"]).distinct()
+            .select(F.lit(ch).alias("channel"), "*"))
+    per = reduce(DataFrame.unionByName, per_channel)
+    low = (rank_overall(per, {"return_rank": "return_ratio", "currency_rank": "currency_ratio"}, ["channel"])
+           .filter((F.col("return_rank") <= keep) | (F.col("currency_rank") <= keep))
+           .select("channel", F.col("item_sk").alias("item"), F.col("return_ratio").cast("double").alias("return_ratio"),
+                   "return_rank", "currency_rank"))
+    # The web channel shows 100 rows at most.
+    place = F.row_number().over(Window.partitionBy("channel").orderBy("return_rank", "currency_rank", "item"))
+    df = low.withColumn("place", place).filter((F.col("channel") != "web") | (F.col("place") <= 100))
     df = conform(df, "channel string, item bigint, return_ratio double, return_rank int, currency_rank int")
     return ordered(df, ["channel", "return_rank", "currency_rank", "item"])
 

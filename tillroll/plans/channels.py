@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar as cal
 from tillroll.functions.arith import conform, top
 from tillroll.operators.channels import CHANNELS, sales, stack_channels
-from tillroll.operators.overlap import count_in_all, count_only_first, membership
+from tillroll.operators.overlap import membership
 from tillroll.operators.star import dated
 from tillroll.sources.tables import Tables, tables
 
@@ -65,31 +67,44 @@ def category_sales_all_channels(spark: SparkSession, source: str | Tables, categ
     return top(conform(df, "i_item_id string, total_sales decimal(17,2)"), ["i_item_id", "total_sales"])
 
 
-def _customer_days(t: Tables, first_seq: int, last_seq: int) -> dict[str, DataFrame]:
-    """Per channel, the (last name, first name, date) of buyers' lines in a month-sequence range."""
-    frames = {}
+def _customer_days(t: Tables, first_seq: int, last_seq: int) -> tuple[DataFrame, list[dict[str, str]]]:
+    """Per (last name, first name), a mask of the days with lines for each channel and
+    month; and the mask columns, one dict of channels per month.
+
+    Lines are reduced to one row of masks per customer and channel before anything is
+    joined, and these are combined per name."""
     shoppers = t["shopper"].select("c_customer_sk", "c_last_name", "c_first_name")
+    months = {seq: {ch: f"{ch}_{seq}" for ch in CHANNELS} for seq in range(first_seq, last_seq + 1)}
+    parts = []
     for ch in CHANNELS:
         lines = dated(sales(t, ch, ["sold_date_sk", "customer_sk"]), t["date_dim"], "sold_date_sk",
                       F.col("d_month_seq").between(first_seq, last_seq), cal.month_seq_keys(first_seq, last_seq),
-                      ["d_date"])
-        # No per-channel distinct: the membership aggregation removes repeats
-        # (partially, inside each task) in the same shuffle.
-        frames[ch] = (lines.join(shoppers, lines.customer_sk == shoppers.c_customer_sk)
-                      .select("c_last_name", "c_first_name", "d_date"))
-    return frames
+                      ["d_month_seq", "d_dom"])
+        day = F.expr("shiftleft(1, d_dom - 1)")
+        parts.append(lines.filter("customer_sk is not null").groupBy("customer_sk").agg(
+            *[F.bit_or(F.when(F.col("d_month_seq") == seq, day)).alias(columns[ch]) for seq, columns in months.items()]))
+    masks = [column for columns in months.values() for column in columns.values()]
+    stacked = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
+    names = (stacked.join(shoppers, stacked.customer_sk == shoppers.c_customer_sk).groupBy("c_last_name", "c_first_name")
+             .agg(*[F.coalesce(F.bit_or(c), F.lit(0)).alias(c) for c in masks]))
+    return names, list(months.values())
+
+
+def _count_days(names: DataFrame, days: list[Column]) -> DataFrame:
+    """One row: days set in the masks ``days``, over all names."""
+    return names.agg(F.coalesce(F.sum(reduce(Column.__add__, [F.bit_count(d) for d in days])), F.lit(0)).cast("bigint").alias("cnt"))
 
 
 def all_channel_customer_days(spark: SparkSession, source: str | Tables, first_seq: int = 1200, last_seq: int = 1211) -> DataFrame:
     """Number of (last name, first name, date) triples present in all three channels."""
-    frames = _customer_days(tables(spark, source), first_seq, last_seq)
-    return count_in_all(frames, ["c_last_name", "c_first_name", "d_date"])
+    names, months = _customer_days(tables(spark, source), first_seq, last_seq)
+    return _count_days(names, [F.col(m["store"]).bitwiseAND(F.col(m["catalog"])).bitwiseAND(F.col(m["web"])) for m in months])
 
 
 def store_only_customer_days(spark: SparkSession, source: str | Tables, first_seq: int = 1200, last_seq: int = 1211) -> DataFrame:
     """Number of store (last name, first name, date) triples absent from both other channels."""
-    frames = _customer_days(tables(spark, source), first_seq, last_seq)
-    return count_only_first(frames, ["c_last_name", "c_first_name", "d_date"])
+    names, months = _customer_days(tables(spark, source), first_seq, last_seq)
+    return _count_days(names, [F.col(m["store"]).bitwiseAND(F.bitwise_not(F.col(m["catalog"]).bitwiseOR(F.col(m["web"])))) for m in months])
 
 
 def store_catalog_overlap(spark: SparkSession, source: str | Tables, first_seq: int = 1200, last_seq: int = 1211) -> DataFrame:
@@ -116,8 +131,8 @@ def _channel_item_groups(t: Tables, first_year: int, last_year: int, periods: di
     the lines and the quantity x list price totals within the years, plus line count
     and sales of each named period.
 
-    Every statistic the cross-channel reports need is a conditional sum of this one
-    aggregation, so each fact is scanned once and only per-group rows are shuffled.
+    Every statistic the cross-channel reports need is a conditional sum, so each fact is
+    scanned once. Lines are summed per item key before they meet the item table.
     Lines whose item is unknown form a group with NULL ids (they still count in the
     years' line value)."""
     year_keys = cal.year_keys(first_year, last_year)
@@ -127,35 +142,34 @@ def _channel_item_groups(t: Tables, first_year: int, last_year: int, periods: di
              *[cond.alias(f"in_{name}") for name, (cond, _) in periods.items()]]
     days = F.broadcast(dd.filter(F.col("d_date_sk").between(*keys)).select("d_date_sk", *flags))
     items = t["item"].select("i_item_sk", *_IDS)
+    value = F.col("quantity") * F.col("list_price")
+    aggs = [F.count(F.when(F.col("in_years"), 1)).alias("n_years"),
+            F.sum(F.when(F.col("in_years"), value)).alias("value_sum"),
+            F.count(F.when(F.col("in_years"), value)).alias("value_cnt")]
+    for name in periods:
+        aggs += [F.sum(F.when(F.col(f"in_{name}"), value)).alias(f"sales_{name}"),
+                 F.count(F.when(F.col(f"in_{name}"), 1)).alias(f"number_{name}")]
     parts = []
     for ch in CHANNELS:
         lines = sales(t, ch, ["sold_date_sk", "item_sk", "quantity", "list_price"]).filter(
             cal.in_keys("sold_date_sk", keys))
-        lines = lines.join(days, lines.sold_date_sk == days.d_date_sk).join(
-            items, F.col("item_sk") == items.i_item_sk, "left")
-        parts.append(lines.select(F.lit(ch).alias("channel"), *_IDS, "in_years",
-                                  *[f"in_{name}" for name in periods],
-                                  (F.col("quantity") * F.col("list_price")).alias("value")))
+        per_item = lines.join(days, lines.sold_date_sk == days.d_date_sk).groupBy("item_sk").agg(*aggs)
+        parts.append(per_item.select(F.lit(ch).alias("channel"), "*"))
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    aggs = [F.count(F.when(F.col("in_years"), 1)).alias("n_years"),
-            F.sum(F.when(F.col("in_years"), F.col("value"))).alias("value_sum"),
-            F.count(F.when(F.col("in_years"), F.col("value"))).alias("value_cnt")]
-    for name in periods:
-        aggs += [F.sum(F.when(F.col(f"in_{name}"), F.col("value"))).alias(f"sales_{name}"),
-                 F.count(F.when(F.col(f"in_{name}"), 1)).alias(f"number_{name}")]
-    return stacked.groupBy("channel", *_IDS).agg(*aggs)
+    measures = [c for c in stacked.columns if c not in ("channel", "item_sk")]
+    return (stacked.join(items, stacked.item_sk == items.i_item_sk, "left").groupBy("channel", *_IDS)
+            .agg(*[F.sum(c).alias(c) for c in measures]))
 
 
 def _cross_sales(groups: DataFrame, periods: list[str]) -> DataFrame:
     """Per (channel, ids) of brand/class/category groups sold in every channel over
     the years: each period's sales and line count, with the mean line value of the
-    years. Windows over the per-group rows (one row per channel and ids) attach the
-    channel count per ids and the overall mean without re-reading the groups."""
+    years. A window over the per-group rows (one row per channel and ids) attaches the
+    channel count per ids; the overall mean is a one-row aggregate."""
     present = F.when((F.col("n_years") > 0) & F.col("i_brand_id").isNotNull() & F.col("i_class_id").isNotNull()
                      & F.col("i_category_id").isNotNull(), 1)
-    everything = Window.partitionBy()
-    out = (groups.withColumn("_channels", F.count(present).over(Window.partitionBy(*_IDS)))
-           .withColumn("average_sales", F.sum("value_sum").over(everything) / F.sum("value_cnt").over(everything))
+    mean = groups.agg((F.sum("value_sum") / F.sum("value_cnt")).alias("average_sales"))
+    out = (groups.withColumn("_channels", F.count(present).over(Window.partitionBy(*_IDS))).crossJoin(F.broadcast(mean))
            .filter(F.col("_channels") == len(CHANNELS)))
     return out.select("channel", *_IDS, "average_sales",
                       *[c for p in periods for c in (F.col(f"sales_{p}"), F.col(f"number_{p}"))])
@@ -209,7 +223,7 @@ def cross_channel_item_yoy(spark: SparkSession, source: str | Tables, first_year
 
     ty, ly = side("ty", "ty"), side("ly", "ly")
     df = ty.join(ly, [ty[f"ty_{c.replace('i_', '')}"] == ly[f"ly_{c.replace('i_', '')}"] for c in _IDS])
-    df = conform(df, "ty_channel string, ty_brand_id int, ty_class_id int, ty_category_id int, ty_sales decimal(17,2), "
+    df = conform(df, "ty_channel string, ty_brand_id int, ty_class_id int, ty_category_id int, ty_sales decimal(28,2), "
                      "ty_number_sales bigint, ly_channel string, ly_brand_id int, ly_class_id int, ly_category_id int, "
-                     "ly_sales decimal(17,2), ly_number_sales bigint")
+                     "ly_sales decimal(28,2), ly_number_sales bigint")
     return top(df, ["ty_brand_id", "ty_class_id", "ty_category_id"])

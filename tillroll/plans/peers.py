@@ -159,9 +159,10 @@ def _returned_color_spend(t: Tables, color: str, market_id: int, fraction: float
     addrs = (t["customer_address"]
              .groupBy("ca_zip", F.upper("ca_country").alias("ca_country_uc"), "ca_state")
              .agg(F.count(F.lit(1)).alias("n_addr")))
-    lines = (ss.join(sr, (ss.ss_ticket_number == sr.sr_ticket_number) & (ss.ss_item_sk == sr.sr_item_sk))
+    # Only lines of the market's few stores meet the returns.
+    lines = (ss.join(stores, ss.ss_store_sk == stores.s_store_sk)
+             .join(sr, (ss.ss_ticket_number == sr.sr_ticket_number) & (ss.ss_item_sk == sr.sr_item_sk))
              .join(items, F.col("ss_item_sk") == items.i_item_sk)
-             .join(stores, F.col("ss_store_sk") == stores.s_store_sk)
              .join(shoppers, F.col("ss_customer_sk") == shoppers.c_customer_sk))
     lines = lines.join(addrs, (lines.s_zip == addrs.ca_zip) & (lines.c_birth_country == addrs.ca_country_uc))
     groups = (lines.groupBy("c_last_name", "c_first_name", "s_store_name", "ca_state", "s_state", "i_color",
