@@ -53,27 +53,50 @@ PROFILES = {
 _PROP = "tillroll.layout"
 
 
+def write_bucketed(rows: DataFrame, name: str, buckets: int, path: str, table: str, layout: dict = LAYOUT, keep: bool = False) -> None:
+    """Write fact rows under ``path``, bucketed and ordered as ``layout`` says for ``name``.
+
+    Bucketed files are written through a table entry, ``table``; unless kept, it goes again
+    and the files stay."""
+    _, hash_key, sort_key = layout[name]
+    # Rebalancing on the bucket key groups each bucket's rows, while adaptive
+    # execution splits a bucket that holds a hot key over several writers
+    # (several files in that bucket) instead of one straggling task.
+    writer = rows.hint("rebalance", hash_key).write.mode("overwrite").format("parquet").bucketBy(buckets, hash_key)
+    if sort_key:
+        writer = writer.sortBy(sort_key)
+    writer.option("path", path).saveAsTable(table)
+    if not keep:
+        rows.sparkSession.sql(f"DROP TABLE {table}")
+
+
+def create_serving_table(spark: SparkSession, table: str, name: str, buckets: int, path: str, origin: str, part: str) -> None:
+    """An empty serving table for a fact, in its layout, with partitions by the number ``part``."""
+    _, hash_key, sort_key = LAYOUT[name]
+    order = f"SORTED BY ({sort_key})" if sort_key else ""
+    spark.sql(f"CREATE TABLE {table} ({_schema.DDL[name]}, {part} BIGINT) USING parquet PARTITIONED BY ({part}) "
+              f"CLUSTERED BY ({hash_key}) {order} INTO {buckets} BUCKETS LOCATION {_quoted(path)}")
+    _describe(spark, table, LAYOUT[name], origin)
+
+
+def _describe(spark: SparkSession, table: str, layout: tuple, origin: str) -> None:
+    """Record layout and source on a serving table."""
+    value = ",".join(x or "" for x in layout)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PROP}' = '{value}', '{SOURCE_PROPERTY}' = {_quoted(origin)})")
+
+
 def _write_serving(spark: SparkSession, staged: DataFrame, table: str, name: str, buckets: int,
                    layout: dict, path: str, origin: str) -> None:
-    distribution, hash_key, sort_key = layout[name]
+    distribution, _, sort_key = layout[name]
     if distribution == "hash":
-        # Rebalancing on the bucket key groups each bucket's rows, while adaptive
-        # execution splits a bucket that holds a hot key over several writers
-        # (several files in that bucket) instead of one straggling task.
-        df = staged.hint("rebalance", hash_key)
-        writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, hash_key)
-        if sort_key:
-            writer = writer.sortBy(sort_key)
-    elif distribution == "replicate":
+        write_bucketed(staged, name, buckets, path, table, layout, keep=True)
+    else:
         # Without a partition count adaptive execution merges partitions by size: one
         # file for a small table, more for a large one.
-        df = staged.repartitionByRange(F.col(sort_key)).sortWithinPartitions(sort_key) if sort_key else staged.hint("rebalance")
-        writer = df.write.mode("overwrite").format("parquet")
-    else:
-        writer = staged.repartition(buckets).write.mode("overwrite").format("parquet")
-    writer.option("path", path).saveAsTable(table)
-    value = ",".join([distribution, hash_key or "", sort_key or ""])
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PROP}' = '{value}', '{SOURCE_PROPERTY}' = {_quoted(origin)})")
+        df = (staged.repartition(buckets) if distribution == "round_robin" else
+              staged.repartitionByRange(F.col(sort_key)).sortWithinPartitions(sort_key) if sort_key else staged.hint("rebalance"))
+        df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+    _describe(spark, table, layout[name], origin)
 
 
 def _quoted(text: str) -> str:

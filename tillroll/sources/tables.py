@@ -90,7 +90,9 @@ class Tables:
             if self.root is not None:
                 self._frames[name] = scan(self.spark, self.root, name)
             elif self.spark.catalog.tableExists(f"{self.database}.{name}"):
-                self._frames[name] = self.spark.table(f"{self.database}.{name}")
+                # Tables that grow carry columns of their own beside those declared.
+                held = self.spark.table(f"{self.database}.{name}")
+                self._frames[name] = held.select(_schema.columns(name)) if name in _schema.DDL else held
             else:
                 self.beside = self.beside or self._recorded_source()
                 if self.beside is None:
