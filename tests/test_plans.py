@@ -18,7 +18,7 @@ from tillroll.sources.tables import Tables
 # per-center aggregates; their nested-loop joins have a one-row or per-center side.
 NESTED_LOOP_OK = {"best_customer_frequent_detail", "best_customer_frequent_sales", "best_worst_items",
                   "channel_pnl_summary", "cross_channel_item_rollup", "cross_channel_item_yoy",
-                  "returned_color_spend_a", "returned_color_spend_b"}
+                  "return_ratio_ranks", "returned_color_spend_a", "returned_color_spend_b"}
 
 
 def _plan(df) -> str:
@@ -45,9 +45,15 @@ def test_calendar_range_and_columns_reach_the_fact_scan(spark, sf001):
     assert schema == "struct<ss_sold_date_sk:bigint,ss_item_sk:bigint,ss_ext_sales_price:decimal(7,2)>"
 
 
-@pytest.mark.parametrize("report", [hierarchy.top_rollup_cells, chains.best_worst_items])
-def test_rank_filters_limit_rows_before_the_window_shuffle(spark, sf001, report):
-    assert "WindowGroupLimit" in _plan(report(spark, sf001))
+def test_rank_filters_limit_rows_before_the_window_shuffle(spark, sf001):
+    assert "WindowGroupLimit" in _plan(hierarchy.top_rollup_cells(spark, sf001))
+
+
+@pytest.mark.parametrize("report", [chains.best_worst_items, chains.return_ratio_ranks])
+def test_no_task_ranks_all_items(spark, sf001, report):
+    """Every window is split by a range of values or a channel; a single task holds one-row totals and top rows only."""
+    plan = _plan(report(spark, sf001))
+    assert not re.search(r"Window(GroupLimit)? \[[^\]]*\], \[[^,\]]* (ASC|DESC)", plan)
 
 
 def test_calendar_range_prunes_date_partitions(spark, sf001, scratch):

@@ -12,10 +12,10 @@ from tillroll.plans import channels, chains, star
 from tillroll.plans.suite import REPORTS, run_suite
 from tillroll.session import CO_PARTITIONED_JOINS
 from tillroll.sources import schema as _schema
-from tillroll.sources.generate import generate_retail_dataset
 from tillroll.sources.layout import load_serving_warehouse, partition_store_sales_by_date, warm_replicated_dimensions
 from tillroll.sources.tables import Tables
 from tillroll.sources.views import register_table_views
+from tillroll.sources.workspace import latest_output
 
 
 def _bag(df):
@@ -78,29 +78,13 @@ def test_date_partitions_round_trip(spark, sf001, duck, scratch):
     for d in parts:
         files = [f for f in os.listdir(os.path.join(out, run_dir, d)) if f.endswith(".parquet")]
         assert len(files) == 1
+    assert latest_output(spark, out).endswith(run_dir)
     dropped = partition_store_sales_by_date(spark, sf001, out, drop_null_keys=True)
+    assert not latest_output(spark, out).endswith(run_dir)
     assert dropped.filter(F.col("ss_sold_date_sk").isNull()).count() == 0
     assert dropped.count() == len(want) - (1 if None in want else 0)
 
 
-def test_grown_dataset_keeps_keys_unique_and_returns_matched(spark, scratch):
-    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    out = generate_retail_dataset(spark, small, scale=3, out=os.path.join(scratch, "grown"),
-                                  names=["store_sales", "store_returns", "item"], decimal_as_double=True).collect()
-    rows = {r.table_name: r for r in out}
-    src = Tables(spark, root=small)
-    assert rows["store_sales"].row_count == 3 * src["store_sales"].count()
-    assert rows["item"].row_count == src["item"].count()
-    ss = spark.read.parquet(rows["store_sales"].path)
-    sr = spark.read.parquet(rows["store_returns"].path)
-    assert dict(ss.dtypes)["ss_net_paid"] == "double"
-    per_line = ss.groupBy("ss_ticket_number", "ss_item_sk").count()
-    src_per_line = src["store_sales"].groupBy("ss_ticket_number", "ss_item_sk").count()
-    assert per_line.count() == 3 * src_per_line.count()
-    matched = sr.join(ss, (sr.sr_ticket_number == ss.ss_ticket_number) & (sr.sr_item_sk == ss.ss_item_sk), "left_semi")
-    assert matched.count() == sr.count()
-
-
 def test_suite_runs_every_report_and_logs_each_run(spark, sf001, scratch):
     picked = {k: REPORTS[k] for k in ("brand_sales_by_year", "store_catalog_overlap", "list_price_bands")}
     log_dir = os.path.join(scratch, "suite_log")
@@ -115,18 +99,3 @@ def test_suite_runs_every_report_and_logs_each_run(spark, sf001, scratch):
     res = run_suite(spark, sf001, "files", {**picked, "a_broken_report": broken}, log_dir).collect()
     assert [(r.label, r.success, r.row_count) for r in res][0] == ("a_broken_report", False, None)
     assert all(r.success for r in res[1:]) and isinstance(res[0].started_at, dt.datetime)
-
-
-def test_grown_dataset_is_the_same_for_any_partition_count(spark, scratch):
-    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    bags = []
-    for n in (2, 5):
-        out = generate_retail_dataset(spark, small, scale=2, out=os.path.join(scratch, f"grown_{n}"),
-                                      names=["web_sales", "inventory"], partitions=n).collect()
-        paths = {r.table_name: r.path for r in out}
-        bags.append({name: _bag(spark.read.parquet(p)) for name, p in paths.items()})
-    assert bags[0] == bags[1]
-    inv = spark.read.parquet([r for r in out if r.table_name == "inventory"][0].path)
-    assert inv.groupBy("inv_date_sk", "inv_item_sk", "inv_warehouse_sk").count().filter("count > 1").count() == (
-        Tables(spark, root=small)["inventory"].groupBy("inv_date_sk", "inv_item_sk", "inv_warehouse_sk").count()
-        .filter("count > 1").count())

@@ -1,12 +1,4 @@
-"""Grow a retail dataset from an existing one, in parallel, for load and scale tests.
-
-Each fact is replicated ``scale`` times. Copy ``k`` shifts the ticket or order
-numbers by ``k`` times one more than the largest number in use, so sale lines stay
-unique per (ticket or order, item) and every return still matches its own sale;
-inventory copies shift the warehouse key the same way. Dimensions are written
-unchanged, so all foreign keys stay valid. Everything is a Spark job over the
-source tables (``explode(sequence(...))`` fans rows out inside each task); nothing
-passes through the driver but one maximum per fact.
+"""Write a retail dataset of any size, made from nothing, for load and scale tests.
 
 Optionally decimals are written as doubles and dates as ISO strings.
 """
@@ -19,28 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
-from tillroll.sources import schema as _schema
+from tillroll.sources.synthesis import CHANNELS, FIXED, make_tables
 from tillroll.sources.tables import Tables, tables
 from tillroll.sources.views import table_counts
-from tillroll.sources.workspace import run_id, work_path
-
-# Column shifted per copy of each replicated table (returns share their sale's key).
-COPY_KEY = {
-    "store_sales": "ss_ticket_number",
-    "store_returns": "sr_ticket_number",
-    "catalog_sales": "cs_order_number",
-    "catalog_returns": "cr_order_number",
-    "web_sales": "ws_order_number",
-    "web_returns": "wr_order_number",
-    "inventory": "inv_warehouse_sk",
-}
-# Which table's largest key sets the shift of each replicated table.
-SHIFT_FROM = {
-    "store_sales": "store_sales", "store_returns": "store_sales",
-    "catalog_sales": "catalog_sales", "catalog_returns": "catalog_sales",
-    "web_sales": "web_sales", "web_returns": "web_sales",
-    "inventory": "inventory",
-}
+from tillroll.sources.workspace import finish_output, run_id, work_path
 
 
 def retype(df: DataFrame, decimal_as_double: bool = False, date_as_string: bool = False) -> DataFrame:
@@ -56,56 +30,40 @@ def retype(df: DataFrame, decimal_as_double: bool = False, date_as_string: bool
     return df.select(*cols)
 
 
-def replicate(df: DataFrame, key: str, copies: int, shift: int) -> DataFrame:
-    """``copies`` copies of every row, copy ``k`` with ``key + k * shift``."""
-    if copies == 1:
-        return df
-    cols = [c for c in df.columns]
-    fanned = df.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    return fanned.select(*[
-        (F.col(c) + F.col("_copy").cast("bigint") * F.lit(shift)).alias(c) if c == key else F.col(c) for c in cols])
+def sizes_like(t: Tables, scale: float) -> dict:
+    """Arguments of ``make_tables`` for ``scale`` times the orders, items, customers and addresses of ``t``."""
+    counted = {name: t[name].agg(F.count(F.lit(1)).alias("n")) for name in ("item", "store", "shopper", "customer_address")}
+    counted |= {name: t[name].agg(F.approx_count_distinct(number).alias("n")) for name, (_, number, _, _) in CHANNELS.items()}
+    held = {name: max(1, round(scale * df.first()["n"])) for name, df in counted.items()}  # one number per table
+    return {"orders": {name: held[name] for name in CHANNELS}, "items": held["item"], "stores": held["store"],
+            "customers": held["shopper"], "addresses": held["customer_address"]}
+
 
+def generate_retail_dataset(spark: SparkSession, source: str | Tables, scale: float = 1, out: str | None = None,
+                            names: Sequence[str] | None = None, partitions: int | None = None, seed: int = 1,
+                            decimal_as_double: bool = False, date_as_string: bool = False, fmt: str = "parquet") -> DataFrame:
+    """Generate the chosen tables (default: all) and report each one's rows and location.
 
-def generate_dataset(spark: SparkSession, source: str | Tables, out: str, scale: int = 2,
-                     names: Sequence[str] | None = None, partitions: int | None = None,
-                     decimal_as_double: bool = False, date_as_string: bool = False,
-                     fmt: str = "parquet") -> dict[str, str]:
-    """Write the chosen tables at ``scale`` times the source's fact volume, one
-    folder per table under ``out`` in format ``fmt`` (Parquet by default); returns
-    table → folder."""
-    if scale < 1:
-        raise ValueError("scale must be a whole number >= 1")
-    t = tables(spark, source)
-    chosen = list(names or _schema.TABLES)
-    needed = sorted({SHIFT_FROM[n] for n in chosen if n in COPY_KEY})
-    shifts = {}
-    if needed and scale > 1:
-        maxima = t[needed[0]].agg(F.max(COPY_KEY[needed[0]]).alias("m")).select(F.lit(needed[0]).alias("t"), "m")
-        for n in needed[1:]:
-            maxima = maxima.unionByName(t[n].agg(F.max(COPY_KEY[n]).alias("m")).select(F.lit(n).alias("t"), "m"))
-        shifts = {r["t"]: int(r["m"] or 0) + 1 for r in maxima.collect()}
+    The new dataset is ``scale`` times as large as ``source``, of which only row and order
+    counts are used; no value is copied. Tables are written in format ``fmt``, each to a
+    folder of its own. A rerun takes the place of the output before: readers of ``out``
+    (default: a folder in the session's shared work folder) find the last finished run."""
+    made = make_tables(spark, **sizes_like(tables(spark, source), scale), seed=seed)
+    unknown = set(names or ()) - set(made)
+    if unknown:
+        raise ValueError(f"no such tables: {sorted(unknown)}")
+    root = (out or work_path(spark, "generated")).rstrip("/")
+    target = f"{root}/run={run_id()}"
     written = {}
-    for name in chosen:
-        df = t[name]
-        if name in COPY_KEY:
-            df = replicate(df, COPY_KEY[name], scale, shifts.get(SHIFT_FROM[name], 1))
-        df = retype(df, decimal_as_double, date_as_string)
-        if partitions:
+    for name in names or made:
+        df = retype(made[name](), decimal_as_double, date_as_string)
+        if name in FIXED:
+            df = df.coalesce(1)
+        elif partitions:
             df = df.repartition(partitions)
-        path = f"{out.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").format(fmt).save(path)
-        written[name] = path
-    return written
-
-
-def generate_retail_dataset(spark: SparkSession, source: str | Tables, scale: int = 2, out: str | None = None,
-                            names: Sequence[str] | None = None, partitions: int | None = None,
-                            decimal_as_double: bool = False, date_as_string: bool = False) -> DataFrame:
-    """Generate the chosen tables at ``scale`` into a new folder (under ``out`` or
-    the session's shared work folder) and report each table's rows and location."""
-    root = out or work_path(spark, "generated")
-    target = f"{root.rstrip('/')}/run={run_id()}"
-    written = generate_dataset(spark, source, target, scale, names, partitions, decimal_as_double, date_as_string)
-    counts = table_counts({name: spark.read.parquet(path) for name, path in written.items()})
+        written[name] = f"{target}/{name}"
+        df.write.format(fmt).save(written[name])
+    finish_output(spark, root, target)
+    counts = table_counts({name: spark.read.format(fmt).load(path) for name, path in written.items()})
     paths = spark.createDataFrame(list(written.items()), "table_name string, path string")
     return counts.join(F.broadcast(paths), "table_name").select("table_name", "row_count", "column_count", "path")

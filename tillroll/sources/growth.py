@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources import schema as _schema
 from tillroll.sources.tables import Tables, tables
-from tillroll.sources.workspace import run_id, work_path
+from tillroll.sources.workspace import finish_output, run_id, work_path
 
 GROWN = (*_schema.FACTS, "item", "shopper", "customer_address")
 KEPT = ("date_dim", "store", "customer_demographics", "household_demographics", "income_band", "promotion")
@@ -90,10 +90,11 @@ def grow_retail_dataset(spark: SparkSession, source: str | Tables, factor: int =
     """Write the enlarged dataset, one Parquet folder per table, and report per table its
     rows before and after and the distinct values of its key.
 
-    ``out`` must not hold any of the tables yet (default: a new folder in the session's
-    shared work folder), so nothing is overwritten."""
+    A rerun takes the place of the output before: readers of ``out`` (default: a folder in
+    the session's shared work folder) find the last finished run."""
     t = tables(spark, source)
-    root = (out or work_path(spark, "grown", f"run={run_id()}")).rstrip("/")
+    base = (out or work_path(spark, "grown")).rstrip("/")
+    root = f"{base}/run={run_id()}"
     rows = []
     for name, df in grow_tables(t, factor, partitions).items():
         df.write.parquet(f"{root}/{name}")
@@ -102,4 +103,5 @@ def grow_retail_dataset(spark: SparkSession, source: str | Tables, factor: int =
             F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("key_count"))
         rows.append(t[name].agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(written)  # one row each
                     .select(F.lit(name).alias("table_name"), "source_rows", "row_count", F.lit(key).alias("key_column"), "key_count"))
+    finish_output(spark, base, root)
     return reduce(DataFrame.unionByName, rows)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.sources import schema as _schema
 from tillroll.sources.tables import SOURCE_PROPERTY, Tables, table_properties, tables
 from tillroll.sources.views import table_counts
-from tillroll.sources.workspace import run_id, work_path
+from tillroll.sources.workspace import finish_output, run_id, work_path
 
 # Per table: (distribution, hash key, sort key).
 LAYOUT = {
@@ -216,14 +216,15 @@ def partition_store_sales_by_date(spark: SparkSession, source: str | Tables, out
     """Write store sales partitioned by sold-date key, one file per partition value,
     and read it back with the key recovered from the partition paths.
 
-    Each run writes a new folder under ``out`` (default: the session's shared work
-    folder), so earlier output is never deleted; the returned frame reads the new
-    one. Rows without a date key go to the NULL partition unless dropped. Reports
+    A rerun takes the place of the output before: it is written to a new folder under
+    ``out`` (default: the session's shared work folder), which ``latest_output`` finds
+    once it is complete. Rows without a date key go to the NULL partition unless dropped. Reports
     given the partitioned copy prune partitions from their date filters."""
     t = tables(spark, source)
     root = out or work_path(spark, "store_sales_by_date")
     target = f"{root.rstrip('/')}/run={run_id()}"
     write_partitioned(t["store_sales"], target, "ss_sold_date_sk", drop_null_keys)
+    finish_output(spark, root, target)
     back = scan_partitioned(spark, target, "store_sales")
     return (back.groupBy("ss_sold_date_sk")
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("ss_net_paid").alias("net_paid"))

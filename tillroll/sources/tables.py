@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import schema as _schema
+from tillroll.sources.workspace import latest_output
 
 
 def table_paths(root: str, name: str) -> list[str]:
@@ -29,6 +30,7 @@ def locate(spark: SparkSession, root: str, name: str) -> tuple[str, DataFrame]:
 
     Uses the declared schema when the table is one of the retail tables, so no
     footer is read to infer types; other tables are read with their stored schema.
+    Under the output folder of a job that writes datasets, its last finished run counts.
     """
     last: Exception | None = None
     for path in table_paths(root, name):
@@ -39,6 +41,9 @@ def locate(spark: SparkSession, root: str, name: str) -> tuple[str, DataFrame]:
             return path, reader.parquet(path)
         except AnalysisException as exc:  # path does not exist; try the next form
             last = exc
+    latest = latest_output(spark, root)
+    if latest is not None:
+        return locate(spark, latest, name)
     raise FileNotFoundError(f"table {name!r} not found under {root!r}") from last
 
 

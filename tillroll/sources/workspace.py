@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -30,3 +32,28 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def run_id() -> str:
     """A new, sortable id for one run's output folder."""
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
+def kept_rows(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Rows appended under ``path`` so far; none before the first."""
+    try:
+        return spark.read.schema(columns).parquet(path)
+    except AnalysisException:  # nothing is there yet
+        return spark.createDataFrame([], columns)
+
+
+_FINISHED = "finished_at timestamp, folder string"
+
+
+def finish_output(spark: SparkSession, out: str, folder: str) -> None:
+    """Let ``folder``, a run's complete output under ``out``, take the place of earlier runs' output.
+
+    Nothing is deleted: one small file names the folder, and ``latest_output`` reads it."""
+    row = spark.range(1).select(F.current_timestamp().alias("finished_at"), F.lit(folder).alias("folder"))
+    row.write.mode("append").parquet(f"{out.rstrip('/')}/finished")
+
+
+def latest_output(spark: SparkSession, out: str) -> str | None:
+    """The folder of the last run that finished under ``out``; None before the first."""
+    last = kept_rows(spark, f"{out.rstrip('/')}/finished", _FINISHED).agg(F.max_by("folder", F.struct("finished_at", "folder")).alias("folder")).first()
+    return last["folder"]

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.sources import schema as _schema
 from tillroll.sources.layout import LAYOUT, create_serving_table, write_bucketed
 from tillroll.sources.tables import SOURCE_PROPERTY, table_properties
-from tillroll.sources.workspace import run_id, work_path
+from tillroll.sources.workspace import kept_rows, run_id, work_path
 
 #: Column that tells the batches of a serving table apart; reports don't see it.
 BATCH = "ingested_batch"
@@ -39,17 +38,9 @@ DATE_KEYS = {
 }
 
 
-def kept(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    """Rows appended under ``path`` so far; none before the first."""
-    try:
-        return spark.read.schema(columns).parquet(path)
-    except AnalysisException:  # nothing is there yet
-        return spark.createDataFrame([], columns)
-
-
 def entered_batches(spark: SparkSession, work: str) -> DataFrame:
     """``batch`` and ``folder`` of every batch that counts under a fact's work folder."""
-    return kept(spark, f"{work}/entries", ENTRIES).groupBy("batch").agg(F.min("folder").alias("folder"))
+    return kept_rows(spark, f"{work}/entries", ENTRIES).groupBy("batch").agg(F.min("folder").alias("folder"))
 
 
 def open_serving_table(spark: SparkSession, database: str, name: str, work: str, buckets: int, origin: str) -> None:
@@ -123,7 +114,7 @@ def ingest_new_fact_files(spark: SparkSession, source: str, database: str = "ret
 def settled_buckets(spark: SparkSession, root: str, buckets: int | None) -> int:
     """The number of buckets that the first call chose: all batches of a table must agree."""
     path, columns = f"{root}/buckets", "chosen timestamp, buckets int"
-    if kept(spark, path, columns).isEmpty():
+    if kept_rows(spark, path, columns).isEmpty():
         first = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         spark.range(1).select(F.current_timestamp().alias("chosen"), F.lit(first).alias("buckets")).write.mode("append").parquet(path)
-    return kept(spark, path, columns).orderBy("chosen", "buckets").first()["buckets"]
+    return kept_rows(spark, path, columns).orderBy("chosen", "buckets").first()["buckets"]
