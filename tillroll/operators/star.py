@@ -73,3 +73,15 @@ def restrict(facts: DataFrame, dim: DataFrame | None, fact_key: str, dim_key: st
     if dim is None:
         return facts
     return facts.join(dim, facts[fact_key] == dim[dim_key], "left_semi")
+
+
+def in_places(dim: DataFrame, column: str, places: Sequence[str] | str | int | None) -> DataFrame:
+    """Rows whose ``column`` is one of the named ``places``; given a number, one of that many
+    values that the most rows have (of equally common ones the first by name). None keeps all."""
+    if places is None:
+        return dim
+    if not isinstance(places, int):
+        return dim.filter(F.col(column).isin(*([places] if isinstance(places, str) else places)))
+    common = (dim.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_place")).agg(F.count(F.lit(1)).alias("_rows"))
+              .orderBy(F.desc("_rows"), "_place").limit(places))
+    return restrict(dim, common, column, "_place")

@@ -18,7 +18,7 @@ from tillroll.functions import calendar as cal
 from tillroll.functions.arith import conform, int_mean, mean_double, ordered, top
 from tillroll.operators.channels import sales
 from tillroll.operators.cohort import cohort
-from tillroll.operators.star import dated, restrict
+from tillroll.operators.star import dated, in_places, restrict
 from tillroll.sources.tables import Tables, tables
 
 _CD_COLS = {"cd_gender": "string", "cd_marital_status": "string", "cd_education_status": "string",
@@ -201,8 +201,7 @@ def _ship_customers(t: Tables, where: Column, keys: tuple[int, int]) -> DataFram
 def _cohort_customers(t: Tables, where: Column, keys, counties=None, states=None, exclude: bool = False) -> DataFrame:
     shoppers = t["shopper"].select("c_customer_sk", "c_current_addr_sk", "c_current_cdemo_sk")
     addrs = t["customer_address"]
-    if counties:
-        addrs = addrs.filter(F.col("ca_county").isin(*counties))
+    addrs = in_places(addrs, "ca_county", counties)
     if states:
         addrs = addrs.filter(F.col("ca_state").isin(*states))
     addrs = addrs.select("ca_address_sk", "ca_state")
@@ -218,8 +217,8 @@ def _cohort_customers(t: Tables, where: Column, keys, counties=None, states=None
 
 
 def multichannel_demographics_county(spark: SparkSession, source: str | Tables, year: int = 2002, first_month: int = 1,
-                                     months: int = 4, counties: Sequence[str] | None = None) -> DataFrame:
-    """Customers (of the given counties, default all) who bought in store and on the
+                                     months: int = 4, counties: Sequence[str] | int | None = 5) -> DataFrame:
+    """Customers of ``counties`` (names, or how many of those with the most addresses) who bought in store and on the
     web or as catalog ship-to in a period, counted by eight demographic fields."""
     t = tables(spark, source)
     where = (F.col("d_year") == year) & F.col("d_moy").between(first_month, first_month + months - 1)
@@ -266,16 +265,15 @@ def store_only_demographics(spark: SparkSession, source: str | Tables, year: int
     return top(df, cols)
 
 
-def income_band_returners(spark: SparkSession, source: str | Tables, city: str | None = None,
+def income_band_returners(spark: SparkSession, source: str | Tables, city: str | int | None = 1,
                           income: tuple[int, int] = (38128, 88128), keep: int = 100) -> DataFrame:
-    """Customers of one city (default all) within an income band, listed once per
+    """Customers of one city (by default the one with the most addresses) within an income band, listed once per
     store return that carries their demographic key."""
     t = tables(spark, source)
     shoppers = t["shopper"].select("c_customer_id", "c_first_name", "c_last_name", "c_current_addr_sk",
                                    "c_current_cdemo_sk", "c_current_hdemo_sk")
     addrs = t["customer_address"]
-    if city is not None:
-        addrs = addrs.filter(F.col("ca_city") == city)
+    addrs = in_places(addrs, "ca_city", city)
     people = shoppers.join(addrs.select("ca_address_sk"), shoppers.c_current_addr_sk == F.col("ca_address_sk"), "left_semi")
     hd, ib = t.get("household_demographics"), t.get("income_band")
     if hd is not None and ib is not None:
