@@ -7,21 +7,12 @@ the report promises, not from its code.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import pytest
 
-from tables_by_hand import made_tables
-from tillroll.functions.calendar import julian
+from tables_by_hand import made_tables, plain, rows
 from tillroll.plans import chains, channels, hierarchy, ledgers, orders, outliers, peers, periods, scans, star
 
 
-def rows(prefix: str, columns: str, *values: tuple) -> list[dict]:
-    """Rows of a table whose columns start with ``prefix``; text in a date key's place is a day."""
-    names = [f"{prefix}_{c}" for c in columns.split()]
-    return [{n: julian(v) if n.endswith("date_sk") and isinstance(v, str) else v for n, v in zip(names, r, strict=True)} for r in values]
-
-
 def month_lines(year: int) -> list[dict]:
     """Store lines around November: item 1 sells for 20 in it, item 2 for 7; the rest must not count."""
     return rows("ss", "sold_date_sk item_sk ext_sales_price", (f"{year}-11-01", 1, 10), (f"{year}-11-30", 1, 5), (f"{year}-11-30", 1, 5), (f"{year}-12-01", 1, 99),
@@ -272,10 +263,6 @@ case(outliers.monthly_outliers_call_center, [("Home", "b", 1, 1999, 1, 20, 10, 5
      catalog_sales=rows("cs", "sold_date_sk item_sk call_center_sk sales_price", ("1998-12-31", 1, 1, 5), ("1999-01-01", 1, 1, 10), ("1999-04-01", 1, 1, 30), ("2000-01-31", 1, 1, 7), ("1998-11-30", 1, 1, 99), ("1999-04-01", 1, None, 99), ("1999-04-01", 2, 1, 99)))
 
 
-def plain(value):
-    return round(float(value), 6) if isinstance(value, (Decimal, int, float)) and not isinstance(value, bool) else value
-
-
 @pytest.fixture(scope="module")
 def calendar(spark, sf001):
     return spark.read.parquet(f"{sf001}/date_dim.parquet").cache()
