@@ -24,11 +24,22 @@ def test_toxicity_finds_the_sentence():
     train, y = texts(300)
     w = toxicity.learn(train, y)
     s = toxicity.Sentences(train[:6])
-    p = s.scores(w)
-    assert ((toxicity.noisy_or(p, s.owner, 6) >= 0.5) == y[:6]).all()
+    p = s.scores(w[:-1])
+    assert ((toxicity.combined(p, s.owner, 6, w[-1]) >= 0.5) == y[:6]).all()
     assert {s.text(k) for k in np.flatnonzero(p >= 0.5)} == {"you total numbskull!"}
 
 
+def test_length_alone_is_not_toxic():
+    """Harmless texts joined to 40,000 words stay harmless; one toxic sentence among them still shows."""
+    train, y = texts(300)
+    w = toxicity.learn(train, y)
+    harmless = [t for t, label in zip(train, y) if not label]
+    long = b"\n".join(harmless * (40_000 // sum(len(t.split()) for t in harmless) + 1))
+    s = toxicity.Sentences([long, long + b"\nyou total numbskull!", b""])
+    scores = toxicity.combined(s.scores(w[:-1]), s.owner, 3, w[-1])
+    assert scores[0] < 0.5 <= scores[1] and scores[2] == 0
+
+
 def test_quality_learns_from_word_pairs():
     train, y = texts(300)
     w = quality_classifier.learn(train, y)

@@ -4,6 +4,10 @@ Labels say whether a document is toxic, not which of its sentences are. A docume
 counts as toxic if any sentence is: its score is the noisy-or of its sentences'
 scores. The sentence model is trained through that combination, from document
 labels alone, and can then point at the offending sentences.
+
+Harmless sentences score a little above 0 too, and thousands of them would add up. The
+training texts show how much a harmless sentence adds on average; that much is taken
+off for every sentence, so a text's length alone doesn't make it toxic.
 """
 
 from __future__ import annotations
@@ -55,13 +59,28 @@ class Sentences:
         return self.words.buffer.data[self.words.start[self.first[k]] : self.words.end[stop - 1]].tobytes().decode("utf-8", "replace")
 
 
+#: How many times the average of harmless sentences is taken off; above 1 to cover chance in long texts.
+MARGIN = 1.5
+
+#: Scores of texts that have no more against them than harmless ones lie between 0 and this.
+UNSUSPICIOUS = 1e-3
+
+
+def combined(scores: np.ndarray, owner: np.ndarray, n: int, usual: float) -> np.ndarray:
+    """Score of each text: the noisy-or of its sentences, less what as many harmless ones add (``usual`` each)."""
+    # In logarithms the noisy-or is a sum over sentences.
+    beyond = np.bincount(owner, -np.log1p(-np.minimum(scores, 1 - 1e-12)) - usual, n)
+    score = np.where(beyond > 0, 1 - (1 - UNSUSPICIOUS) * np.exp(-np.maximum(beyond, 0)), UNSUSPICIOUS * np.exp(np.minimum(beyond, 0)))
+    return np.where(np.bincount(owner, minlength=n) > 0, score, 0.0)
+
+
 def noisy_or(scores: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """Chance that at least one sentence of each text is toxic."""
     return -np.expm1(np.bincount(owner, np.log1p(-np.minimum(scores, 1 - 1e-12)), n))
 
 
 def learn(texts: list[bytes], y: np.ndarray, epochs: int = 6, rate: float = 0.3, shrink: float = 2e-4) -> np.ndarray:
-    """Sentence weights, with the intercept last, by gradient steps on the documents' likelihood."""
+    """Sentence weights, the intercept and what a harmless sentence usually adds, by gradient steps on the documents' likelihood."""
     w, squares = np.zeros((1 << BITS) + 1), np.full((1 << BITS) + 1, 1e-3)
     w[-1] = -5.0  # most sentences are harmless
     groups = []
@@ -81,7 +100,8 @@ def learn(texts: list[bytes], y: np.ndarray, epochs: int = 6, rate: float = 0.3,
             step = rate / np.sqrt(squares[ids])
             new = w[ids] - step * g
             w[ids] = np.append(np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - step[:-1] * shrink * len(label), 0), new[-1])
-    return w
+    harmless = np.concatenate([np.zeros(1), *[s.scores(w)[label[s.owner] == 0] for s, label in groups]])
+    return np.append(w, MARGIN * -np.log1p(-np.minimum(harmless, 1 - 1e-12)).mean())
 
 
 def toxicity_scores(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text", offending: float = 0.5) -> DataFrame:
@@ -94,12 +114,12 @@ def toxicity_scores(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in rows.batched(batches):
             s = Sentences([r["bytes"] for r in held])
-            p = s.scores(shared.value)
+            p = s.scores(shared.value[:-1])
             found: list[list[str]] = [[] for _ in held]
             for k in np.flatnonzero(p >= offending).tolist():
                 found[s.owner[k]].append(s.text(k))
             yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in held], pa.int64()) for c in rows.KEY]
-                                             + [pa.array(noisy_or(p, s.owner, len(held))), pa.array(found, pa.list_(pa.string()))], [*rows.KEY, "score", "offending"])
+                                             + [pa.array(combined(p.astype(np.float64), s.owner, len(held), float(shared.value[-1]))), pa.array(found, pa.list_(pa.string()))], [*rows.KEY, "score", "offending"])
 
     return rows.texts(docs, id_col, text_col).mapInArrow(score, "id long, fp long, score double, offending array<string>")
 
