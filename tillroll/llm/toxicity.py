@@ -6,8 +6,8 @@ scores. The sentence model is trained through that combination, from document
 labels alone, and can then point at the offending sentences.
 
 Harmless sentences score a little above 0 too, and thousands of them would add up. The
-training texts show how much a harmless sentence adds on average; that much is taken
-off for every sentence, so a text's length alone doesn't make it toxic.
+training texts show what such sentences reach. Up to there sentences can only order
+texts at the low end of the scale; what exceeds it makes a text toxic at any length.
 """
 
 from __future__ import annotations
@@ -59,19 +59,14 @@ class Sentences:
         return self.words.buffer.data[self.words.start[self.first[k]] : self.words.end[stop - 1]].tobytes().decode("utf-8", "replace")
 
 
-#: How many times the average of harmless sentences is taken off; above 1 to cover chance in long texts.
-MARGIN = 1.5
+#: Harmless sentences reach twice the score that all but this share of those in the training texts stay below.
+RARE = 1e-4
 
-#: Scores of texts that have no more against them than harmless ones lie between 0 and this.
-UNSUSPICIOUS = 1e-3
 
-
-def combined(scores: np.ndarray, owner: np.ndarray, n: int, usual: float) -> np.ndarray:
-    """Score of each text: the noisy-or of its sentences, less what as many harmless ones add (``usual`` each)."""
-    # In logarithms the noisy-or is a sum over sentences.
-    beyond = np.bincount(owner, -np.log1p(-np.minimum(scores, 1 - 1e-12)) - usual, n)
-    score = np.where(beyond > 0, 1 - (1 - UNSUSPICIOUS) * np.exp(-np.maximum(beyond, 0)), UNSUSPICIOUS * np.exp(np.minimum(beyond, 0)))
-    return np.where(np.bincount(owner, minlength=n) > 0, score, 0.0)
+def combined(scores: np.ndarray, owner: np.ndarray, n: int, reach: float) -> np.ndarray:
+    """Score of each text: the noisy-or of what its sentences exceed ``reach`` by, and at most ``reach`` for the rest of them."""
+    mild = reach * noisy_or(np.minimum(scores, reach), owner, n)
+    return 1 - (1 - mild) * (1 - noisy_or(np.maximum(scores - reach, 0) / (1 - reach), owner, n))
 
 
 def noisy_or(scores: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -80,7 +75,7 @@ def noisy_or(scores: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def learn(texts: list[bytes], y: np.ndarray, epochs: int = 6, rate: float = 0.3, shrink: float = 2e-4) -> np.ndarray:
-    """Sentence weights, the intercept and what a harmless sentence usually adds, by gradient steps on the documents' likelihood."""
+    """Sentence weights, the intercept and what harmless sentences reach, by gradient steps on the documents' likelihood."""
     w, squares = np.zeros((1 << BITS) + 1), np.full((1 << BITS) + 1, 1e-3)
     w[-1] = -5.0  # most sentences are harmless
     groups = []
@@ -101,7 +96,7 @@ def learn(texts: list[bytes], y: np.ndarray, epochs: int = 6, rate: float = 0.3,
             new = w[ids] - step * g
             w[ids] = np.append(np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - step[:-1] * shrink * len(label), 0), new[-1])
     harmless = np.concatenate([np.zeros(1), *[s.scores(w)[label[s.owner] == 0] for s, label in groups]])
-    return np.append(w, MARGIN * -np.log1p(-np.minimum(harmless, 1 - 1e-12)).mean())
+    return np.append(w, min(0.4, 2 * np.quantile(harmless, 1 - RARE)))
 
 
 def toxicity_scores(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text", offending: float = 0.5) -> DataFrame:
