@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import rows
-from tillroll.sources.workspace import run_id, work_path
+from tillroll.sources.workspace import kept_rows, run_id, work_path
 
 # The state lives in RocksDB files; memory per state partition stays small.
 STATE_OPTIONS = {
@@ -47,21 +47,30 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Missing texts count as empty; a missing id is the smallest. Repeated rows count
     in ``group_size`` and share one verdict. An empty table gives no rows.
 
-    ``state_dir`` keeps arrivals and state between calls: a later call with new
-    documents judges them, and everything before them, together. Without it the
-    call has a fresh folder in the session's shared work area.
+    ``state_dir`` keeps arrivals, their normalised texts and the state between calls: a
+    later call with new documents judges them, and everything before them, together. A
+    document (id and text) that an earlier call brought has arrived already, so a call that
+    is repeated, after a stop too, changes nothing. Without ``state_dir`` the call has a
+    fresh folder in the session's shared work area.
     """
     spark = docs.sparkSession
     root = state_dir or work_path(spark, "llm", f"exact-dedup-{run_id()}")
     text = rows.text_of(text_col)
     arrivals = docs.select(*rows.key_of(id_col, text_col), digest(normalised(text)).alias("digest"),
                            F.length(text).cast("long").alias("length"), F.input_file_name().alias("file"))
+    content = docs.select(*rows.key_of(id_col, text_col), normalised(text).alias("norm"))
+    if state_dir:
+        before = kept_rows(spark, f"{root}/arrivals", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in arrivals.schema)).select(*rows.KEY).distinct()
+        arrivals = arrivals.join(before, rows.KEY, "left_anti")
+        # Texts first: whatever has arrived can be compared, and a text kept twice does no harm.
+        content.join(before, rows.KEY, "left_anti").write.mode("append").parquet(f"{root}/content")
+        content = spark.read.schema(content.schema).parquet(f"{root}/content")
     arrivals.write.mode("append").parquet(f"{root}/arrivals")
     arrived = spark.read.schema(arrivals.schema).parquet(f"{root}/arrivals")
     groups = _advance_state(spark, root, arrivals.schema)
     judged = arrived.join(groups, "digest").select(
         "id", "fp", "digest", "length", F.expr("~keep.rank_id").alias("keep_id"), F.col("keep.fp").alias("keep_fp"), "group_size")
-    return _compare_bytes(judged, docs, id_col, text_col).withColumn(
+    return _compare_bytes(judged, content).withColumn(
         "kept", (F.col("id") == F.col("keep_id")) & (F.col("fp") == F.col("keep_fp")))
 
 
@@ -91,7 +100,7 @@ def _advance_state(spark: SparkSession, root: str, schema) -> DataFrame:
     return entries.groupBy("digest").agg(F.max_by(F.struct("group_size", "keep"), "batch").alias("e")).select("digest", "e.*")
 
 
-def _compare_bytes(judged: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _compare_bytes(judged: DataFrame, content: DataFrame) -> DataFrame:
     """Check the full texts of every digest that was hit again; split digests whose texts differ.
 
     The smallest and largest text of a digest are equal only if all its texts are.
@@ -99,7 +108,6 @@ def _compare_bytes(judged: DataFrame, docs: DataFrame, id_col: str, text_col: st
     text per task.
     """
     hits = judged.filter("group_size > 1")
-    content = docs.select(*rows.key_of(id_col, text_col), normalised(rows.text_of(text_col)).alias("norm"))
     known = hits.select("id", "fp", "digest").distinct()
     compared = known.join(content, rows.KEY)
     differing = (compared.groupBy("digest").agg(F.min("norm").alias("lo"), F.max("norm").alias("hi"))
