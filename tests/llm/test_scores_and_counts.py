@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+import time
 
 import numpy as np
 import xxhash
@@ -126,6 +127,41 @@ def test_licence_sentences_stand_alone(spark):
     assert found == {1: ["MIT", "all-rights-reserved"], 2: [], 3: [], 4: [], 5: ["CC-BY-4.0", "all-rights-reserved"]}
 
 
+def licences_of(spark, texts):
+    found = {r.id: r.licences for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    return [found[k] for k in range(len(texts))]
+
+
+def bsd(*clauses):
+    """The usual text of a BSD licence with these clauses after the first two."""
+    words = {i: licences.SENTENCES[i][0] for i in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertise")}
+    items = [words["bsd-source"], words["bsd-binary"], *(words.get(c, c) for c in clauses)]
+    numbered = "\n\n".join(textwrap.fill(f"{k}. {x}.", 60) for k, x in enumerate(items, 1))
+    return f"Copyright (c) 2020, The Authors\nAll rights reserved.\n\n{textwrap.fill(words['bsd-grant'] + ':', 60)}\n\n{numbered}\n"
+
+
+def test_bsd_texts_by_their_clauses(spark):
+    endorse = licences.SENTENCES["bsd-endorse"][0]
+    named = endorse.replace("the copyright holder", "Google Inc.")
+    texts = [bsd(), bsd(endorse), bsd(named), bsd(endorse.replace("the copyright holder", "Example and Sons")), bsd("bsd-advertise", endorse), bsd(named) + "\n\n" + bsd()]
+    assert licences_of(spark, texts) == [["BSD-2-Clause"], *[["BSD-3-Clause"]] * 3, ["BSD-4-Clause"], ["BSD-3-Clause", "BSD-2-Clause"]]
+
+
+def test_gpl_of_one_version_and_tags(spark):
+    only = ["This program is free software; you can redistribute it and/or modify it under the terms of the\nGNU General Public License version 2 as published by the Free Software Foundation.",
+            "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation; version 2 of the License."]
+    tags = ["// SPDX-License-Identifier: MIT\n// Copyright 2020", "/* SPDX-License-Identifier: GPL-2.0-only */\nint x;", "SPDX-License-Identifier: Unknown-1.0"]
+    assert licences_of(spark, only + tags) == [["GPL-2.0"], ["GPL-2.0"], ["MIT"], ["GPL-2.0"], []]
+
+
+def test_long_runs_of_blank_lines_and_signs_take_linear_time(spark):
+    notice = "Released under the MIT License."
+    runs = ["\n" * 1_000_000, " \n" * 500_000, "#\n" * 500_000, ". " * 500_000, "The\n" * 50_000, "-" * 1_000_000]
+    start = time.monotonic()
+    assert licences_of(spark, [run + "\n" + notice for run in runs]) == [["MIT"]] * len(runs)
+    assert time.monotonic() - start < 60
+
+
 def test_tokens_equal_the_tokenizer_file():
     words = packing.WordTokens(os.environ["TOKENIZER_DIR"])
     for text in ("", " ", "a  b", "Don't stop, caf\u00e9 x1 22!\n\n next\tline ", "\n x\n", "a<|endoftext|> b", "nul\0 byte", "\u00a0wide \u2003blank"):
