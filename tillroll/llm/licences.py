@@ -90,11 +90,11 @@ NAME_WORDS = 40
 #: and ``|\n`` where a sentence ends. Every step passes the text once, however long a run of blank lines or signs is.
 STEPS = [
     (r"(License-Identifier:[^\n]*+)\n", "$1\n\n"),  # a tag ends with its line
-    (r"[^A-Za-z0-9.!?:;\n]++", " "),
+    (r"(?! [A-Za-z0-9.!?:;\n])[^A-Za-z0-9.!?:;\n]++", " "),  # all but single blanks, which may stay
     (r"\n ?\n[ \n]*+", "|"),  # an empty line ends a sentence
     (r"\n ?(?=[a-z])", " "),  # a line that starts with a small letter goes on
     (r"[.!?:;](?=[ \n|]|\z)(?<!\b(?:v|Inc|Ltd|Co|Corp|License.Identifier).)", "|"),
-    (r"[^A-Za-z0-9|\n]++", " "),
+    (r"(?! [A-Za-z0-9|\n])[^A-Za-z0-9|\n]++", " "),
     (r" ?\n? ?\|[ \n|]*+", "|\n"),
     (r" ?\n ?", "\n"),
     (r"\|\n[0-9]++ ", "|\n"),  # numbers of clauses
@@ -113,6 +113,15 @@ def plain(wording: str) -> str:
     return re.sub("^neither the name of .*? nor ", "neither nor ", re.sub("[^a-z0-9]+", " ", wording.lower()).strip())
 
 
+def telling_words(wordings: list[str]) -> list[str]:
+    """A few long words of which every wording has one, so a text without them holds none of the wordings."""
+    left, chosen = {w: {x for x in w.split() if len(x) >= min(7, max(map(len, w.split())))} for w in wordings}, []
+    while left:
+        chosen.append(max(sorted(set().union(*left.values())), key=lambda x: sum(x in w for w in left)))
+        left = {w: long for w, long in left.items() if chosen[-1] not in w}
+    return chosen
+
+
 def known_sentences(text: Column, known: dict[str, list[str]]) -> Column:
     """Identifiers of the ``known`` sentences of a text, in its order.
 
@@ -122,33 +131,28 @@ def known_sentences(text: Column, known: dict[str, list[str]]) -> Column:
     longest such sentence reaches.
     """
     table = {plain(w): name for name, wordings in known.items() for w in wordings}
-    reach: dict[str, int] = {}
-    for wording in table:
-        first, n = wording.split()[0], len(wording.split())
-        reach[first] = max(reach.get(first, 0), n + NAME_WORDS * wording.startswith("neither nor "))
-    ids = F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
+    heads: dict[str, list[str]] = {}
+    for wording in sorted(table, key=len, reverse=True):
+        heads.setdefault(wording.split()[0], []).append(wording)
+    reach = {head: max(len(w.split()) + NAME_WORDS * w.startswith("neither nor ") for w in wordings) for head, wordings in heads.items()}
+    entry = lambda w: F.struct(F.lit(w).alias("wording"), F.lit(table[w]).alias("name"))
+    by_head = F.create_map(*[x for head, wordings in heads.items() for x in (F.lit(head), F.array(*map(entry, wordings)))])
     words = F.create_map(*[F.lit(x) for pair in reach.items() for x in pair])
 
-    def look_up(sentence: Column) -> Column:
-        return F.try_element_at(ids, F.regexp_replace(F.translate(sentence, "\n", " "), "^neither the name of .*? nor ", "neither nor "))
-
-    def longest(lines: Column) -> Column:
-        """The identifier of the longest known sentence that starts with the first of ``lines`` and ends with one of them."""
-        count = F.size(F.split(lines, "\n"))
-        return F.element_at(F.concat(F.array(F.lit(None).cast("string")), F.filter(
-            F.transform(F.sequence(F.lit(1), count), lambda k: look_up(F.call_function("substring_index", lines, F.lit("\n"), k))),
-            lambda x: x.isNotNull())), -1)
-
     def starting(all_lines: Column, line: Column, at: Column) -> Column:
-        far = F.try_element_at(words, F.substring_index(F.rtrim(line, F.lit("|")), " ", 1))
-        joined = F.substring_index(F.array_join(F.slice(all_lines, at + 1, far), "\n"), "|", 1)
-        return (F.when(far.isNull(), F.lit(None).cast("string"))
-                .when(line.endswith("|"), look_up(F.rtrim(line, F.lit("|"))))
-                .otherwise(F.element_at(F.transform(F.array(joined), longest), 1)))
+        """The identifier of the longest known sentence that starts with this line and ends with it or a later one."""
+        head = F.substring_index(F.rtrim(line, F.lit("|")), " ", 1)
+        lines = F.substring_index(F.array_join(F.slice(all_lines, at + 1, F.try_element_at(words, head)), "\n"), "|", 1)
+        lines = F.regexp_replace(lines, r"^neither\sthe\sname\sof\s[^|]*?\snor\s", "neither nor ")
+        same = lambda lines, known: (F.translate(lines, "\n", " ").startswith(known["wording"])
+                                     & F.substring(lines, F.length(known["wording"]) + 1, F.lit(1)).isin("", "\n"))
+        hits = F.transform(F.array(lines), lambda lines: F.filter(F.try_element_at(by_head, head), lambda known: same(lines, known)))
+        return F.when(F.try_element_at(words, head).isNotNull(), F.try_element_at(F.element_at(hits, 1), F.lit(1))["name"])
 
     # The value of an array's element is computed once, not once per use: hence the arrays of one element.
     found = F.transform(F.array(pieces(text)), lambda all_lines: F.transform(all_lines, lambda line, at: starting(all_lines, line, at)))
-    return F.array_compact(F.element_at(found, 1))
+    return (F.when(F.lower(text).rlike("|".join(telling_words(list(table)))), F.array_compact(F.element_at(found, 1)))
+            .otherwise(F.array().cast("array<string>")))
 
 
 def stated(sentences: Column, rules: list[tuple[str, list[str]]]) -> Column:
