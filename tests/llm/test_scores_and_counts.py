@@ -154,6 +154,13 @@ def test_gpl_of_one_version_and_tags(spark):
     assert licences_of(spark, only + tags) == [["GPL-2.0"], ["GPL-2.0"], ["MIT"], ["GPL-2.0"], []]
 
 
+def test_mentions_name_the_sentences_that_state_a_licence(spark, tmp_path):
+    rows = [(1, "All rights reserved. Released under the MIT License."), (2, "no licence"), (3, None), (None, "Licensed under CC BY 4.0")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {(r.doc_id, r.licence, *r.sentences) for r in licences.licence_mentions(spark, str(tmp_path)).collect()}
+    assert found == {(1, "MIT", "mit-notice"), (1, "all-rights-reserved", "reserved"), (None, "CC-BY-4.0", "cc-by-4.0-notice")}
+
+
 def test_long_runs_of_blank_lines_and_signs_take_linear_time(spark):
     notice = "Released under the MIT License."
     runs = ["\n" * 1_000_000, " \n" * 500_000, "#\n" * 500_000, ". " * 500_000, "The\n" * 50_000, "-" * 1_000_000]
