@@ -8,8 +8,9 @@ import random
 import numpy as np
 import pytest
 
-from tillroll.llm import substring_dedup, suffix_dedup
+from tillroll.llm import anchors, substring_dedup, suffix_dedup
 from tillroll.llm.run_index import RunIndex
+from tillroll.llm.strings import mix
 
 NO_ID = -(2**63)
 
@@ -77,6 +78,21 @@ def test_long_text_is_searched_in_sections(spark):
     assert {x.id: x.n_removed >= len(passage) for x in suffix_dedup.without_repeats(docs, with_text=False).collect()} == {1: False, 2: True}
 
 
+def test_block_index_lets_few_blocks_through_however_many_there_are(spark):
+    """Sixteen million made-up blocks, of which every hundredth occurs twice, in an index of one megabyte at most."""
+    size = 1 << 20
+
+    def blocks(held):
+        own = [mix(np.arange(size, dtype=np.uint64) + np.uint64(r["id"] * size)) for r in held]
+        return np.concatenate(own + [h[::100] for h in own])
+
+    texts = spark.range(16).selectExpr("id", "binary('') AS bytes")
+    index = anchors.index_blocks(texts, blocks, 1)
+    h = mix(np.arange(16 * size, dtype=np.uint64)).reshape(16, size)
+    assert index.holds(h[:, ::100].ravel()).all()
+    assert index.holds(h[:, 1::100].ravel()).mean() < 0.05
+
+
 @pytest.mark.parametrize("width", [7, 10, 25])
 def test_run_index_finds_every_repeat(width):
     r = np.random.default_rng(width)

@@ -1,10 +1,10 @@
 """Parts shared by the searches for repeated passages.
 
-Both searches first ask which windows could be repeated at all. Every text is cut
-into non-overlapping blocks from its start; a window of at least two blocks' length
-less one always holds a whole block, of its own text and of any text that repeats
-it. The blocks' hashes form an index of fixed size, against which every rolling
-window of a block's width is probed. Only windows around a hit travel further.
+Both searches first ask which windows could be repeated at all. Every window has a
+block: the one with the smallest hash of those inside it. Equal windows have equal
+blocks, so only windows whose block occurs at several places can be repeated. The
+blocks' hashes are compared by a shuffle; a bit table of those that occur more than
+once goes to all tasks, and only windows with such a block travel further.
 """
 
 from __future__ import annotations
@@ -18,53 +18,74 @@ from pyspark.sql import DataFrame
 from tillroll.llm import rows
 from tillroll.llm.strings import mix
 
-SLICES = 64
+
+def _smallest(keys: np.ndarray, span: int) -> np.ndarray:
+    """Minimum of every ``span`` consecutive keys."""
+    width, low = 1, keys
+    while 2 * width <= span:
+        low = np.minimum(low[:-width], low[width:])
+        width *= 2
+    return np.minimum(low[: len(keys) - span + 1], low[span - width :][: len(keys) - span + 1])
+
+
+def chosen(h: np.ndarray, span: int) -> np.ndarray:
+    """Where the smallest of every ``span`` consecutive hashes lies, by their upper 32 bits; of equal ones the first."""
+    if len(h) < span:
+        return np.zeros(0, np.int64)
+    place = np.uint64(32)
+    return (_smallest((h >> place << place) | np.arange(len(h), dtype=np.uint64), span) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def distinct(at: np.ndarray) -> np.ndarray:
+    """Ascending places, each once."""
+    return at[np.append(True, at[1:] != at[:-1])] if len(at) else at
 
 
 class BlockIndex:
-    """Which block hashes occur (``seen``) and which occur more than once (``again``).
+    """Which block hashes occur more than once.
 
-    A hash sets four bits of one slice. Collisions only let more windows through, so
-    the index needs no more than its ``bits``, however many blocks there are; with two
-    bytes per block it lets through few windows that aren't repeated.
+    Hashes are dealt over slices by their upper bits. A hash sets four bits in the table
+    of its slice, which has 8 to 16 bits for each hash, up to a limit. Collisions only let
+    more windows through.
     """
 
-    def __init__(self, slice_bits: int, seen: np.ndarray | None = None, again: np.ndarray | None = None, slices: int = SLICES):
-        self.slice_bits = slice_bits
-        self.seen = np.zeros(slices << slice_bits >> 3, np.uint8) if seen is None else seen
-        self.again = np.zeros_like(self.seen) if again is None else again
-
-    def _bits(self, h: np.ndarray, sliced: bool) -> Iterator[np.ndarray]:
-        base = (h >> np.uint64(58)).astype(np.int64) << self.slice_bits if sliced else 0
-        mask, other = np.uint64((1 << self.slice_bits) - 1), h * np.uint64(0xFF51AFD7ED558CCD)
-        for x, shift in ((h, 0), (h, 29), (other, 9), (other, 36)):
-            yield base + ((x >> np.uint64(shift)) & mask).astype(np.int64)
-
-    def holds(self, table: np.ndarray, h: np.ndarray, sliced: bool = True) -> np.ndarray:
-        """Whether each hash is in a table."""
-        left = np.arange(len(h))
-        for k in range(4):
-            bit = next(x for i, x in enumerate(self._bits(h[left], sliced)) if i == k)
-            left = left[(table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
-        out = np.zeros(len(h), bool)
-        out[left] = True
+    def __init__(self, tables: list[np.ndarray]):
+        sizes = np.array([8 * len(t) for t in tables], np.int64)
+        self.table, self.first, self.mask = np.concatenate(tables), np.cumsum(sizes) - sizes, (sizes - 1).astype(np.uint64)
+        self.shift = np.uint64(64 - (len(tables) - 1).bit_length())
+
+    @staticmethod
+    def filled(h: np.ndarray, most: int) -> np.ndarray:
+        """The table of a slice that holds the hashes ``h``, of ``most`` bytes at most."""
+        size = min(1 << max(0, len(h) - 1).bit_length(), 1 << max(1, most).bit_length() - 1)
+        bits = np.zeros(8 * size, bool)
+        for x in BlockIndex._spread(h):
+            bits[(x & np.uint64(8 * size - 1)).astype(np.int64)] = True
+        return np.packbits(bits, bitorder="little")
+
+    @staticmethod
+    def _spread(h: np.ndarray) -> Iterator[np.ndarray]:
+        other = h * np.uint64(0xFF51AFD7ED558CCD)
+        for x, shift in ((h, 0), (h, 23), (other, 9), (other, 36)):
+            yield x >> np.uint64(shift)
+
+    def holds(self, h: np.ndarray) -> np.ndarray:
+        """Whether each hash is in the index."""
+        of = (h >> self.shift).astype(np.int64)
+        first, mask, out = self.first[of], self.mask[of], np.ones(len(h), bool)
+        for x in self._spread(h):
+            bit = first + (x & mask).astype(np.int64)
+            out &= (self.table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
         return out
 
-    def add(self, table: np.ndarray, h: np.ndarray, sliced: bool = True) -> None:
-        for bit in self._bits(h, sliced):
-            np.bitwise_or.at(table, bit >> 3, np.uint8(1) << (bit & 7).astype(np.uint8))
-
-    def hits(self, h: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Rolling windows that some other place has as a block; ``own`` marks those that are blocks themselves."""
-        out = self.holds(self.seen, h)
-        at = np.flatnonzero(own)
-        out[at] = self.holds(self.again, h[at])
-        return out
 
+def index_blocks(texts: DataFrame, blocks: Callable[[list[dict]], np.ndarray], megabytes: float = 512) -> BlockIndex:
+    """Index the hashes that ``blocks`` gives more than once for lists of rows.
 
-def index_blocks(texts: DataFrame, blocks: Callable[[list[dict]], np.ndarray], megabytes: int = 32) -> BlockIndex:
-    """Index the hashes that ``blocks`` gives for lists of rows. Each slice is filled by one task; the driver sees only the finished bits."""
-    slice_bits = int(np.log2(megabytes * 2**23 / SLICES))
+    Tasks compare the hashes slice by slice; the driver sees only finished bits, about a
+    byte for each repeated hash and ``megabytes`` at most."""
+    bits = max(6, shard_bits(texts))
+    shift, most = np.uint64(64 - bits), int(megabytes * 2**20) >> bits
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -73,8 +94,8 @@ def index_blocks(texts: DataFrame, blocks: Callable[[list[dict]], np.ndarray], m
             h, counts = np.unique(np.concatenate(held), return_counts=True)
             # However often a task meets a block, it reports it at most twice.
             for part in (h, h[counts > 1]):
-                cuts = np.searchsorted(part >> np.uint64(58), np.arange(SLICES + 1, dtype=np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLICES, dtype=np.int32)), pa.array([part[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])], ["slice", "payload"])
+                which, cuts = np.unique((part >> shift).astype(np.int64), return_index=True)
+                yield _keyed("slice", which, [part[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(part)))])
 
         for some in rows.batched(batches):
             held.append(blocks(some))
@@ -87,29 +108,18 @@ def index_blocks(texts: DataFrame, blocks: Callable[[list[dict]], np.ndarray], m
         rows.release_memory()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, index = None, None
-        for r in (r for b in batches for r in b.to_pylist()):
-            if r["slice"] != current:
-                if index:
-                    yield done(current, index)
-                current, index = r["slice"], BlockIndex(slice_bits, slices=1)
-            h = np.frombuffer(r["payload"], np.uint64)
-            index.add(index.again, h[index.holds(index.seen, h, False)], False)
-            index.add(index.seen, h, False)
-        if index:
-            yield done(current, index)
-
-    def done(which: int, index: BlockIndex) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([which], pa.int32()), pa.array([index.seen.tobytes()]), pa.array([index.again.tobytes()])], ["slice", "seen", "again"])
-
-    filled = (texts.mapInArrow(hashes, "slice int, payload binary").repartition(SLICES, "slice").sortWithinPartitions("slice")
-              .mapInArrow(fill, "slice int, seen binary, again binary"))
-    out = BlockIndex(slice_bits)
-    size = 1 << slice_bits >> 3
-    for r in filled.toLocalIterator():
-        out.seen[r["slice"] * size : (r["slice"] + 1) * size] = np.frombuffer(r["seen"], np.uint8)
-        out.again[r["slice"] * size : (r["slice"] + 1) * size] = np.frombuffer(r["again"], np.uint8)
-    return out
+        for held in rows.grouped(batches, "slice", 1 << 22):
+            h, counts = np.unique(np.frombuffer(b"".join([r["payload"] for r in held]), np.uint64), return_counts=True)
+            h = h[counts > 1]
+            which, cuts = np.unique((h >> shift).astype(np.int64), return_index=True)
+            yield _keyed("slice", which, [BlockIndex.filled(h[a:b], most).tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(h)))])
+
+    filled = (texts.mapInArrow(hashes, "slice int, payload binary").repartition(rows.partitions(texts), "slice").sortWithinPartitions("slice")
+              .mapInArrow(fill, "slice int, payload binary"))
+    tables = [np.zeros(1, np.uint8)] * (1 << bits)
+    for r in filled.collect():
+        tables[r["slice"]] = np.frombuffer(r["payload"], np.uint8)
+    return BlockIndex(tables)
 
 
 #: Repeated windows of a document: the first one's start and how many follow each other.

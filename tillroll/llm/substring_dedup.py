@@ -1,9 +1,8 @@
-"""Repeated passages of words, found from fixed-block anchors.
+"""Repeated passages of words, found from anchors.
 
-Documents are indexed by non-overlapping blocks of words and every rolling window of a
-block's width is probed against that index. The longer windows around hits are then
-compared by 96-bit hashes of their words, and those that an earlier place repeats are
-marked; overlapping ones make up the longest repeated runs.
+Every window of words is anchored at one shorter block inside it, chosen by hash. Windows
+whose block occurs more than once are compared by 96-bit hashes of their words, and those
+that an earlier place repeats are marked; overlapping ones make up the longest repeated runs.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ def _laid_out(held: list[dict], width: int, kinds: int = 1) -> tuple[list[tuple[
     return [(r, first) for r, first, _ in parts], Words([w for _, _, w in parts], kinds)
 
 
-def repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text", index_megabytes: int = 32) -> DataFrame:
+def repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text", index_megabytes: float = 512) -> DataFrame:
     """``id``, ``fp``, ``cover``: where each document's words lie in ``width``-word windows that start earlier elsewhere.
 
     Earlier means in a document with a smaller id (then fingerprint), or earlier in
@@ -52,22 +51,26 @@ def repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id",
     texts = rows.texts(docs, id_col, text_col)
     block = width // 2
 
+    def windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(first word, hash) of every window, which block each has, and the hashes of all blocks."""
+        at, h = words.windows(block)
+        start, a = words.windows(width)
+        return start, a, anchors.chosen(h, width - block + 1)[np.searchsorted(at, start)], h
+
     def blocks(held: list[dict]) -> np.ndarray:
         _, words = _laid_out(held, width)
-        at, h = words.windows(block)
-        return h[(at - words.first[words.owner[at]]) % block == 0]
+        _, _, which, h = windows(words)
+        return h[anchors.distinct(which)]
 
     index = texts.sparkSession.sparkContext.broadcast(anchors.index_blocks(texts, blocks, index_megabytes))
     bits = anchors.shard_bits(texts)
 
     def candidates(held: list[dict]) -> np.ndarray:
         parts, words = _laid_out(held, width, 2)
-        at, h = words.windows(block)
-        hit = np.zeros(len(words.owner) + 1, np.int64)
-        hit[at + 1] = index.value.hits(h, (at - words.first[words.owner[at]]) % block == 0)
-        hits = np.cumsum(hit)
-        start, a = words.windows(width)
-        near = hits[start + width - block + 1] > hits[start]  # a hit on any block inside the window
+        start, a, which, h = windows(words)
+        hit, some = np.zeros(len(h), bool), anchors.distinct(which)
+        hit[some] = index.value.holds(h[some])
+        near = hit[which]
         start, of = start[near], words.owner[start[near]]
         out = np.empty(len(start), WINDOW)
         out["a"], out["b"] = a[near], words.buffer.hashes(words.start[start], words.end[start + width - 1], 1) >> np.uint64(32)

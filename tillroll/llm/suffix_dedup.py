@@ -39,16 +39,7 @@ def sections(held: list[dict], width: int, size: int = 1 << 21) -> tuple[list[tu
     return out, b"".join(data)
 
 
-def smallest(keys: np.ndarray, span: int) -> np.ndarray:
-    """Minimum of every ``span`` consecutive keys."""
-    width, low = 1, keys
-    while 2 * width <= span:
-        low = np.minimum(low[:-width], low[width:])
-        width *= 2
-    return np.minimum(low[: len(keys) - span + 1], low[span - width :][: len(keys) - span + 1])
-
-
-def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text", index_megabytes: int = 32) -> DataFrame:
+def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text", index_megabytes: float = 512) -> DataFrame:
     """``id``, ``fp``, ``cover``: where each text's UTF-8 bytes hold ``width``-byte strings that start earlier elsewhere.
 
     Earlier means in a document with a smaller id (then fingerprint), or earlier in
@@ -64,11 +55,15 @@ def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id",
         first = np.cumsum(lengths) - lengths
         return parts, Buffer(data), first, lengths, np.repeat(np.arange(len(parts)), lengths)
 
+    def windows(buffer: Buffer, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which windows lie within one section, where the block of each starts, and the hashes of all blocks."""
+        h = buffer.rolling(block)
+        return owner[: 1 - width] == owner[width - 1 :], anchors.chosen(h, width - block + 1), h
+
     def blocks(held: list[dict]) -> np.ndarray:
-        _, buffer, first, lengths, _ = laid_out(held)
-        n = lengths // block
-        start = np.repeat(first - block * (np.cumsum(n) - n), n) + block * np.arange(n.sum())
-        return buffer.hashes(start, start + block)
+        _, buffer, _, _, owner = laid_out(held)
+        inside, at, h = windows(buffer, owner)
+        return h[anchors.distinct(at[inside])]
 
     index = texts.sparkSession.sparkContext.broadcast(anchors.index_blocks(texts, blocks, index_megabytes))
     bits = anchors.shard_bits(texts)
@@ -79,18 +74,15 @@ def repeated_strings(docs: DataFrame, width: int = 100, id_col: str = "doc_id",
         n = len(owner) - width + 1
         if n <= 0:
             return np.zeros(0, PART), np.zeros(0, np.int64), []
-        h = buffer.rolling(block)
-        inside = owner[: len(h)] == owner[block - 1 :]
-        offset = np.arange(len(h)) - first[owner[: len(h)]]
-        hits = np.concatenate([[0], np.cumsum(index.value.hits(h, offset % block == 0) & inside)])
-        near = (hits[width - block + 1 :][:n] > hits[:n]) & (owner[:n] == owner[width - 1 :])
+        inside, at, h = windows(buffer, owner)
+        hit, some = np.zeros(len(h), bool), anchors.distinct(at[inside])
+        hit[some] = index.value.holds(h[some])
+        near = hit[at] & inside
         start = np.flatnonzero(near)
         if not len(start):
             return np.zeros(0, PART), np.zeros(0, np.int64), []
         seed = buffer.rolling(SEED_WIDTH)
-        place = np.uint64(max(1, int(len(seed)).bit_length()))
-        low = smallest((seed >> place << place) | np.arange(len(seed), dtype=np.uint64), width - SEED_WIDTH + 1)[start]
-        chosen = (low & ((np.uint64(1) << place) - np.uint64(1))).astype(np.int64)
+        chosen = anchors.chosen(seed, width - SEED_WIDTH + 1)[start]
         new = np.ones(len(start), bool)
         new[1:] = (start[1:] != start[:-1] + 1) | (chosen[1:] != chosen[:-1])
         a = np.flatnonzero(new)
