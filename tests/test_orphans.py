@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tables_by_hand import made_tables
 from tillroll.plans.orphans import orphan_key_report
 
@@ -22,3 +24,13 @@ def test_missing_and_unknown_keys(spark):
     assert found["store_returns", "sr_ticket_number"] == ("store_sales", 3, 1, 1, 1)
     assert found["web_returns", "wr_order_number"] == ("web_sales", 0, 0, 0, 0)
     assert found["inventory", "inv_date_sk"] == ("date_dim", 0, 0, 0, 0)
+
+
+def test_rows_are_counted_by_numbers(spark):
+    """Names of tables and columns join the few results; no fact row is grouped or sent by them."""
+    t = made_tables(spark, spark.createDataFrame([(10,)], "d_date_sk bigint"), item=[], store_sales=[], store_returns=[])
+    for name, key in (("customer_demographics", "cd_demo_sk"), ("household_demographics", "hd_demo_sk"), ("promotion", "p_promo_sk")):
+        t.put(name, spark.createDataFrame([], f"{key} bigint"))
+    plan = orphan_key_report(spark, t)._jdf.queryExecution().executedPlan().toString()
+    sent = re.findall(r"hashpartitioning\((.*)", plan)
+    assert sent and not [x for x in sent if "table_name" in x or "key_column" in x]
