@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from tillroll.plans import chains, hierarchy, star
+from tillroll.plans import chains, channels, hierarchy, star
 from tillroll.plans.suite import ALL_REPORTS as REPORTS
 from tillroll.sources.layout import partition_store_sales_by_date, scan_partitioned
 from tillroll.sources.tables import Tables
@@ -56,6 +56,23 @@ def test_no_task_ranks_all_items(spark, sf001, report):
     assert not re.search(r"Window(GroupLimit)? \[[^\]]*\], \[[^,\]]* (ASC|DESC)", plan)
 
 
+@pytest.mark.parametrize("report, scans", [
+    (channels.cross_channel_item_rollup, {"ss": 1, "cs": 1, "ws": 1}),
+    (channels.cross_channel_item_yoy, {"ss": 1, "cs": 1, "ws": 1}),
+    (chains.best_customer_frequent_sales, {"ss": 2, "cs": 1, "ws": 1}),  # frequent items; spend per customer
+    (chains.best_customer_frequent_detail, {"ss": 2, "cs": 1, "ws": 1}),
+])
+def test_totals_used_twice_are_computed_once(spark, sf001, report, scans):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows before a run what is reused
+    try:
+        plan = _plan(report(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    read = re.findall(r"FileScan parquet \[(ss|cs|ws)_", plan)
+    assert {p: read.count(p) for p in scans} == scans
+
+
 def test_calendar_range_prunes_date_partitions(spark, sf001, scratch):
     out = os.path.join(scratch, "plan_by_date")
     partition_store_sales_by_date(spark, sf001, out).collect()
