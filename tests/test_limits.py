@@ -74,3 +74,24 @@ def test_customer_with_two_keys_is_one_customer(spark, calendar):
                     web_sales=[{"ws_sold_date_sk": day[k], "ws_item_sk": 1, "ws_order_number": k, "ws_bill_customer_sk": k, "ws_net_paid": 10 * k} for k in (1, 2)],
                     store_sales=[{"ss_sold_date_sk": day[k], "ss_item_sk": 1, "ss_ticket_number": k, "ss_customer_sk": k, "ss_net_paid": 10} for k in (1, 2)])
     assert [r.customer_id for r in periods.web_growth_leaders_paid(spark, t).collect()] == ["C"]
+
+
+def test_lines_without_an_item_are_compared_but_not_named(spark, calendar):
+    """They earn 100 and raise the store's mean; the item table has a row without a key, too."""
+    day = julian("1998-05-05")
+    items = [{"i_item_sk": k, "i_item_desc": name, "i_product_name": name} for k, name in ((1, "one"), (2, "two"), (None, "none"))]
+    sales = [{"ss_sold_date_sk": day, "ss_store_sk": 4, "ss_item_sk": k, "ss_addr_sk": home, "ss_sales_price": v, "ss_net_profit": v}
+             for k, home, v in ((1, None, 4), (2, 9, 50), (None, 9, 100))]
+    t = made_tables(spark, calendar, store_sales=sales, item=items, store=[{"s_store_sk": 4, "s_store_name": "s"}])
+    # A tenth of the mean of 154 / 3 is 5.1; without the keyless line it would be 2.7.
+    assert [r.i_item_desc for r in peers.slow_items_by_store(spark, t).collect()] == ["one"]
+    # Lowest to highest: one, two, none. Only the middle rank has a name on both sides.
+    assert [tuple(r) for r in chains.best_worst_items(spark, t).collect()] == [(2, "two", "two")]
+
+
+def test_returns_without_a_customer_raise_the_mean_only(spark, calendar):
+    returns = [{"sr_returned_date_sk": julian("2000-05-05"), "sr_customer_sk": k, "sr_store_sk": 1, "sr_return_amt": v} for k, v in ((1, 50), (2, 10), (None, 90))]
+    t = made_tables(spark, calendar, store_returns=returns, store=[{"s_store_sk": 1, "s_state": "TN"}],
+                    shopper=[{"c_customer_sk": k, "c_customer_id": f"C{k}"} for k in (1, 2, None)])
+    # 50 is above 1.2 times the mean of 50 and 10, but not of all three.
+    assert peers.high_returners_by_store(spark, t).collect() == []

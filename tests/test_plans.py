@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from tillroll.plans import chains, channels, hierarchy, star
+from tillroll.plans import chains, channels, hierarchy, peers, star
 from tillroll.plans.suite import ALL_REPORTS as REPORTS
 from tillroll.sources.layout import partition_store_sales_by_date, scan_partitioned
 from tillroll.sources.tables import Tables
@@ -61,6 +61,13 @@ def test_no_task_ranks_all_items(spark, sf001, report):
     (channels.cross_channel_item_yoy, {"ss": 1, "cs": 1, "ws": 1}),
     (chains.best_customer_frequent_sales, {"ss": 2, "cs": 1, "ws": 1}),  # frequent items; spend per customer
     (chains.best_customer_frequent_detail, {"ss": 2, "cs": 1, "ws": 1}),
+    (chains.best_worst_items, {"ss": 1}),
+    (peers.slow_items_by_store, {"ss": 1}),
+    (peers.returned_color_spend_a, {"ss": 1, "sr": 1}),
+    (peers.returned_color_spend_b, {"ss": 1, "sr": 1}),
+    (peers.high_returners_by_store, {"sr": 1}),
+    (peers.high_returners_catalog, {"cr": 1}),
+    (peers.high_returners_web, {"wr": 1}),
 ])
 def test_totals_used_twice_are_computed_once(spark, sf001, report, scans):
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
@@ -69,7 +76,7 @@ def test_totals_used_twice_are_computed_once(spark, sf001, report, scans):
         plan = _plan(report(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-    read = re.findall(r"FileScan parquet \[(ss|cs|ws)_", plan)
+    read = re.findall(r"FileScan parquet \[(ss|cs|ws|sr|cr|wr)_", plan)
     assert {p: read.count(p) for p in scans} == scans
 
 
