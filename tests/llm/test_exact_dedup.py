@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup
+from tillroll.llm import exact_dedup, rows
 
 DOCS = [(1, "alpha beta"), (2, "alpha  beta"), (3, "alpha\tbeta"), (4, "alphabeta"), (5, "gamma"), (6, None), (7, " \n"), (8, "gam ma"), (9, "gam ma"), (9, "gam ma"), (10, "\u00e9 1"), (11, "delta")]
 
@@ -41,3 +41,22 @@ def test_later_and_repeated_calls(spark, scratch, digest):
     assert found(spark, DOCS[5:], **options) == brute(DOCS)
     assert found(spark, DOCS[5:], **options) == brute(DOCS)
     assert found(spark, DOCS[:2], **options) == brute(DOCS)
+
+
+def test_texts_that_arrived_once_stay_in_their_tasks(spark):
+    """A Bloom filter stands before the shuffle of the texts, and the session's own options come back."""
+    judged = rows.stored(spark.range(100).selectExpr("id", "id AS fp", "1 + int(id = 7) AS group_size"), "judged")
+    content = rows.stored(spark.range(100).selectExpr("id", "id AS fp", "string(id) AS norm"), "content")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with exact_dedup.options(spark, exact_dedup.FILTER_OPTIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = exact_dedup.repeated_texts(judged, content)
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert [r.norm for r in kept.collect()] == ["7"]
+    assert plan.count("might_contain") == 1
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
+def test_rows_that_come_many_times_stay_in_proportion(spark):
+    docs = [(1, "alpha")] * 40 + [(None, None)] * 3 + [(2, "al pha")]
+    low = [(-2**63 if k is None else k, text) for k, text in docs]
+    assert found(spark, docs) == brute(low)

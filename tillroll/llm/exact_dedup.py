@@ -10,7 +10,8 @@ equal because their bytes are, not because their digests are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,31 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Texts are compared for repeated digests only. A Bloom filter of those documents, of 4 MB at
+# most, drops the other texts before they are normalised and sent. Beyond some ten million
+# repeated documents it lets more of them through to the join, which is exact.
+FILTER_OPTIONS = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 25),
+    "spark.sql.optimizer.runtimeFilter.number.threshold": "1",
+}
+
+
+@contextmanager
+def options(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session options that hold inside a ``with`` block."""
+    saved = {k: spark.conf.get(k, None) for k in values}
+    try:
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
 
 def normalised(text: Column) -> Column:
     """The text without any white space, in which equal documents agree."""
@@ -68,9 +94,9 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     arrivals.write.mode("append").parquet(f"{root}/arrivals")
     arrived = spark.read.schema(arrivals.schema).parquet(f"{root}/arrivals")
     groups = _advance_state(spark, root, arrivals.schema)
-    judged = arrived.join(groups, "digest").select(
-        "id", "fp", "digest", "length", F.expr("~keep.rank_id").alias("keep_id"), F.col("keep.fp").alias("keep_fp"), "group_size")
-    return _compare_bytes(judged, content).withColumn(
+    judged = rows.stored(arrived.join(groups, "digest").select(
+        "id", "fp", "digest", "length", F.expr("~keep.rank_id").alias("keep_id"), F.col("keep.fp").alias("keep_fp"), "group_size"), "judged")
+    return _compare_bytes(judged, content, digest).withColumn(
         "kept", (F.col("id") == F.col("keep_id")) & (F.col("fp") == F.col("keep_fp")))
 
 
@@ -81,10 +107,7 @@ def _best() -> Column:
 
 def _advance_state(spark: SparkSession, root: str, schema) -> DataFrame:
     """Feed the arrivals not yet seen to the state; the latest entry of every digest."""
-    saved = {k: spark.conf.get(k, None) for k in STATE_OPTIONS}
-    for k, v in STATE_OPTIONS.items():
-        spark.conf.set(k, v)
-    try:
+    with options(spark, STATE_OPTIONS):
         state = (spark.readStream.schema(schema).parquet(f"{root}/arrivals").groupBy("digest")
                  .agg(F.count(F.lit(1)).alias("group_size"), _best().alias("keep")))
         query = (state.writeStream.outputMode("update").trigger(availableNow=True)
@@ -92,27 +115,28 @@ def _advance_state(spark: SparkSession, root: str, schema) -> DataFrame:
                  .foreachBatch(lambda changed, batch: changed.write.mode("overwrite").parquet(f"{root}/groups/batch={batch}"))
                  .start())
         query.awaitTermination()
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
     entries = spark.read.schema(state.schema.add("batch", "long")).parquet(f"{root}/groups")
     # A digest is written again by each later batch that hits it; counts only grow.
     return entries.groupBy("digest").agg(F.max_by(F.struct("group_size", "keep"), "batch").alias("e")).select("digest", "e.*")
 
 
-def _compare_bytes(judged: DataFrame, content: DataFrame) -> DataFrame:
+def repeated_texts(judged: DataFrame, content: DataFrame) -> DataFrame:
+    """Rows of ``content`` whose digest was hit again. The filter is made for the first key, the fingerprint."""
+    return content.join(judged.filter("group_size > 1").select(*rows.KEY), ["fp", "id"], "left_semi")
+
+
+def _compare_bytes(judged: DataFrame, content: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """Check the full texts of every digest that was hit again; split digests whose texts differ.
 
     The smallest and largest text of a digest are equal only if all its texts are.
     Both are combined before the shuffle, so a digest of very many copies sends one
     text per task.
     """
-    hits = judged.filter("group_size > 1")
-    known = hits.select("id", "fp", "digest").distinct()
-    compared = known.join(content, rows.KEY)
+    compared = repeated_texts(judged, content).select(digest(F.col("norm")).alias("digest"), "norm")
     differing = (compared.groupBy("digest").agg(F.min("norm").alias("lo"), F.max("norm").alias("hi"))
                  .filter("lo <> hi").select("digest"))
-    differing = rows.stored(differing, "differing-digests")
+    with options(judged.sparkSession, FILTER_OPTIONS):
+        differing = rows.stored(differing, "differing-digests")
     if differing.isEmpty():
         return judged.drop("length")
     # Different texts under one digest: regroup those documents by the text itself.
