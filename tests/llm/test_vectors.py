@@ -52,3 +52,24 @@ def test_rotation_keeps_distances():
     turned = vectors.rotated(v)
     assert np.allclose(turned @ turned.T, v @ v.T)
     assert np.array_equal(turned[4], vectors.rotated(v[4:5])[0])
+
+
+def test_pairs_within_and_across_chunks_come_once(monkeypatch):
+    """In strips smaller than a chunk, with repeated vectors, every linked pair is found by one block only."""
+    monkeypatch.setattr(vectors, "STRIP", 7)
+    v = np.array([x for _, x in made_up(3, 20)], "f4")[::5]
+
+    def chunk(part: np.ndarray, block: int) -> vectors.Chunk:
+        numbers = np.arange(len(part), dtype=np.int64).tobytes()
+        return vectors.Chunk({"payload": numbers * 2 + part.tobytes(), "dims": part.shape[1], "block": block}, 4, "<f4")
+
+    def pairs(left: np.ndarray, right: np.ndarray | None) -> list[tuple]:
+        found = []
+        for block in range(4):
+            a = chunk(left, block)
+            found += [p for i, j in vectors.linked(a, a if right is None else chunk(right, block), block, 4, 0.9) for p in zip(i.tolist(), j.tolist())]
+        return sorted(found)
+
+    near = np.argwhere(vectors.unit(v.astype(float)) @ vectors.unit(v.astype(float)).T >= 0.9).tolist()
+    assert pairs(v, None) == [(i, j) for i, j in near if i < j]
+    assert pairs(v[:20], v[20:]) == [(i, j - 20) for i, j in near if i < 20 <= j]

op12_embedding_near_dedup: find close vectors in half the Python time

Symptom: op12_embedding_near_dedup used 2,596 CPU seconds per GB of vectors, 1,845 of them in Python.
Evidence: for a pair of chunks 1.0 of 1.7 s went into listing the few close places of a two-dimensional mask; pairs within a chunk were compared twice over, and the rotation worked on runs of one or two numbers.
Fix: close places are listed in one dimension, a chunk compares each vector only with its own strip and those after it, and the rotation keeps each coordinate in one piece; its results are the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 300 -> 237 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6491 -> 4653 s, shuffle 38.78 -> 38.99 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 96 -> 92 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 286 -> 280 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -50,14 +50,17 @@ def rotated(u: np.ndarray, blocks: int = BLOCKS) -> np.ndarray:
     a row comes out the same to the last bit whatever rows it is computed with.
     """
     size = 1 << (max(u.shape[1], blocks) - 1).bit_length()
-    out = np.zeros((len(u), size))
-    out[:, : u.shape[1]] = u * np.random.default_rng(1).choice([-1.0, 1.0], u.shape[1])
+    # A coordinate of all rows lies in one piece, so each step works on long runs of numbers.
+    out = np.zeros((size, len(u)))
+    out[: u.shape[1]] = (u * np.random.default_rng(1).choice([-1.0, 1.0], u.shape[1])).T
     half = 1
     while half < size:
-        x = out.reshape(len(u), -1, 2, half)
-        out = np.stack([x[:, :, 0] + x[:, :, 1], x[:, :, 0] - x[:, :, 1]], 2).reshape(len(u), size)
+        x = out.reshape(size // (2 * half), 2, half, len(u))
+        total = x[:, 0] + x[:, 1]
+        x[:, 1] = x[:, 0] - x[:, 1]
+        x[:, 0] = total
         half *= 2
-    return out / np.sqrt(size)
+    return np.ascontiguousarray(out.T) / np.sqrt(size)
 
 
 def _binary(rows_of: np.ndarray) -> pa.Array:
@@ -155,8 +158,11 @@ def linked(left: Chunk, right: Chunk, block: int, blocks: int, least: float) ->
     # The product of these two is minus half the squared distance in the block.
     a, b = np.hstack([left.own, -left.half, -left.ones]), np.hstack([right.own, right.ones, right.half]).T
     for k in range(0, len(a), STRIP):
-        x, y = np.nonzero(a[k : k + STRIP] @ b >= -(budget + SLACK) / 2)
-        x += k
+        start = k if left is right else 0  # pairs within a chunk count once
+        close = a[k : k + STRIP] @ b[:, start:] >= -(budget + SLACK) / 2
+        # Few places are set, which numpy finds far faster in one dimension than in two.
+        x, y = np.divmod(np.flatnonzero(close), close.shape[1])
+        x, y = x + k, y + start
         if left is right:
             x, y = x[x < y], y[x < y]
         for s in range(0, len(x), CHECKED):
