@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -73,3 +75,17 @@ def test_pairs_within_and_across_chunks_come_once(monkeypatch):
     near = np.argwhere(vectors.unit(v.astype(float)) @ vectors.unit(v.astype(float)).T >= 0.9).tolist()
     assert pairs(v, None) == [(i, j) for i, j in near if i < j]
     assert pairs(v[:20], v[20:]) == [(i, j - 20) for i, j in near if i < 20 <= j]
+
+
+def test_vectors_are_sorted_by_a_hash_first(spark):
+    """Equal vectors still meet when a zero has another sign in one of them."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = vectors.near_vectors(spark.createDataFrame([(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [1.0, 0.0]), (4, None)], "vec_id long, embedding array<float>"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    keys = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin) \[([^#]*)#\d+L?, [^\]]*\bv#", plan)
+    assert keys == ["hash"]

op12_embedding_near_dedup: join vectors by a hash first

Symptom: in op12_embedding_near_dedup the last join, which gives every row its vector's result, took more JVM time than any other step.
Evidence: it sorted both sides by whole vectors, comparing them number by number; 11.7 CPU seconds in an event log on 51,282 vectors.
Fix: the join has a hash of the vector as its first key, so whole vectors are compared only where hashes agree.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 300 -> 237 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6491 -> 4653 s, shuffle 38.78 -> 38.99 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 96 -> 92 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 286 -> 280 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -243,8 +243,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = distinct.join(links, "node", "left").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = known.groupBy("label").agg(F.min("smallest").alias("component"))
-    known = known.join(smallest, "label").select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component")
-    return given.join(known, "v", "left").select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))
+    # Sorting by a hash first, the join hardly ever compares two whole vectors.
+    known = known.join(smallest, "label").select(F.xxhash64("v").alias("hash"), "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component")
+    return given.withColumn("hash", F.xxhash64("v")).join(known, ["hash", "v"], "left").select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))
 
 
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
